@@ -53,8 +53,12 @@ def rolling_site_activity(events: DataFrame, days: int = 7) -> DataFrame:
     )
     arrival = F.struct("day", "doses", F.col("enters").cast("int").alias("change"))
     departure = F.struct((F.col("day") + days).alias("day"), F.lit(0).alias("doses"), F.lit(-1).alias("change"))
-    moves = runs.select("site_code", F.inline(F.array(arrival, F.when(F.col("leaves"), departure)))).dropna(subset="day")
-    daily = moves.groupBy("site_code", "day").agg(F.sum("doses").alias("event_count"), F.sum("change").alias("change"))
+    moves = runs.select("site_code", F.inline(F.array(arrival, F.when(F.col("leaves"), departure))))
+    daily = (
+        moves.where(F.isnotnull("day"))
+        .groupBy("site_code", "day")
+        .agg(F.sum("doses").alias("event_count"), F.sum("change").alias("change"))
+    )
 
     of_site = Window.partitionBy("site_code").orderBy("day")
     active = daily.withColumn("patients", F.sum("change").over(of_site)).where("event_count > 0")

@@ -43,7 +43,7 @@ def patient_reach(sketches: DataFrame) -> DataFrame:
 def reporting_lag(events: DataFrame, raw: DataFrame) -> DataFrame:
     """Per sender, the median and tail of the seconds from a dose to the first load that mentioned its id."""
     first_loads = raw.groupBy("unique_id").agg(F.min("_loaded_at").alias("first_loaded_at"))
-    lag = whole_seconds_between("vaccination_datetime", "first_loaded_at")
+    lag = whole_seconds_between(F.col("vaccination_datetime"), F.col("first_loaded_at"))
     lags = F.percentile_approx(lag, [percentile / 100 for percentile in LAG_PERCENTILES], QUANTILE_ACCURACY)
     return (
         events.join(first_loads, "unique_id")

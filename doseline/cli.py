@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from doseline.sources.folders import list_feed_files
 from doseline.streaming.inbox import InboxLoader
 from doseline.streaming.running import DEFAULT_POLL_SECONDS
 from doseline.synthetic.feeds import DEFAULT_RECORDS, FeedGenerator
+from doseline.synthetic.starter_lists import starter_vaccine_types, starter_value_pools
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -38,8 +40,11 @@ class ChecksFailed(Exception):
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write synthetic feed files into the inbox."""
-    vaccine_types = read_table(spark, args.data, "vaccine_types")
-    generator = FeedGenerator(vaccine_types, read_table(spark, args.data, "value_pools"), args.seed)
+    if args.lists:
+        vaccine_types, pools = (read_table(spark, args.lists, name) for name in ("vaccine_types", "value_pools"))
+    else:
+        vaccine_types, pools = starter_vaccine_types(spark), starter_value_pools(spark)
+    generator = FeedGenerator(vaccine_types, pools, args.seed)
     requests = spark.read.parquet(args.requests) if args.requests else _one_request_per_type(vaccine_types, args)
     if refused := generator.refused(requests).count():
         print(f"Refused {refused} requests", file=sys.stderr)
@@ -126,7 +131,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 COMMANDS: dict[Command, Sequence[str]] = {
-    generate: ("--data", "--inbox", "--requests", "--type", "--records", "--org-code", "--seed"),
+    generate: ("--inbox", "--lists", "--requests", "--type", "--records", "--org-code", "--seed"),
     land: ("--lake", "--inbox", "--archive"),
     bootstrap: ("--lake",),
     ingest: ("--lake", "--archive"),
@@ -154,6 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--archive": {"required": True, "help": "folder that feed files are kept in"},
         "--failed": {"required": True, "help": "folder for files that cannot be read"},
         "--data": {"required": True, "help": "folder of a data set"},
+        "--lists": {"help": "data set to take the code lists and value pools from; by default invented ones"},
         "--requests": {"help": "Parquet table of feed requests; by default one request per vaccine type"},
         "--type": {"help": "only this vaccine type"},
         "--records": {"type": int, "default": DEFAULT_RECORDS, "help": "records per vaccine type"},
@@ -185,7 +191,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
         _deliver(args.command(build_session(args.master), args), args)
-    except (ChecksFailed, FlowFailed, UnknownTable, ValueError) as error:
+    except (AnalysisException, ChecksFailed, FlowFailed, UnknownTable, ValueError) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -51,7 +51,7 @@ class FileLog:
 
     def append(self, entries: DataFrame) -> None:
         dated = entries.withColumn("log_date", F.substring_index("timestamp", "T", 1))
-        dated.write.partitionBy("log_date").json(self.location, mode="append", ignoreNullFields=True)
+        dated.hint("rebalance").write.partitionBy("log_date").json(self.location, mode="append", ignoreNullFields=True)
 
     def entries(self) -> DataFrame:
         return self.spark.read.json(self.location, schema=f"{ENTRY_SCHEMA}, log_date date")

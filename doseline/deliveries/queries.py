@@ -1,27 +1,27 @@
 """The delivery reports, run on the landing folders and file logs of a data set."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doseline.deliveries import inspection, inventory, messages
 from doseline.deliveries.file_log import FileLog, end_entries, start_entries
+from doseline.functions.file_names import is_feed_file
 from doseline.functions.times import utc_now
 from doseline.operators.stacking import stack_labelled
 from doseline.scratch import checkpoint, overwrite, scratch_location
-from doseline.sources.dataset import ARCHIVE, INBOX, feed_files, read_raw, read_table, working_copies, working_copy
+from doseline.sources.bundles import list_with_checksums
+from doseline.sources.dataset import feed_files, read_bundle, read_raw, read_table, working_copies
 from doseline.sources.feed_reader import with_outcome
-from doseline.sources.folders import list_feed_files, with_checksum
+from doseline.sources.folders import ARCHIVE, INBOX, list_feed_files, with_checksum
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message id, size, checksum and receipt time of every feed file in the inbox."""
-    files = list_feed_files(spark, working_copy(spark, data_dir, INBOX))
-    return with_checksum(files).select(*inventory.manifest_columns())
+    return with_checksum(feed_files(spark, data_dir, INBOX)).select(*inventory.manifest_columns())
 
 
 def file_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Examine every feed file in the inbox, log its start and its end, and return the log as stored."""
-    files = list_feed_files(spark, working_copy(spark, data_dir, INBOX))
+    files = feed_files(spark, data_dir, INBOX)
     log = FileLog(spark, scratch_location(spark, "file-log"))
     started_at = utc_now()
     examined = checkpoint(with_checksum(with_outcome(files)))
@@ -41,8 +41,8 @@ def file_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed files whose bytes had been delivered before, under any name."""
-    files = stack_labelled({zone: feed_files(spark, data_dir, zone) for zone in (INBOX, ARCHIVE)}, "folder")
-    return inventory.find_resends(files.withColumn("checksum", F.sha2("content", 256)))
+    listings = {zone: list_with_checksums(read_bundle(spark, data_dir, zone)) for zone in (INBOX, ARCHIVE)}
+    return inventory.find_resends(stack_labelled(listings, "folder").where(is_feed_file()))
 
 
 def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def feed_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short ``sample`` of the next waiting file, and a longer look at a ``named`` one: the archive's largest."""
-    inbox, archive = feed_files(spark, data_dir, INBOX), feed_files(spark, data_dir, ARCHIVE)
+    folders = working_copies(spark, data_dir)
+    inbox, archive = list_feed_files(spark, folders[INBOX]), list_feed_files(spark, folders[ARCHIVE])
     previews = {
         "sample": inspection.preview(inspection.find_file([inbox, archive]), max_lines=10, max_columns=10),
         "named": inspection.preview(inspection.largest_readable_file(archive), max_lines=50),

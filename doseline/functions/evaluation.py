@@ -1,8 +1,9 @@
 """Controlling how often an expression is evaluated."""
 
 import json
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +16,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add several new columns, each computed ``once``. What follows is generated as a method of its own."""
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def constant(value: object, sql_type: str) -> Column:
     """Nested lists and dicts as one literal of the given type, decoded when the query is planned."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)

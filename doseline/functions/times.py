@@ -26,7 +26,8 @@ def seconds_text(time: Column, separator: str = "T") -> Column:
 def iso_text(time: Column, separator: str = "T") -> Column:
     """ISO text with six decimals, which are left out when all are zero."""
     decimals = F.split_part(time.cast("string"), F.lit("."), F.lit(2))
-    return F.concat_ws(".", seconds_text(time, separator), F.when(decimals != "", F.rpad(decimals, 6, "0")))
+    fraction = F.when(decimals != "", F.concat(F.lit("."), F.rpad(decimals, 6, "0"))).otherwise("")
+    return F.concat(seconds_text(time, separator), fraction)
 
 
 def compact_text(date_or_time: Column) -> Column:
@@ -43,10 +44,9 @@ def month_of(date_or_time: str) -> Column:
     return F.trunc(day_of(date_or_time), "month")
 
 
-def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
-    """The seconds from ``start`` to ``end``, floored."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return F.call_function("div", micros - F.pmod(micros, 1_000_000), F.lit(1_000_000))
+def whole_seconds_between(start: Column, end: Column) -> Column:
+    """The seconds from ``start`` to ``end``, floored. ``timestamp_diff`` would count the session's clock changes."""
+    return F.floor((end - start).cast("decimal(18, 6)")).cast("bigint")
 
 
 def completed_years(born: Column | str, on: Column | str) -> Column:

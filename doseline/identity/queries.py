@@ -27,5 +27,5 @@ def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def linkage_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights that probabilistic linkage learns from the feed, for review before its links are trusted."""
+    """The weights that probabilistic linkage learns from the feed, to inspect before its links are trusted."""
     return linkage.match_weights(parse_types(spark, data_dir))

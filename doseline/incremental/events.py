@@ -2,59 +2,97 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doseline.functions.evaluation import constant
 from doseline.functions.times import day_of
 from doseline.layout import LINEAGE, TYPED_NAMES
+from doseline.operators.stacking import stack
 from doseline.plans.refine import PRECEDENCE_COLUMNS, current_events, precedence
 from doseline.scratch import materialize
 from doseline.sources.versioned import VersionedTable
 
 
 class EventStore:
-    """The winning record of every event, filed by day of vaccination.
+    """The winning record of every event. ``columns`` narrows the store for a consumer that needs only some fields.
 
-    A winner carries all that is needed to rank it, so a merge never goes back to old raw rows. ``columns`` narrows
-    the store for a consumer that needs only some fields.
+    A winner carries all that is needed to rank it, so a merge never goes back to old raw rows. But corrections reach
+    back to almost every day, so rewriting the days that a load touches would rewrite the whole table. The store
+    therefore has two parts: the *settled* events, filed by day of vaccination, and the few *recent* winners that
+    add to or override them. A merge writes only the recent part. Once merges have together written as many rows as
+    are settled, the recent part is folded in.
     """
 
     def __init__(self, spark: SparkSession, location: str, columns: Sequence[str] = TYPED_NAMES):
-        self.table = VersionedTable(spark, location)
+        self.spark = spark
+        self._settled = VersionedTable(spark, f"{location}/settled")
+        self._recent = VersionedTable(spark, f"{location}/recent")
         self._columns = [name for name in (*LINEAGE, *TYPED_NAMES) if name in (*PRECEDENCE_COLUMNS, *columns)]
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        return self.table.read(days)
+        """All events, or those of some days, given in ISO form."""
+        if not self._recent.exists():
+            return self._settled.read(days)
+        recent = self._recent.read()
+        kept = self._settled.read(days).join(recent, "unique_id", "left_anti")
+        if days is not None:
+            recent = recent.where(F.array_contains(constant(sorted(days), "array<date>"), _day()))
+        return kept.unionByName(recent).selectExpr(*self._columns)
+
+    def revisions(self) -> dict[str, int]:
+        """For every day that has or had events, a number that changes whenever they do."""
+        return dict.fromkeys(self._settled.version().folders, 0) | self._recent.version().note.get("revisions", {})
 
     def merge(self, raw: DataFrame) -> None:
         """Type and validate raw records, and let each take its event's place if it outranks the stored winner.
 
-        Only the days that gain or lose an event are rewritten. The result does not depend on how records are divided
-        into loads, on the order of the loads, or on how often one is merged, so a stopped merge can be run again.
+        The result does not depend on how records are divided into loads, on the order of the loads, or on how often
+        one is merged, so a stopped merge can be run again.
         """
         incoming = current_events(raw).selectExpr(*self._columns)
-        day = day_of("vaccination_datetime")
-        if not self.table.exists():
-            self.table.replace_days(incoming, day, days=())
+        if not self._settled.exists():
+            self._settled.replace_days(incoming, _day(), days=())
+            return
+
+        settled, before = self._settled.read(), self._recent.version()
+        recent = self._recent.read() if before.number else settled.limit(0)
+        promoted = materialize(_outranking(materialize(incoming), stack([settled, recent])))
+        touched = dict.fromkeys(_days_of(promoted, F.explode(F.array(_day(), "old_day"))), before.number + 1)
+        if not touched:
+            return
+        winners = promoted.drop("old_day").unionByName(recent.join(promoted, "unique_id", "left_anti"))
+        written = before.note.get("written", 0) + winners.count()
+        self._recent.replace(winners, {"revisions": self.revisions() | touched, "written": written})
+        if written >= settled.count():
+            self.fold()
+
+    def fold(self) -> None:
+        """Settle the recent winners, rewriting only the days that gain or lose one. This changes no event, but makes
+        reading cheaper. Between its two writes, the recent winners merely override their own copies."""
+        if not self._recent.exists():
             return
+        recent = self._recent.read()
+        overridden = self._settled.read().join(recent, "unique_id", "left_semi")
+        days = _days_of(stack([recent, overridden]), _day())
+        self._settled.replace_days(self.read(days), _day(), days)
+        self._recent.replace(recent.limit(0), {"revisions": self.revisions()})
+
+
+def _day() -> Column:
+    return day_of("vaccination_datetime")
+
+
+def _days_of(events: DataFrame, day: Column) -> set[str]:
+    """The distinct days. The calendar bounds their number, however many events there are."""
+    return {found.isoformat() for (found,) in events.select(day).dropna().distinct().collect()}
+
 
-        incoming = materialize(incoming)
-        promotions = materialize(self._promotions(incoming))
-        touched = promotions.select(F.explode(F.array("old_day", "new_day"))).dropna().distinct()
-        days = {row[0].isoformat() for row in touched.collect()}
-        if days:
-            kept = self.read(days).join(promotions, "unique_id", "left_anti")
-            promoted = incoming.join(promotions, "unique_id", "left_semi")
-            self.table.replace_days(kept.unionByName(promoted).selectExpr(*self._columns), day, days)
-
-    def _promotions(self, incoming: DataFrame) -> DataFrame:
-        """The ids whose incoming record wins, with the day each leaves and the day it moves to."""
-
-        def ranks(events: DataFrame, age: str) -> DataFrame:
-            rank, day = F.struct(*precedence()), day_of("vaccination_datetime")
-            return events.select("unique_id", rank.alias(f"{age}_rank"), day.alias(f"{age}_day"))
-
-        # When the load is small, this first join is a broadcast and spares the stored ranks their shuffle.
-        rivals = ranks(self.read(), "old").join(incoming.select("unique_id"), "unique_id", "left_semi")
-        compared = ranks(incoming, "new").join(rivals, "unique_id", "left")
-        return compared.where("old_rank IS NULL OR new_rank > old_rank").select("unique_id", "old_day", "new_day")
+def _outranking(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming records that beat all stored ones of their event, with the ``old_day`` that the event leaves."""
+    rank = F.struct(*precedence())
+    # When the load is small this first join is a broadcast, which spares the stored ranks their shuffle.
+    rivals = stored.join(incoming.select("unique_id"), "unique_id", "left_semi")
+    best = rivals.groupBy("unique_id").agg(F.max(rank).alias("best"))
+    winning = incoming.join(best, "unique_id", "left").where(F.isnull("best") | (rank > F.col("best")))
+    return winning.withColumn("old_day", day_of("best.vaccination_datetime")).drop("best")

@@ -11,8 +11,9 @@ from doseline.layout import PERSON_COLUMNS
 from doseline.plans.marts import SITE_DAY_GRAIN, as_facts, site_day_summary
 from doseline.plans.refine import PRECEDENCE_COLUMNS, current_events, winning_records
 from doseline.scratch import checkpoint, scratch_location
-from doseline.sources.dataset import ARCHIVE, feed_files, read_raw
+from doseline.sources.dataset import feed_files, read_raw
 from doseline.sources.feed_reader import read_records
+from doseline.sources.folders import ARCHIVE
 
 
 def _new_load(spark: SparkSession, data_dir: str, stored_events: DataFrame) -> DataFrame:

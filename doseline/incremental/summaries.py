@@ -17,7 +17,7 @@ class DailySummary:
 
     def __init__(self, events: EventStore, location: str, summarise: Callable[[DataFrame], DataFrame]):
         self.events = events
-        self.table = VersionedTable(events.table.spark, location)
+        self.table = VersionedTable(events.spark, location)
         self._summarise = summarise
 
     def read(self) -> DataFrame:
@@ -31,10 +31,10 @@ class DailySummary:
     def refresh(self) -> set[str]:
         """Rewrite the days whose events are no longer those that were summarised; returns these days.
 
-        The summary notes which folder each day's events came from. So it also catches up after any number of merges,
+        The summary notes which revision of each day it has counted. So it also catches up after any number of merges,
         or after a stop between a merge and its refresh.
         """
-        current, summarised = self.events.table.version().folders, self.table.version().note
+        current, summarised = self.events.revisions(), self.table.version().note
         stale = {day for day in current | summarised if current.get(day) != summarised.get(day)}
         if stale or not self.table.exists():
             self.table.replace_days(self._summarise(self.events.read(stale)), F.col("vaccination_date"), stale, current)

@@ -13,7 +13,8 @@ from doseline.lake.tables import FILE_AUDIT, RAW
 from doseline.operators.stacking import stack
 from doseline.plans.models import MODEL_NAMES, SUMMARY
 from doseline.scratch import scratch_location
-from doseline.sources.dataset import ARCHIVE, INBOX, raw_location, read_raw, working_copies, working_copy
+from doseline.sources.dataset import raw_location, read_raw, working_copies, working_copy
+from doseline.sources.folders import ARCHIVE, INBOX
 
 
 def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:

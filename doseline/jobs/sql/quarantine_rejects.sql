@@ -1,5 +1,6 @@
 -- uses: validate_status
-SELECT raw_vaccinations.*, validation_status, concat_ws(',', [rule FOR rule IN range(1, 16) IF fires[rule]]) AS failed_rules
+SELECT raw_vaccinations.*, validation_status,
+    concat_ws(',', [rule FOR rule IN range(1, 16) IF fires[rule]]) AS failed_rules
 FROM raw_vaccinations
 JOIN (
     SELECT DISTINCT _source_file, _loaded_at, _load_seq, validation_status, [

@@ -38,7 +38,8 @@ def quarantine(raw: DataFrame, location: str) -> Quarantine:
     """
     labelled = validate_as_received(raw)
     is_valid = F.col("validation_status") == refine.VALID
-    tables = {"accepted": labelled.where(is_valid).select(*LINEAGE, *FIELD_NAMES), "rejected": labelled.where(~is_valid)}
+    accepted = labelled.where(is_valid).select(*LINEAGE, *FIELD_NAMES)
+    tables = {"accepted": accepted, "rejected": labelled.where(~is_valid)}
     stored = side_by_side(raw.sparkSession, lambda name: overwrite(tables[name], f"{location}/{name}"), tables)
     return Quarantine(*stored)
 

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,7 +63,7 @@ class Lake(Mapping[str, DataFrame]):
 
     def qualified(self, name: str) -> str:
         """The name of a table as SQL needs it."""
-        schema, _, table = f"{TABLES[name].schema}.{name}".partition(".") if name in TABLES else name.partition(".")
+        schema, table = (TABLES[name].schema, name) if name in TABLES else name.split(".", 1)
         return f"{_identifier(self.prefix + schema)}.{_identifier(table)}"
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -76,7 +77,7 @@ class Lake(Mapping[str, DataFrame]):
         found = []
         for (database,) in self.spark.sql(f"SHOW SCHEMAS LIKE '{self.prefix}*'").collect():
             details = dict(self.spark.sql(f"DESCRIBE SCHEMA {_identifier(database)}").collect())
-            if Folder(details["Location"]).location.rpartition("/")[0] == self.folder.location:
+            if self.folder.is_parent_of(unquote(details["Location"])):
                 found.append(database.removeprefix(self.prefix))
         return sorted(found)
 

@@ -2,7 +2,15 @@
 
 from dataclasses import dataclass
 
-from doseline.layout import FIELD_NAMES, FIELDS, LINEAGE_TYPES, LOAD_ORDER, PERSON_COLUMNS, PRODUCT_COLUMNS, SITE_COLUMNS
+from doseline.layout import (
+    FIELD_NAMES,
+    FIELDS,
+    LINEAGE_TYPES,
+    LOAD_ORDER,
+    PERSON_COLUMNS,
+    PRODUCT_COLUMNS,
+    SITE_COLUMNS,
+)
 from doseline.plans import models
 from doseline.plans.marts import EVENT_ATTRIBUTES, EVENT_ID, SUMMARY_COLUMNS
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseline.operators.skew import lookup
-from doseline.scratch import checkpoint
+from doseline.scratch import checkpoint, materialize
 
 
 def star_edges(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
@@ -28,9 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     downward = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    graph = checkpoint(downward.where("node != root").distinct())
+    graph = materialize(downward.where("node != root").distinct())
     while not _is_star_forest(graph):
-        graph = checkpoint(_small_star(checkpoint(_large_star(graph))))
+        # A checkpoint would keep Spark's size estimate, which every self-join squares until planning stalls.
+        graph = materialize(_small_star(checkpoint(_large_star(graph))))
     return graph
 
 

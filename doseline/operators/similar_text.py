@@ -41,7 +41,9 @@ def similar_text_pairs(rows: DataFrame, key: str, block: Sequence[str], text: st
         .where("distance > 0 OR member_a < member_b")
     )
     return pairs.select(
-        F.least("member_a", "member_b").alias(f"{key}_a"), F.greatest("member_a", "member_b").alias(f"{key}_b"), "distance"
+        F.least("member_a", "member_b").alias(f"{key}_a"),
+        F.greatest("member_a", "member_b").alias(f"{key}_b"),
+        "distance",
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseline.functions.text import all_of
+from doseline.scratch import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.doseline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
@@ -45,6 +46,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     is_hot = hot_key_filter(rows, keys)
     if is_hot is None:
         return join_null_safe(rows, table, keys, how)
+    table = checkpoint(table)
     hot = join_null_safe(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
     return join_null_safe(rows.where(~is_hot), table, keys, how).unionByName(hot)
 

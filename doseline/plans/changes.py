@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doseline.functions.evaluation import once
 from doseline.functions.text import labels_that_apply
 from doseline.functions.times import time_literal
 from doseline.layout import LINEAGE, LOAD_ORDER, PERSON_COLUMNS, TYPED_NAMES
@@ -30,22 +31,24 @@ def changes_since(validated: DataFrame, earlier_build: datetime) -> DataFrame:
     A record that was merely loaded again is no change. Earlier and later loads are deduplicated apart and then
     compared, so every record is shuffled once.
     """
+
+    def winners(records: DataFrame, name: str) -> DataFrame:
+        version = F.struct(F.struct(*precedence()).alias("rank"), *LINEAGE, *TYPED_NAMES)
+        return deduplicate(records).select("unique_id", version.alias(name))
+
     is_earlier = F.col("_loaded_at") < time_literal(earlier_build)
-    rank = F.struct(*precedence())
-    earlier = deduplicate(validated.where(is_earlier))
-    earlier = earlier.select("unique_id", rank.alias("earlier_rank"), F.struct(*TYPED_NAMES).alias("earlier"))
-    compared = deduplicate(validated.where(~is_earlier)).join(earlier, "unique_id", "left")
+    old, new = winners(validated.where(is_earlier), "old"), winners(validated.where(~is_earlier), "new")
+    displacing = new.join(old, "unique_id", "left").where("old IS NULL OR new.rank > old.rank")
 
-    is_new = F.isnull("earlier")
-    differing = labels_that_apply((name, ~F.equal_null(name, f"earlier.{name}")) for name in TYPED_NAMES)
-    changes = compared.where(is_new | (rank > F.col("earlier_rank"))).select(
+    differing = labels_that_apply((name, F.expr(f"new.{name} IS DISTINCT FROM old.{name}")) for name in TYPED_NAMES)
+    changes = displacing.select(
         F.col("unique_id").alias(EVENT_ID),
-        F.when(is_new, "inserted").otherwise("updated").alias("change_type"),
-        F.when(~is_new, differing).alias("changed_fields"),
-        "_source_file",
-        "_loaded_at",
+        F.when(F.isnull("old"), "inserted").otherwise("updated").alias("change_type"),
+        once(F.when(F.isnotnull("old"), differing)).alias("changed_fields"),
+        "new._source_file",
+        "new._loaded_at",
     )
-    return changes.where(~F.col("changed_fields").eqNullSafe(""))
+    return changes.where("changed_fields IS DISTINCT FROM ''")
 
 
 def patient_history(events: DataFrame) -> DataFrame:

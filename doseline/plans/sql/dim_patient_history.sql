@@ -5,6 +5,7 @@ SELECT nhs_number, row_number() OVER loads AS version_no,
 FROM (
     SELECT *, [person_forename, person_surname, person_dob::VARCHAR, person_gender_code, person_postcode] AS person
     FROM dedup_events
-    QUALIFY person IS DISTINCT FROM lag(person) OVER (PARTITION BY nhs_number ORDER BY _loaded_at, _source_file, _load_seq)
+    QUALIFY person IS DISTINCT FROM
+        lag(person) OVER (PARTITION BY nhs_number ORDER BY _loaded_at, _source_file, _load_seq)
 )
 WINDOW loads AS (PARTITION BY nhs_number ORDER BY _loaded_at, _source_file, _load_seq)

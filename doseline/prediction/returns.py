@@ -63,11 +63,9 @@ class ReturnModel:
     @classmethod
     def fit(cls, doses: DataFrame) -> "ReturnModel":
         """All sums are over integers or decimals, so the order in which Spark adds them up does not matter."""
-        returned, age = F.col("came_back").cast("int"), F.col("age")
-        cells = checkpoint(
-            doses.groupBy("vaccine_type", "site_code", "age").agg(F.count("*").alias("n"), F.sum(returned).alias("back"))
-        )
-        n, back = F.col("n"), F.col("back")
+        counts = [F.count("*").alias("n"), F.count_if("came_back").alias("back")]
+        cells = checkpoint(doses.groupBy("vaccine_type", "site_code", "age").agg(*counts))
+        n, back, age = F.col("n"), F.col("back"), F.col("age")
         overall_rate = cells.agg(F.coalesce(F.sum(back) / F.sum(n), F.lit(0.5))).first()[0]
 
         mean_age = F.sum(n * age) / F.sum(n)

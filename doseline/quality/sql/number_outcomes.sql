@@ -7,6 +7,7 @@ SELECT nhs_number,
     END AS outcome
 FROM (
     SELECT nhs_number,
-        11 - list_sum([TRY_CAST(nhs_number[place] AS INTEGER) * (11 - place) FOR place IN range(1, 10)]) % 11 AS remainder
+        11 - list_sum([TRY_CAST(nhs_number[place] AS INTEGER) * (11 - place) FOR place IN range(1, 10)]) % 11
+            AS remainder
     FROM raw_vaccinations
 )

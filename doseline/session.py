@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,12 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -51,11 +50,19 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 
 @contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Keep scans and streams started in this block from launching one listing task for each of their many paths."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Tune the session for one block, unless its owner has chosen a value."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_LISTING_TASKS, before)
+        spark.conf.unset(key)
+
+
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the scans in this block from launching one listing task for each of their many paths."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))

@@ -1,25 +1,18 @@
 """Bundles: a folder packed into a table with one row per file (``file_name``, ``received_at``, ``file_bytes``).
 
-Millions of small files are cheaper to keep and to scan in this form. Reports read a bundle as it is; jobs that move
-files need it restored as a folder.
+Millions of small files are cheaper to keep and to hand on in this form. The jobs work on the restored folder.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseline.functions.file_names import is_feed_file
 from doseline.sources.storage import FileRow, Folder, for_each_file
 
 
-def bundled_feed_files(bundle: DataFrame) -> DataFrame:
-    """The feed files of a bundle, each as a single block."""
-    return bundle.where(is_feed_file()).select(
-        "file_name",
-        F.length("file_bytes").cast("bigint").alias("file_size"),
-        "received_at",
-        F.lit(0).alias("block_no"),
-        F.col("file_bytes").alias("content"),
-    )
+def list_with_checksums(bundle: DataFrame) -> DataFrame:
+    """The name, size, receipt time and checksum of every file in a bundle."""
+    size, checksum = F.length("file_bytes").cast("bigint"), F.sha2("file_bytes", 256)
+    return bundle.select("file_name", size.alias("file_size"), "received_at", checksum.alias("checksum"))
 
 
 def restore_folder(bundle: DataFrame, location: str) -> None:

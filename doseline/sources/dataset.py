@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doseline.scratch import scratch_location
 from doseline.session import side_by_side
-from doseline.sources.bundles import bundled_feed_files, restore_folder
-
-INBOX, ARCHIVE = "inbox", "archive"
+from doseline.sources.bundles import restore_folder
+from doseline.sources.folders import ARCHIVE, INBOX, list_feed_files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,15 +33,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(read_table(spark, data_dir, name).schema).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def feed_files(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
-    """The feed files of the ``inbox`` or ``archive``, read straight from their bundle."""
-    return bundled_feed_files(read_table(spark, data_dir, f"{zone}_files"))
+def read_bundle(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
+    return read_table(spark, data_dir, f"{zone}_files")
 
 
 def working_copy(spark: SparkSession, data_dir: str, zone: str) -> str:
     """Restore the ``inbox`` or ``archive`` as a scratch folder that jobs may move files in and out of."""
     location = scratch_location(spark, zone)
-    restore_folder(read_table(spark, data_dir, f"{zone}_files"), location)
+    restore_folder(read_bundle(spark, data_dir, zone), location)
     return location
 
 
@@ -50,3 +48,8 @@ def working_copies(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Working copies of both the inbox and the archive."""
     zones = (INBOX, ARCHIVE)
     return dict(zip(zones, side_by_side(spark, lambda zone: working_copy(spark, data_dir, zone), zones)))
+
+
+def feed_files(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
+    """The listing of the feed files in a working copy of the ``inbox`` or ``archive``."""
+    return list_feed_files(spark, working_copy(spark, data_dir, zone))

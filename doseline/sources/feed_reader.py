@@ -8,9 +8,8 @@ Senders get the format wrong in many ways, so reading is tolerant:
 * A line's values are its double-quoted runs, in which ``\\"`` is a quote and ``\\\\`` a backslash. Whatever stands
   outside the runs is ignored, and so is a last run that is never closed.
 
-The functions take a folder's listing (``doseline.sources.folders``) or a bundle's files
-(``doseline.sources.bundles``). Lines are never shuffled or joined: what they need to know about their file is worked
-out per block, before the block is split into lines.
+The functions take a listing (see ``doseline.sources.folders``). Lines are never shuffled or joined: what they need to
+know about their file is worked out per block, before the block is split into lines.
 """
 
 import codecs
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from doseline.functions.evaluation import constant, once
 from doseline.functions.file_names import FEED_SUFFIX
 from doseline.layout import FIELD_NAMES, HEADER_NAMES
-from doseline.sources.folders import BlockReader
+from doseline.sources.folders import BlockReader, read_blocks
 
 LOADED, EMPTY, ERROR = "loaded", "empty", "error"
 NOT_UTF8 = "The file is not valid UTF-8"
@@ -33,11 +32,6 @@ _QUOTED_RUN = r'(?s)\G[^"]*+"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _ESCAPE = r'\\(["\\])'
 
 
-def read_blocks(files: DataFrame) -> DataFrame:
-    """The files as blocks of whole lines. The files of a bundle are blocks already."""
-    return files if "content" in files.columns else BlockReader.sized_for(files).blocks(files)
-
-
 def read_lines(files: DataFrame) -> DataFrame:
     """One row per record line: ``line_no``, ``line_text`` and ``field_values``, with its file's ``file_name``,
     ``received_at``, ``header`` and ``header_line_no``."""
@@ -46,7 +40,7 @@ def read_lines(files: DataFrame) -> DataFrame:
     of_file = ["file_name", "received_at", "header", "header_line_no"]
     lines = blocks.select(*of_file, "lines_before", F.posexplode(F.split(with_lf, "\n")).alias("index", "line_text"))
     numbered = lines.withColumn("line_no", F.col("lines_before") + F.col("index") + 1)
-    records = numbered.where((F.col("line_no") > F.col("header_line_no")) & (F.btrim("line_text", F.lit(" \t")) != ""))
+    records = numbered.where((F.col("line_no") > F.col("header_line_no")) & (F.ltrim("line_text", F.lit(" \t")) != ""))
     return records.select(*of_file, "line_no", "line_text", once(_values("line_text")).alias("field_values"))
 
 
@@ -127,14 +121,11 @@ def read_well_formed(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _per_file(files: DataFrame, *measures: Column) -> DataFrame:
-    of_file = [column for column in files.columns if column not in ("block_no", "content")]
-    return read_blocks(files).groupBy(*of_file).agg(*measures)
+    return read_blocks(files).groupBy(*files.columns).agg(*measures)
 
 
 def _blocks_in_context(files: DataFrame) -> DataFrame:
     """Blocks that know their file's header, whether all of the file is readable, and how many lines precede them."""
-    if "content" in files.columns:
-        return _describe(files)
     reader = BlockReader.sized_for(files)
     fits_one_block = F.col("file_size") <= reader.block_bytes
     whole = _describe(reader.blocks(files.where(fits_one_block)))

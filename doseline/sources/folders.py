@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from doseline.functions.file_names import is_feed_file
 from doseline.sources.storage import FileRow, Folder, for_each_file, map_files
 
+INBOX, ARCHIVE = "inbox", "archive"
 LISTING_COLUMNS = ("location", "file_name", "file_size", "received_at")
 
 MAX_BLOCK_BYTES_SETTING = "spark.doseline.maxBlockBytes"
@@ -23,6 +24,7 @@ DEFAULT_MAX_BLOCK_BYTES = 16 * 2**20
 
 _MIN_BLOCK_BYTES = 2**20
 _BYTES_PER_TASK = 128 * 2**20
+_OPEN_COST_BYTES = 2**14
 _CHUNK_BYTES = 2**20
 _PEEK_BYTES = 2**13
 _LINE_END = re.compile(rb"\r\n?|\n")
@@ -79,11 +81,14 @@ class BlockReader:
     @classmethod
     def sized_for(cls, files: DataFrame) -> "BlockReader":
         spark = files.sparkSession
-        total, largest = (size or 0 for size in files.agg(F.sum("file_size"), F.max("file_size")).first())
+        sizes = files.agg(F.sum(F.col("file_size") + _OPEN_COST_BYTES), F.max("file_size")).first()
+        total, largest = (size or 0 for size in sizes)
         cores = spark.sparkContext.defaultParallelism
         limit = int(spark.conf.get(MAX_BLOCK_BYTES_SETTING, str(DEFAULT_MAX_BLOCK_BYTES)))
         block_bytes = min(limit, max(_MIN_BLOCK_BYTES, total // cores))
-        return cls(block_bytes, tasks=max(cores, total // _BYTES_PER_TASK), splits_files=largest > block_bytes)
+        # A small load uses few tasks, so that it does not become as many small files as there are cores.
+        tasks = max(1, min(cores, total // block_bytes), total // _BYTES_PER_TASK)
+        return cls(block_bytes, tasks, splits_files=largest > block_bytes)
 
     def blocks(self, files: DataFrame) -> DataFrame:
         last_block = F.greatest(F.ceil(F.col("file_size") / self.block_bytes) - 1, F.lit(0))
@@ -95,6 +100,11 @@ class BlockReader:
         return map_files(blocks.repartition(self.tasks), lambda block: _read_block(block, block_bytes), "content")
 
 
+def read_blocks(files: DataFrame) -> DataFrame:
+    """All blocks of the listed files."""
+    return BlockReader.sized_for(files).blocks(files)
+
+
 def _digest(file: FileRow) -> bytes:
     digest = hashlib.sha256()
     with Folder(file["location"]).open(file["file_name"]) as stream:

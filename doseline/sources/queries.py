@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from doseline.functions.file_names import DEFAULT_SENDER, vaccine_type_of
 from doseline.scratch import scratch_location
 from doseline.sources import feed_reader, feed_writer
-from doseline.sources.dataset import ARCHIVE, read_raw, read_table, working_copy
-from doseline.sources.folders import list_feed_files
+from doseline.sources.dataset import feed_files, read_raw, read_table
+from doseline.sources.folders import ARCHIVE
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quoted values of every record line in the archive folder."""
-    lines = feed_reader.read_lines(list_feed_files(spark, working_copy(spark, data_dir, ARCHIVE)))
+    lines = feed_reader.read_lines(feed_files(spark, data_dir, ARCHIVE))
     return lines.select("file_name", "line_no", F.size("header").alias("header_count"), "field_values")
 
 
 def feed_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archive folder as raw rows, as if each file had been loaded the moment it arrived."""
-    files = list_feed_files(spark, working_copy(spark, data_dir, ARCHIVE))
-    return feed_reader.read_records(files, loaded_at=F.col("received_at"))
+    return feed_reader.read_records(feed_files(spark, data_dir, ARCHIVE), loaded_at=F.col("received_at"))
 
 
 def feed_conform(spark: SparkSession, data_dir: str) -> DataFrame:

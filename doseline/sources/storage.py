@@ -59,6 +59,13 @@ class Folder:
             raise ValueError(f"Not a plain file name: {name!r}")
         return f"{self._path}/{name}"
 
+    def is_parent_of(self, uri: str) -> bool:
+        """Whether a full URI lies directly in this folder. Its file system is not contacted."""
+        own, other = _URI.fullmatch(self.location), _URI.fullmatch(uri.rstrip("/").rpartition("/")[0])
+        if other is None or own.group("scheme", "path") != other.group("scheme", "path"):
+            return False
+        return not own["authority"] or own["authority"] == other["authority"]
+
     def create(self) -> "Folder":
         self._system.create_dir(self._path)
         return self

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doseline.session import one_listing_task_per_core
+from doseline.session import one_listing_task_per_core, session_setting
 from doseline.sources.storage import Folder
 
 _WHOLE_TABLE = "all"
@@ -32,7 +32,7 @@ class Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
-    note: dict[str, str] = field(default_factory=dict)
+    note: dict = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -61,22 +61,22 @@ class VersionedTable:
             reader = self.spark.read.schema(StructType.fromJson(version.schema))
             return reader.parquet(*[f"{self._root.location}/{folder}" for folder in chosen])
 
-    def replace(self, rows: DataFrame, note: dict[str, str] | None = None) -> None:
+    def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
         folder = self._new_folder()
         rows.write.parquet((self._root / folder).location)
         self._publish(rows, {_WHOLE_TABLE: folder}, note)
 
-    def replace_days(
-        self, rows: DataFrame, day: Column, days: Collection[str], note: dict[str, str] | None = None
-    ) -> None:
+    def replace_days(self, rows: DataFrame, day: Column, days: Collection[str], note: dict | None = None) -> None:
         """Drop the given ``days`` and put ``rows`` in, filed by ``day``. Other days are neither read nor written.
 
         Rebalancing gives small days one file each and splits a day that is too large for one task.
         """
         folder = self._new_folder()
         filed = rows.withColumn("_day", day).hint("rebalance", F.col("_day"))
-        filed.write.partitionBy("_day").parquet((self._root / folder).location)
+        # Many small days are few bytes but many files, so they must not be merged into a single task.
+        with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
+            filed.write.partitionBy("_day").parquet((self._root / folder).location)
         subfolders = {path.partition("/")[0] for path in (self._root / folder).files(recursive=True) if "/" in path}
         written = {name.removeprefix("_day="): f"{folder}/{name}" for name in subfolders if name.startswith("_day=")}
         kept = {name: path for name, path in self.version().folders.items() if name not in days}
@@ -87,6 +87,6 @@ class VersionedTable:
     def _new_folder(self) -> str:
         return f"data/{self.version().number + 1:010d}-{uuid.uuid4().hex}"
 
-    def _publish(self, rows: DataFrame, folders: dict[str, str], note: dict[str, str] | None) -> None:
+    def _publish(self, rows: DataFrame, folders: dict[str, str], note: dict | None) -> None:
         version = Version(self.version().number + 1, rows.schema.jsonValue(), folders, note or {})
         self._versions.write_text(f"{version.number:010d}.json", json.dumps(asdict(version), sort_keys=True))

@@ -46,11 +46,12 @@ def arriving_files(spark: SparkSession, inbox: str, files_per_batch: int = DEFAU
     return files.select(F.substring_index("path", "/", -1).alias("file_name"))
 
 
-def files_of_batch(waiting: DataFrame, batch: DataFrame) -> DataFrame:
+def files_of_batch(listing: DataFrame, batch: DataFrame) -> DataFrame:
     """Those of the listed files that a batch of ``arriving_files`` names, and those that no batch ever will."""
     is_never_named = (F.col("file_size") == 0) | F.rlike("file_name", F.lit(r"\A[._]"))
-    marked = waiting.join(batch.withColumn("is_named", F.lit(True)), "file_name", "left")
-    return marked.where(F.col("is_named") | is_never_named).drop("is_named")
+    # A semi join, because Spark names all files of a batch twice when one has a pattern character in its name.
+    named = listing.where(~is_never_named).join(batch, "file_name", "left_semi")
+    return named.unionByName(listing.where(is_never_named))
 
 
 class InboxLoader:
@@ -74,20 +75,20 @@ class InboxLoader:
         self._finish_open_load()
         return start_stream(
             arriving_files(self.lake.spark, self.inbox, files_per_batch),
-            lambda batch: self._load(files_of_batch(self._waiting(), batch)),
+            lambda batch: self._load(files_of_batch(self._listing(), batch)),
             (self._state / "checkpoint").location,
             poll_seconds,
         )
 
     def drain(self, archive: str, failed: str) -> None:
         """Load what is in the inbox now, move it to ``archive`` or, if it cannot be read, to ``failed``, and return."""
-        if list_feed_files(self.lake.spark, self.inbox).isEmpty():
+        if self._listing().isEmpty():
             return
-        self.watch(poll_seconds=None).awaitTermination()
+        self.watch(poll_seconds=None)
         # The stream remembers names, so it passes over a new delivery under the name of one that was drained before.
-        self._load(self._waiting())
+        self._load(self._listing())
 
-        done = checkpoint(list_feed_files(self.lake.spark, self.inbox).join(self._audited(), _DELIVERY))
+        done = checkpoint(self._listing().join(self._audited(), _DELIVERY))
         readable = done.where(F.col("status") != ERROR)
         self.log.append(end_entries(readable, utc_now()))
         move_files(readable, archive)
@@ -100,17 +101,21 @@ class InboxLoader:
     def _audited(self) -> DataFrame:
         return self.lake[FILE_AUDIT].withColumnRenamed("filename", "file_name")
 
-    def _waiting(self) -> DataFrame:
-        return list_feed_files(self.lake.spark, self.inbox).join(self._audited(), _DELIVERY, "left_anti")
+    def _listing(self) -> DataFrame:
+        return list_feed_files(self.lake.spark, self.inbox)
+
+    def _not_yet_done(self, files: DataFrame) -> DataFrame:
+        # Cutting the audit table down to these files first keeps it out of the shuffle when they are few.
+        return files.join(self._audited().join(files, _DELIVERY, "left_semi"), _DELIVERY, "left_anti")
 
     def _finish_open_load(self) -> None:
         noted = self._state.read_text(_OPEN_LOAD) if self._state.has_file(_OPEN_LOAD) else ""
         if noted:
-            self._load(self._waiting(), resumed_at=datetime.fromisoformat(noted))
+            self._load(self._listing(), resumed_at=datetime.fromisoformat(noted))
             self._state.write_text(_OPEN_LOAD, "")
 
     def _load(self, files: DataFrame, resumed_at: datetime | None = None) -> None:
-        files = checkpoint(files)
+        files = checkpoint(self._not_yet_done(files))
         if files.isEmpty():
             return
         loaded_at = resumed_at or utc_now()

@@ -30,7 +30,7 @@ def merge_arriving_files(
 
     A file's receipt time serves as its load time, so the result does not depend on how files fall into batches.
     """
-    spark = events.table.spark
+    spark = events.spark
 
     def merge(batch: DataFrame) -> None:
         files = checkpoint(files_of_batch(list_feed_files(spark, inbox), batch))

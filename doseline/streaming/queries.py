@@ -9,8 +9,8 @@ from doseline.lake.tables import RAW
 from doseline.operators.stacking import stack_labelled
 from doseline.plans.marts import as_facts
 from doseline.scratch import scratch_location
-from doseline.sources.dataset import ARCHIVE, INBOX, read_raw, stream_table, working_copies, working_copy
-from doseline.sources.folders import list_files
+from doseline.sources.dataset import read_raw, stream_table, working_copies, working_copy
+from doseline.sources.folders import ARCHIVE, INBOX, list_files
 from doseline.streaming.inbox import InboxLoader
 from doseline.streaming.marts import LiveSiteCounts, merge_arriving_files
 from doseline.streaming.monitors import QualityMonitor, StallMonitor
@@ -33,7 +33,7 @@ def stream_drain_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inbox into a raw table; returns the stored outcome of every file, also of those that failed."""
     loader = InboxLoader(Lake.scratch(spark).bootstrap(), working_copy(spark, data_dir, INBOX))
-    loader.watch(poll_seconds=None).awaitTermination()
+    loader.watch(poll_seconds=None)
     return loader.outcomes()
 
 
@@ -42,26 +42,26 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     events = EventStore(spark, scratch_location(spark, "events"))
     events.merge(read_raw(spark, data_dir))
     inbox = working_copy(spark, data_dir, INBOX)
-    merge_arriving_files(events, inbox, scratch_location(spark, "stream"), poll_seconds=None).awaitTermination()
+    merge_arriving_files(events, inbox, scratch_location(spark, "stream"), poll_seconds=None)
     return as_facts(events.read(), "_source_file", "_loaded_at")
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily dose counts per site after the raw table has been streamed in."""
     counts = LiveSiteCounts(spark, scratch_location(spark, "site-counts"))
-    counts.follow(stream_table(spark, data_dir, RAW), poll_seconds=None).awaitTermination()
+    counts.follow(stream_table(spark, data_dir, RAW), poll_seconds=None)
     return counts.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's daily records, rejects and alerts after the raw table has been streamed in."""
     monitor = QualityMonitor(spark, scratch_location(spark, "quality-monitor"))
-    monitor.follow(stream_table(spark, data_dir, RAW), poll_seconds=None).awaitTermination()
+    monitor.follow(stream_table(spark, data_dir, RAW), poll_seconds=None)
     return monitor.read()
 
 
 def stream_stalled_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that did not finish within ten minutes, after the file log has been streamed in."""
     monitor = StallMonitor(spark, scratch_location(spark, "stall-monitor"))
-    monitor.follow(stream_table(spark, data_dir, "mailbox_log"), poll_seconds=None).awaitTermination()
+    monitor.follow(stream_table(spark, data_dir, "mailbox_log"), poll_seconds=None)
     return monitor.read()

@@ -19,10 +19,15 @@ def start_stream(
 ) -> StreamingQuery:
     """Pass every batch to ``handle``, which must tolerate a batch that is repeated after a failure.
 
-    The source is polled until the query is stopped. With ``poll_seconds`` None, the query takes in what is there and
-    ends. Either way, a new start from the same ``checkpoint`` goes on where the last one left off.
+    The source is polled in the background until the returned query is stopped. With ``poll_seconds`` None, the query
+    takes in what is there, and the call returns when it has ended. Either way, a new start from the same
+    ``checkpoint`` goes on where the last one left off.
     """
-    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, _: handle(batch))
+    if poll_seconds is not None:
+        return writer.trigger(processingTime=f"{poll_seconds} seconds").start()
     with one_listing_task_per_core(stream.sparkSession):
-        return writer.foreachBatch(lambda batch, _: handle(batch)).start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    return query

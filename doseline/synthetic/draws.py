@@ -36,7 +36,8 @@ class Draws:
     def weighted(self, label: str, weights: Mapping[str, int]) -> Column:
         """One of the keys, as often as its weight says."""
         drawn = self.below(label, sum(weights.values()))
-        return first_label([(value, drawn < limit) for value, limit in zip(weights, accumulate(weights.values()))], None)
+        limits = zip(weights, accumulate(weights.values()))
+        return first_label([(value, drawn < limit) for value, limit in limits], None)
 
     def batch_number(self, label: str, length: int = 8) -> Column:
         digits = F.lpad(F.conv(self.below(label, len(_BASE_32) ** length), 10, len(_BASE_32)), length, "0")

@@ -4,13 +4,14 @@ A request has a ``request_id``, a ``vaccine_type``, an ``org_code``, ``num_recor
 from the table of vaccine types, and names, postcodes, sites and units from the table of value pools.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseline.functions.code_lists import entry_for_dose
-from doseline.functions.evaluation import constant
+from doseline.functions.evaluation import constant, with_columns_once
 from doseline.functions.file_names import DEFAULT_SENDER, feed_file_name
 from doseline.functions.patients import check_value
 from doseline.functions.times import compact_text, day_of
@@ -34,6 +35,7 @@ SHELF_LIFE_DAYS = 365
 MAX_POOL_VALUES = 100_000
 
 _RECORDS_PER_CHUNK = 2_000
+_DRAW = Draws("record_seed")
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,7 @@ class FeedGenerator:
 
     def records(self, requests: DataFrame) -> DataFrame:
         """The columns of each accepted request, once per ``record_no``, followed by that record's 34 fields."""
-        numbered = _one_row_per_record(self._accepted(requests))
-        identity = (F.lit(self.seed), F.col("request_id"), F.col("record_no"))
-        draws = Draws("record_seed")
-        drawn = numbered.withColumn(draws.key, F.xxhash64(*identity)).withColumns(self._choices(draws))
-        drawn = drawn.withColumn("stem", draws.usable_stem("last digit", F.col("stem")))
-        fields = _fields(draws) | {"unique_id": uuid_of(*identity)}
-        records = drawn.select(*requests.columns, "record_no", *[fields[name].alias(name) for name in FIELD_NAMES])
-        return records.fillna("", list(FIELD_NAMES))
+        return self._records(self._accepted(requests), requests.columns)
 
     def write_files(self, requests: DataFrame, location: str) -> DataFrame:
         """Write the records into conventionally named files; returns each ``file_name`` with its ``vaccine_type``.
@@ -65,41 +60,42 @@ class FeedGenerator:
         Requests that come to the same name share a file, and a request for no records still gets its header.
         """
         sender = F.coalesce("org_code", F.lit(DEFAULT_SENDER))
-        named = requests.withColumn("file_name", feed_file_name(F.col("vaccine_type"), sender, F.col("requested_at")))
-        feeds = self._accepted(named).groupBy("file_name").agg(F.min("vaccine_type").alias("vaccine_type"))
-        write_whole_feeds(self.records(named), feeds, location)
+        file_name = feed_file_name(F.col("vaccine_type"), sender, F.col("requested_at"))
+        named = self._accepted(requests).withColumn("file_name", file_name)
+        feeds = named.groupBy("file_name").agg(F.min("vaccine_type").alias("vaccine_type"))
+        write_whole_feeds(self._records(named, ["file_name"]), feeds, location)
         return feeds
 
     def _accepted(self, requests: DataFrame) -> DataFrame:
         return join_code_list(requests, self.vaccine_types, ["vaccine_type"], "inner")
 
-    def _choices(self, draws: Draws) -> dict[str, Column]:
-        """The draws that come from a list, or that more than one field depends on."""
-        values = self.value_pools.select("pool_name", "pool_value", "pool_term").limit(MAX_POOL_VALUES + 1).collect()
-        if len(values) > MAX_POOL_VALUES:
+    def _records(self, accepted: DataFrame, kept: Sequence[str]) -> DataFrame:
+        pools = _Pools(self.value_pools)
+        identity = (F.lit(self.seed), F.col("request_id"), F.col("record_no"))
+        records = _one_row_per_record(accepted).withColumn(_DRAW.key, F.xxhash64(*identity))
+        identifiers = {"unique_id": uuid_of(*identity), "stem": _DRAW.usable_stem("last digit", F.col("drawn_stem"))}
+        for values in (_choices(), identifiers, _patient_fields(pools), _visit_fields(pools), _product_fields(pools)):
+            records = with_columns_once(records, values)
+        return records.selectExpr(*kept, "record_no", *FIELD_NAMES).fillna("", list(FIELD_NAMES))
+
+
+class _Pools:
+    """The value pools as literals, sorted so that the order of the table's rows does not matter."""
+
+    def __init__(self, value_pools: DataFrame):
+        self._values = value_pools.select("pool_name", "pool_value", "pool_term").limit(MAX_POOL_VALUES + 1).collect()
+        if len(self._values) > MAX_POOL_VALUES:
             raise ValueError(f"The value pools may hold at most {MAX_POOL_VALUES} values")
 
-        def from_pool(pool: str, label: str) -> Column:
-            entries = sorted({(value, term or "") for name, value, term in values if name == pool})
-            as_structs = [{"code": code, "term": term} for code, term in entries]
-            return draws.entry(label, constant(as_structs, "array<struct<code: string, term: string>>"))
-
-        days_ago = draws.between("days ago", 1, MAX_DAYS_AGO)
-        return {
-            "stem": draws.between("patient number", 100_000_000, 999_999_998).cast("string"),
-            "given_at": F.timestamp_add("DAY", -days_ago, "requested_at"),
-            "dose": draws.weighted("dose", DOSE_MIX),
-            "product": draws.entry("product", "product_list"),
-            "route": draws.entry("route", "route_list"),
-            "forename": from_pool("forename", "forename"),
-            "surname": from_pool("surname", "surname"),
-            "staff_forename": from_pool("forename", "staff forename"),
-            "staff_surname": from_pool("surname", "staff surname"),
-            "postcode": from_pool("postcode", "postcode"),
-            "site": from_pool("site_code", "site"),
-            "body_site": from_pool("body_site", "body site"),
-            "unit": from_pool("dose_unit", "unit"),
-        }
+    def value(self, pool: str, label: str = "") -> Column:
+        return _DRAW.entry(pool + label, constant([value for value, _ in self._entries(pool)], "array<string>"))
+
+    def term(self, pool: str) -> Column:
+        """The wording of the pool's ``value``."""
+        return _DRAW.entry(pool, constant([term for _, term in self._entries(pool)], "array<string>"))
+
+    def _entries(self, pool: str) -> list[tuple[str, str]]:
+        return sorted((value, term or "") for name, value, term in self._values if name == pool)
 
 
 def _one_row_per_record(requests: DataFrame) -> DataFrame:
@@ -111,47 +107,65 @@ def _one_row_per_record(requests: DataFrame) -> DataFrame:
     return chunks.withColumn("record_no", F.explode(F.sequence("chunk_start", chunk_end)))
 
 
-def _fields(draws: Draws) -> dict[str, Column]:
-    """All fields but the event id, over a row that has its choices."""
-    procedure = entry_for_dose("procedure_list", F.col("dose").cast("int"))
-    site = F.coalesce("site.code", F.lit(""))
+def _choices() -> dict[str, Column]:
+    """The draws that several fields depend on."""
+    return {
+        "drawn_stem": _DRAW.between("patient number", 100_000_000, 999_999_998).cast("string"),
+        "given_at": F.col("requested_at") - F.make_dt_interval(_DRAW.between("days ago", 1, MAX_DAYS_AGO)),
+        "dose_sequence": _DRAW.weighted("dose", DOSE_MIX),
+        "product": _DRAW.entry("product", "product_list"),
+        "route": _DRAW.entry("route", "route_list"),
+    }
+
+
+def _patient_fields(pools: _Pools) -> dict[str, Column]:
     born = (
-        draws.between("birth year", *BIRTH_YEARS) * 10_000
-        + draws.between("birth month", 1, 12) * 100
-        + draws.between("birth day", 1, 28)
+        _DRAW.between("birth year", *BIRTH_YEARS) * 10_000
+        + _DRAW.between("birth month", 1, 12) * 100
+        + _DRAW.between("birth day", 1, 28)
     )
     return {
         "nhs_number": F.concat("stem", check_value(F.col("stem")).cast("string")),
-        "person_forename": F.col("forename.code"),
-        "person_surname": F.col("surname.code"),
+        "person_forename": pools.value("forename"),
+        "person_surname": pools.value("surname"),
         "person_dob": born.cast("string"),
-        "person_gender_code": draws.between("gender", 1, 2).cast("string"),
-        "person_postcode": F.col("postcode.code"),
+        "person_gender_code": _DRAW.between("gender", 1, 2).cast("string"),
+        "person_postcode": pools.value("postcode"),
+    }
+
+
+def _visit_fields(pools: _Pools) -> dict[str, Column]:
+    site = pools.value("site_code")
+    return {
         "date_and_time": F.concat(compact_text(F.col("given_at")), F.lit("00")),
         "site_code": site,
         "site_code_type_uri": F.lit(ORGANIZATION_CODE_URI),
-        "unique_id_uri": F.concat(F.lit("https://synthetic.example/"), site, F.lit("/dose-ids")),
-        "action_flag": draws.weighted("action", ACTION_MIX),
-        "performing_professional_forename": F.col("staff_forename.code"),
-        "performing_professional_surname": F.col("staff_surname.code"),
+        "unique_id_uri": F.concat_ws("/", F.lit("https://synthetic.example"), site, F.lit("dose-ids")),
+        "action_flag": _DRAW.weighted("action", ACTION_MIX),
+        "performing_professional_forename": pools.value("forename", "staff"),
+        "performing_professional_surname": pools.value("surname", "staff"),
         "recorded_date": compact_text(day_of("given_at")),
         "primary_source": F.lit("TRUE"),
+        "location_code": site,
+        "location_code_type_uri": F.lit(ORGANIZATION_CODE_URI),
+    }
+
+
+def _product_fields(pools: _Pools) -> dict[str, Column]:
+    procedure = entry_for_dose("procedure_list", F.col("dose_sequence").cast("int"))
+    return {
         "vaccination_procedure_code": procedure["code"],
         "vaccination_procedure_term": procedure["term"],
-        "dose_sequence": F.col("dose"),
         "vaccine_product_code": F.col("product.code"),
         "vaccine_product_term": F.col("product.term"),
         "vaccine_manufacturer": F.col("product.manufacturer"),
-        "batch_number": draws.batch_number("batch"),
+        "batch_number": _DRAW.batch_number("batch"),
         "expiry_date": compact_text(F.date_add(day_of("given_at"), SHELF_LIFE_DAYS)),
-        "site_of_vaccination_code": F.col("body_site.code"),
-        "site_of_vaccination_term": F.col("body_site.term"),
+        "site_of_vaccination_code": pools.value("body_site"),
+        "site_of_vaccination_term": pools.term("body_site"),
         "route_of_vaccination_code": F.col("route.code"),
         "route_of_vaccination_term": F.col("route.term"),
         "dose_amount": F.col("product.dose_amount"),
-        "dose_unit_code": F.col("unit.code"),
-        "dose_unit_term": F.col("unit.term"),
-        "indication_code": F.col("indication_code"),
-        "location_code": site,
-        "location_code_type_uri": F.lit(ORGANIZATION_CODE_URI),
+        "dose_unit_code": pools.value("dose_unit"),
+        "dose_unit_term": pools.term("dose_unit"),
     }

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doseline.jobs.flow import run_flow
+from doseline.lake.catalog import Lake
 from doseline.layout import FIELD_NAMES
+from doseline.quality.suite import run_suite
 from doseline.scratch import scratch_location
-from doseline.sources.dataset import INBOX, read_table
+from doseline.sources.dataset import read_table
 from doseline.sources.feed_reader import with_outcome
-from doseline.sources.folders import list_feed_files
+from doseline.sources.folders import ARCHIVE, INBOX, list_feed_files
 from doseline.synthetic.feeds import FeedGenerator
 
 
@@ -25,3 +28,12 @@ def generate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = scratch_location(spark, INBOX)
     feeds = _generator(spark, data_dir).write_files(read_table(spark, data_dir, "feed_requests"), inbox)
     return feeds.join(with_outcome(list_feed_files(spark, inbox)).select("file_name", "record_count"), "file_name")
+
+
+def synthetic_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dress rehearsal: generate the requested feeds, take them through the whole flow into a new lake, and run all
+    declared checks on it. A check that fails points to a fault in the flow or a gap in the code lists."""
+    inbox, lake = scratch_location(spark, INBOX), Lake.scratch(spark)
+    _generator(spark, data_dir).write_files(read_table(spark, data_dir, "feed_requests"), inbox)
+    run_flow(inbox, scratch_location(spark, ARCHIVE), lake)
+    return run_suite(lake).report

@@ -1,21 +1,22 @@
 import os
 import uuid
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from doseline.lake.catalog import Lake
-from doseline.operators.skew import HOT_KEY_ROWS_SETTING
 from doseline.session import build_session
-from doseline.sources.folders import MAX_BLOCK_BYTES_SETTING
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_data import write_data_set
+from tests.support import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run many short jobs, which the JVM's optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -32,26 +33,27 @@ def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> Path:
+    return write_data_set(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> Path:
+    return write_data_set(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    changed = []
-
-    def change(key, value):
-        changed.append(key)
-        spark.conf.set(key, value)
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(configured(spark, {key: value}))
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Makes small data take the paths meant for large data: hot keys, split files and joins without broadcast."""
-    configure(HOT_KEY_ROWS_SETTING, 5)
-    configure(MAX_BLOCK_BYTES_SETTING, 700)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Building test input and comparing results. All people, numbers and places in the tests are made up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -8,6 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from doseline.layout import FIELD_NAMES, HEADER_NAMES, ORGANIZATION_CODE_URI
+from doseline.operators.skew import HOT_KEY_ROWS_SETTING
+from doseline.sources.folders import MAX_BLOCK_BYTES_SETTING
+
+# Makes small data take the paths meant for large data: hot keys, split files and joins without broadcast.
+AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: 5, MAX_BLOCK_BYTES_SETTING: 700, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 RAW_SCHEMA = pa.schema(
     [("_source_file", pa.string()), ("_loaded_at", pa.timestamp("us")), ("_load_seq", pa.int64())]
@@ -54,6 +61,17 @@ CLEAN_RECORD = {
 }
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict) -> Iterator[None]:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def raw_rows(changes: list[dict]) -> pa.Table:
     """One clean record for each dict of changes to it, on consecutive lines."""
     records = [CLEAN_RECORD | {"_load_seq": line} | change for line, change in enumerate(changes, start=2)]
@@ -118,13 +136,12 @@ def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path, open_columns: tuple[str, ...] = ()) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, data_dir: Path, open_columns: tuple[str, ...] = ()) -> None:
     """The result must have the statement's columns, types and rows, repeats included, besides its open columns."""
     database = connect(data_dir)
     database.sql(statement).create("expected")
-    database.from_arrow(result.drop(*open_columns).toArrow()).create("actual")
+    database.from_arrow(result.drop_columns(list(open_columns))).create("actual")
     actual, expected = database.table("actual"), database.table("expected")
-    assert set(open_columns) <= set(result.columns)
     assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
     assert database.sql("FROM actual EXCEPT ALL FROM expected LIMIT 3").fetchall() == []
     assert database.sql("FROM expected EXCEPT ALL FROM actual LIMIT 3").fetchall() == []
