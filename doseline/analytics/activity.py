@@ -11,7 +11,7 @@ from doseline.operators.ranking import last_per_key
 from doseline.operators.rollups import rollup_with_total
 from doseline.operators.skew import lookup
 from doseline.plans.marts import dose_measures
-from doseline.plans.refine import with_date_and_type
+from doseline.plans.refine import with_date, with_date_and_type
 from doseline.scratch import checkpoint
 
 OLDEST_AGE_BAND = 90
@@ -43,7 +43,7 @@ def rolling_site_activity(events: DataFrame, days: int = 7) -> DataFrame:
     windows hold one row per calendar day, however busy a site or patient is.
     """
     day = F.unix_date("vaccination_date").alias("day")
-    visits = with_date_and_type(events).groupBy("site_code", "nhs_number", day).agg(F.count("*").alias("doses"))
+    visits = with_date(events).groupBy("site_code", "nhs_number", day).agg(F.count("*").alias("doses"))
     of_patient = Window.partitionBy("site_code", "nhs_number").orderBy("day")
     runs = visits.withColumns(
         {
@@ -91,7 +91,7 @@ def exact_totals(events: DataFrame) -> DataFrame:
 
 def batch_reach(events: DataFrame) -> DataFrame:
     """For a recall: the doses, people and sites that each batch of a product reached, and its doses after expiry."""
-    doses = with_date_and_type(events).where(~is_missing("batch_number"))
+    doses = with_date(events).where(~is_missing("batch_number"))
     return doses.groupBy(F.upper(F.trim("batch_number")).alias("batch"), "vaccine_product_code").agg(
         *dose_measures(),
         F.count_distinct("site_code").alias("unique_sites"),

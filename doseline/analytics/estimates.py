@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doseline.functions.file_names import sender_of
 from doseline.functions.times import month_of, whole_seconds_between
 from doseline.operators.rollups import rollup_with_total
-from doseline.plans.refine import with_date_and_type
+from doseline.plans.refine import with_date
 
 # 2**14 HyperLogLog buckets: a standard error of 0.8% in at most 16 KB, and far less for a quiet site.
 SKETCH_PRECISION = 14
@@ -19,7 +19,7 @@ LAG_PERCENTILES = (50, 90, 99)
 def daily_patient_sketches(events: DataFrame) -> DataFrame:
     """Per site and day: the number of events, and a sketch of their patients that can be merged with others."""
     return (
-        with_date_and_type(events)
+        with_date(events)
         .groupBy("site_code", "vaccination_date")
         .agg(F.count("*").alias("event_count"), F.hll_sketch_agg("nhs_number", SKETCH_PRECISION).alias("patients"))
     )

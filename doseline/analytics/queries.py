@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doseline.analytics import activity, courses, estimates
 from doseline.plans.queries import dedup_events
-from doseline.scratch import overwrite, scratch_location
+from doseline.scratch import scratch_location, store
 from doseline.sources.dataset import read_raw
 
 
@@ -41,7 +41,7 @@ def double_recorded_doses(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_patient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per site and day, and estimate distinct patients at three levels from the stored sketches."""
     sketches = estimates.daily_patient_sketches(dedup_events(spark, data_dir))
-    return estimates.patient_reach(overwrite(sketches, scratch_location(spark, "patient-sketches")))
+    return estimates.patient_reach(store(sketches, scratch_location(spark, "patient-sketches")))
 
 
 def approx_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from doseline.deliveries.file_log import FileLog, end_entries, start_entries
 from doseline.functions.file_names import is_feed_file
 from doseline.functions.times import utc_now
 from doseline.operators.stacking import stack_labelled
-from doseline.scratch import checkpoint, overwrite, scratch_location
+from doseline.scratch import checkpoint, scratch_location, store
 from doseline.sources.bundles import list_with_checksums
 from doseline.sources.dataset import feed_files, read_bundle, read_raw, read_table, working_copies
 from doseline.sources.feed_reader import with_outcome
@@ -53,7 +53,7 @@ def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of archived lines that do not fit their header."""
     malformed = inspection.malformed_lines(feed_files(spark, data_dir, ARCHIVE))
-    return overwrite(malformed, scratch_location(spark, "malformed-lines"))
+    return store(malformed, scratch_location(spark, "malformed-lines"))
 
 
 def feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each delivery attempt started and how it ended. Unreadable log lines go to a quarantine table."""
     lines = read_table(spark, data_dir, "mailbox_log")
-    overwrite(messages.unreadable_lines(lines), scratch_location(spark, "unreadable-log-lines"))
+    store(messages.unreadable_lines(lines), scratch_location(spark, "unreadable-log-lines"))
     return messages.outcomes(messages.log_entries(lines))
 
 

@@ -1,6 +1,7 @@
 """Text to typed values. Text that does not parse gives null, and no result depends on the session's time zone.
 
-Spark's casts accept more than the feed does (``2024-1-1``, ``0.5d``), so a pattern guards each of them.
+Spark's casts accept more than the feed does (``2024-1-1``, ``0.5d``), so a pattern guards each of them. It also
+keeps most bad text away from the cast, where every failure costs an exception.
 """
 
 from pyspark.sql import Column
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from doseline.functions.text import matches
 
 _YEAR = r"(?!0000)\d{4}"
-_COMPACT_DATE = rf"{_YEAR}\d{{4}}"
-_COMPACT_TIME = rf"{_COMPACT_DATE}T\d{{6}}(?s:.*)"
+_COMPACT_DATE = rf"{_YEAR}(?:0[1-9]|1[0-2])[0-3]\d"
+_COMPACT_TIME = rf"{_COMPACT_DATE}T[0-2]\d[0-5]\d[0-5]\d(?s:.*)"
 _ISO_TIME = rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{{1,6}})?"
 _INTEGER = r"\s*+[+-]?\d++\s*+"
 _DECIMAL = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+"

@@ -32,7 +32,7 @@ class EventStore:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All events, or those of some days, given in ISO form."""
-        if not self._recent.exists():
+        if not self._has_recent():
             return self._settled.read(days)
         recent = self._recent.read()
         kept = self._settled.read(days).join(recent, "unique_id", "left_anti")
@@ -56,27 +56,29 @@ class EventStore:
             return
 
         settled, before = self._settled.read(), self._recent.version()
-        recent = self._recent.read() if before.number else settled.limit(0)
+        recent, written = (self._recent.read(), before.note["written"]) if self._has_recent() else (settled.limit(0), 0)
         promoted = materialize(_outranking(materialize(incoming), stack([settled, recent])))
         touched = dict.fromkeys(_days_of(promoted, F.explode(F.array(_day(), "old_day"))), before.number + 1)
         if not touched:
             return
         winners = promoted.drop("old_day").unionByName(recent.join(promoted, "unique_id", "left_anti"))
-        written = before.note.get("written", 0) + winners.count()
+        written += winners.count()
         self._recent.replace(winners, {"revisions": self.revisions() | touched, "written": written})
         if written >= settled.count():
             self.fold()
 
     def fold(self) -> None:
-        """Settle the recent winners, rewriting only the days that gain or lose one. This changes no event, but makes
-        reading cheaper. Between its two writes, the recent winners merely override their own copies."""
-        if not self._recent.exists():
+        """Settle the recent winners, rewriting only the days that gain or lose one. This changes no event, but
+        spares readers a join."""
+        if not self._has_recent():
             return
         recent = self._recent.read()
         overridden = self._settled.read().join(recent, "unique_id", "left_semi")
         days = _days_of(stack([recent, overridden]), _day())
-        self._settled.replace_days(self.read(days), _day(), days)
-        self._recent.replace(recent.limit(0), {"revisions": self.revisions()})
+        self._settled.replace_days(self.read(days), _day(), days, {"folded": self._recent.version().number})
+
+    def _has_recent(self) -> bool:
+        return self._recent.version().number > self._settled.version().note.get("folded", 0)
 
 
 def _day() -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from doseline.functions.text import labels_that_apply
 from doseline.layout import FIELD_NAMES, LINEAGE
 from doseline.plans import refine
-from doseline.scratch import overwrite
+from doseline.scratch import store
 from doseline.session import side_by_side
+from doseline.sources.versioned import VersionedTable
 
 
 class Quarantine(NamedTuple):
@@ -40,8 +41,13 @@ def quarantine(raw: DataFrame, location: str) -> Quarantine:
     is_valid = F.col("validation_status") == refine.VALID
     accepted = labelled.where(is_valid).select(*LINEAGE, *FIELD_NAMES)
     tables = {"accepted": accepted, "rejected": labelled.where(~is_valid)}
-    stored = side_by_side(raw.sparkSession, lambda name: overwrite(tables[name], f"{location}/{name}"), tables)
-    return Quarantine(*stored)
+
+    def replace(name: str) -> DataFrame:
+        table = VersionedTable(raw.sparkSession, f"{location}/{name}")
+        table.replace(tables[name])
+        return table.read()
+
+    return Quarantine(*side_by_side(raw.sparkSession, replace, tables))
 
 
 def merge_copies(raw: DataFrame) -> DataFrame:
@@ -61,5 +67,4 @@ def compact(raw: DataFrame, location: str) -> DataFrame:
 
     A location that exists is refused, so the original stays readable whatever happens.
     """
-    merge_copies(raw).write.parquet(location, mode="errorifexists")
-    return raw.sparkSession.read.parquet(location)
+    return store(merge_copies(raw), location)

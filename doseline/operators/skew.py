@@ -13,7 +13,8 @@ DEFAULT_HOT_KEY_ROWS = 5_000
 
 # A key that is not among this many most frequent ones holds under a thousandth of the rows, and is shuffled as usual.
 MAX_HOT_KEYS = 1_000
-MAX_CODE_LIST_ROWS = 1_000
+
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -51,8 +52,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return join_null_safe(rows.where(~is_hot), table, keys, how).unionByName(hot)
 
 
-def join_code_list(rows: DataFrame, codes: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A ``lookup`` in a table that is expected to be tiny. If it is, it is broadcast without a look at ``rows``."""
-    if codes.limit(MAX_CODE_LIST_ROWS + 1).count() > MAX_CODE_LIST_ROWS:
-        return lookup(rows, codes, keys, how)
-    return join_null_safe(rows, F.broadcast(codes), keys, how)
+def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` in a table that is usually small, such as a code list. The table is measured first, and if it
+    really is small, it is broadcast without a look at ``rows``."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > MAX_BROADCAST_BYTES:
+        return lookup(rows, table, keys, how)
+    return join_null_safe(rows, F.broadcast(table), keys, how)

@@ -10,7 +10,7 @@ from doseline.functions.times import time_literal
 from doseline.layout import LOAD_ORDER, PERSON_COLUMNS, PRODUCT_COLUMNS, SITE_COLUMNS, TYPED_NAMES
 from doseline.operators.numbering import number_rows
 from doseline.operators.ranking import last_per_key
-from doseline.plans.refine import with_date_and_type
+from doseline.plans.refine import with_date
 
 EVENT_ID = "vaccination_event_id"
 EVENT_ATTRIBUTES = tuple(name for name in TYPED_NAMES if name != "unique_id")
@@ -25,6 +25,12 @@ PRODUCT_DAY_GRAIN = (
     "dose_sequence",
     "vaccination_date",
 )
+# What the two summaries read of an event.
+SUMMARISED_COLUMNS = (
+    "nhs_number",
+    "vaccination_datetime",
+    *[name for name in TYPED_NAMES if name in (*SITE_DAY_GRAIN, *PRODUCT_DAY_GRAIN)],
+)
 SUMMARY_COLUMNS = (
     "summary_type",
     *SITE_COLUMNS,
@@ -87,13 +93,13 @@ def dose_measures() -> list[Column]:
 
 def site_day_summary(events: DataFrame) -> DataFrame:
     """Doses and patients per site, location, day, procedure and dose number."""
-    return with_date_and_type(events).groupBy(*SITE_DAY_GRAIN).agg(*dose_measures())
+    return with_date(events).groupBy(*SITE_DAY_GRAIN).agg(*dose_measures())
 
 
 def product_day_summary(events: DataFrame) -> DataFrame:
     """Doses, patients and sites per procedure, product, dose number and day."""
     sites = F.count_distinct("site_code").alias("unique_sites")
-    return with_date_and_type(events).groupBy(*PRODUCT_DAY_GRAIN).agg(*dose_measures(), sites)
+    return with_date(events).groupBy(*PRODUCT_DAY_GRAIN).agg(*dose_measures(), sites)
 
 
 def summary_mart(events: DataFrame, built_at: datetime) -> DataFrame:

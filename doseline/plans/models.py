@@ -1,6 +1,6 @@
 """The nine model tables by name, and how each follows from the raw table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -44,8 +44,9 @@ def build_marts(events: DataFrame, names: list[str], built_at: datetime) -> dict
     return dict(zip(names, built))
 
 
-def build_models(raw: DataFrame, built_at: datetime) -> dict[str, DataFrame]:
-    """All nine models without a lake to store them in, for looking at a raw table before it is published."""
+def build_models(raw: DataFrame, built_at: datetime, names: Collection[str] = MODEL_NAMES) -> dict[str, DataFrame]:
+    """The named models without a lake to store them in, for looking at a raw table before it is published."""
     layers = refinement_layers(raw)
     events = materialize(layers[DEDUPLICATED])
-    return layers | {DEDUPLICATED: events} | build_marts(events, list(MART_BUILDERS), built_at)
+    layers |= {DEDUPLICATED: events} | build_marts(events, [name for name in MART_BUILDERS if name in names], built_at)
+    return {name: layers[name] for name in names}

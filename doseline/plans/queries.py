@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from doseline.functions.times import utc_now
+from doseline.layout import LOAD_ORDER, PERSON_COLUMNS
 from doseline.plans import changes, marts, models, refine
-from doseline.plans.star import attach_dimension_keys
-from doseline.scratch import overwrite, scratch_location
+from doseline.plans.star import STAR_COLUMNS, attach_dimension_keys
+from doseline.scratch import checkpoint, materialize, scratch_location, store
 from doseline.sources.dataset import read_raw
 
 
@@ -73,20 +74,20 @@ def summary_vaccine_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vaccination_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary mart, which stacks both daily summaries."""
-    return marts.summary_mart(dedup_events(spark, data_dir), utc_now())
+    events = checkpoint(dedup_events(spark, data_dir).select(*marts.SUMMARISED_COLUMNS))
+    return marts.summary_mart(events, utc_now())
 
 
 def fact_with_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the keys of its patient, site and vaccine."""
-    built = models.build_models(read_raw(spark, data_dir), utc_now())
-    return attach_dimension_keys(
-        built[models.FACTS], built[models.PATIENTS], built[models.SITES], built[models.VACCINES]
-    )
+    events = materialize(dedup_events(spark, data_dir).select("unique_id", *STAR_COLUMNS, *PERSON_COLUMNS, *LOAD_ORDER))
+    dimensions = models.build_marts(events, [models.PATIENTS, models.SITES, models.VACCINES], utc_now())
+    return attach_dimension_keys(events.withColumnRenamed("unique_id", marts.EVENT_ID), *dimensions.values())
 
 
 def fact_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event table that results when the last record wins and deletes withdraw events."""
-    return overwrite(changes.apply_change_log(validate_status(spark, data_dir)), scratch_location(spark, "events"))
+    return store(changes.apply_change_log(validate_status(spark, data_dir)), scratch_location(spark, "events"))
 
 
 def fact_changes_since(spark: SparkSession, data_dir: str, earlier_build: datetime = datetime(2024, 5, 1)) -> DataFrame:

@@ -118,6 +118,9 @@ def current_events(raw: DataFrame) -> DataFrame:
     return deduplicate(validated_records(raw))
 
 
+def with_date(events: DataFrame) -> DataFrame:
+    return events.withColumn("vaccination_date", day_of("vaccination_datetime"))
+
+
 def with_date_and_type(events: DataFrame) -> DataFrame:
-    """Add the two columns that most reports group by: ``vaccination_date`` and ``vaccine_type``."""
-    return events.withColumns({"vaccination_date": day_of("vaccination_datetime"), "vaccine_type": vaccine_type_of()})
+    return with_date(events).withColumn("vaccine_type", vaccine_type_of())

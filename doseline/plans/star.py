@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame
 
 from doseline.functions.times import day_of
 from doseline.layout import PRODUCT_COLUMNS, SITE_COLUMNS
-from doseline.operators.skew import lookup
+from doseline.operators.skew import lookup, lookup_small
 from doseline.plans.marts import EVENT_ID
 from doseline.scratch import checkpoint
 
-_MEASURES = ("vaccination_date", "vaccination_procedure_code", "dose_sequence", "dose_amount")
+_MEASURES = ("vaccination_procedure_code", "dose_sequence", "dose_amount")
+
+# What is needed of a fact besides its id.
+STAR_COLUMNS = ("vaccination_datetime", *_MEASURES, "nhs_number", *SITE_COLUMNS, *PRODUCT_COLUMNS)
 
 
 def attach_dimension_keys(facts: DataFrame, patients: DataFrame, sites: DataFrame, vaccines: DataFrame) -> DataFrame:
     """Swap each event's patient, site and product columns for the keys of the dimension rows that equal them.
 
-    ``vaccine_id`` is null for an event without a product code. A few products and sites, and the number for unknown
-    patients, account for many of the events, so all three joins are lookups that keep hot keys out of the shuffle.
+    ``vaccine_id`` is null for an event without a product code. The two small dimensions go first, so that the rows
+    are narrow by the time they are shuffled to meet their patient.
     """
-    dated = facts.withColumn("vaccination_date", day_of("vaccination_datetime"))
-    keyed = dated.select(EVENT_ID, *_MEASURES, "nhs_number", *SITE_COLUMNS, *PRODUCT_COLUMNS)
+    keyed = facts.select(EVENT_ID, *STAR_COLUMNS)
     for dimension, key, columns in ((vaccines, "vaccine_id", PRODUCT_COLUMNS), (sites, "site_id", SITE_COLUMNS)):
-        keyed = checkpoint(lookup(keyed, dimension.select(key, *columns), columns).drop(*columns))
-    keyed = lookup(keyed, patients.select("patient_id", "nhs_number"), ["nhs_number"])
-    return keyed.select(EVENT_ID, "patient_id", "site_id", "vaccine_id", *_MEASURES)
+        keyed = lookup_small(keyed, dimension.select(key, *columns), columns).drop(*columns)
+    keyed = lookup(checkpoint(keyed), patients.select("patient_id", "nhs_number"), ["nhs_number"])
+    day = day_of("vaccination_datetime").alias("vaccination_date")
+    return keyed.select(EVENT_ID, "patient_id", "site_id", "vaccine_id", day, *_MEASURES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doseline.functions.text import first_label, is_blank, is_missing
 from doseline.operators.ranking import first_per_key
-from doseline.operators.skew import join_code_list, lookup
+from doseline.operators.skew import lookup, lookup_small
 from doseline.plans.refine import with_date_and_type
 from doseline.scratch import checkpoint
 
@@ -45,7 +45,7 @@ def impute_products(events: DataFrame, vaccine_types: DataFrame, hold_out_every:
         (HELD_OUT, F.col("is_known") & (F.dayofmonth("vaccination_date") % hold_out_every == 0)),
         (TRAIN, F.col("is_known")),
     ]
-    marked = join_code_list(with_date_and_type(events), known, ["vaccine_product_code"]).withColumns(
+    marked = lookup_small(with_date_and_type(events), known, ["vaccine_product_code"]).withColumns(
         {"row_role": first_label(roles, None), "week": F.floor(F.unix_date("vaccination_date") / 7)}
     )
     examples = checkpoint(marked.select("unique_id", "row_role", *_PREDICTORS, "vaccine_product_code"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from doseline.analytics.courses import identified_doses
 from doseline.functions.text import first_label
 from doseline.functions.times import completed_years
-from doseline.operators.skew import join_code_list, lookup
+from doseline.operators.skew import lookup, lookup_small
 from doseline.scratch import checkpoint
 
 RETURN_WINDOW_DAYS = 90
@@ -88,7 +88,7 @@ class ReturnModel:
     def predict(self, doses: DataFrame) -> DataFrame:
         """Add ``return_probability`` to doses with a ``vaccine_type``, ``age`` and ``site_code``."""
         rated = _with_base_rate(doses, self.age_lines, self.overall_rate)
-        placed = join_code_list(rated, self.site_factors, ["site_code"])
+        placed = lookup_small(rated, self.site_factors, ["site_code"])
         probability = F.least(F.col("base_rate") * F.coalesce("site_factor", F.lit(1.0)), F.lit(1.0))
         return placed.select(*doses.columns, probability.alias("return_probability"))
 
@@ -96,4 +96,4 @@ class ReturnModel:
 def _with_base_rate(doses: DataFrame, age_lines: DataFrame, overall_rate: float) -> DataFrame:
     on_line = F.coalesce(F.col("rate") + F.col("slope") * (F.col("age") - F.col("mean_age")), F.lit(overall_rate))
     base_rate = F.greatest(F.least(on_line, F.lit(1.0)), F.lit(0.0))
-    return join_code_list(doses, age_lines, ["vaccine_type"]).withColumn("base_rate", base_rate)
+    return lookup_small(doses, age_lines, ["vaccine_type"]).withColumn("base_rate", base_rate)

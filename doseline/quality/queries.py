@@ -31,7 +31,8 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values outside the declared lists of the model columns."""
-    return constraints.accepted_values_report(build_models(read_raw(spark, data_dir), utc_now()))
+    checked = {table for table, _ in constraints.ACCEPTED_VALUES}
+    return constraints.accepted_values_report(build_models(read_raw(spark, data_dir), utc_now(), checked))
 
 
 def dq_patient_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from doseline.functions.patients import check_digit_outcome
 from doseline.functions.text import any_of, is_blank
 from doseline.functions.times import month_of
 from doseline.layout import ACTIONS, FIELDS, LOAD_ORDER, Field
-from doseline.operators.skew import join_code_list
+from doseline.operators.skew import lookup_small
 from doseline.plans.refine import VALID, change_records, validation_rules, with_date_and_type
 
 
@@ -89,7 +89,7 @@ def change_sequence_problems(validated: DataFrame) -> DataFrame:
 
 def code_conformance(events: DataFrame, vaccine_types: DataFrame) -> DataFrame:
     """For each event, the codes that belong to its vaccine type and dose, and whether it carries them."""
-    coded = join_code_list(
+    coded = lookup_small(
         with_date_and_type(events),
         vaccine_types.withColumnRenamed("indication_code", "expected_indication_code"),
         ["vaccine_type"],

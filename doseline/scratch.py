@@ -33,12 +33,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def overwrite(rows: DataFrame, location: str) -> DataFrame:
-    """Store ``rows`` as a Parquet table in place of its earlier contents, and return the stored table."""
-    rows.write.mode("overwrite").parquet(location)
+def store(rows: DataFrame, location: str) -> DataFrame:
+    """Write ``rows`` as a Parquet table to a location that does not exist yet, and return the stored table."""
+    rows.write.parquet(location, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet. Later steps can then skip columns, and Spark knows the true size."""
-    return overwrite(rows, scratch_location(rows.sparkSession, "rows"))
+    return store(rows, scratch_location(rows.sparkSession, "rows"))

@@ -6,6 +6,7 @@ Millions of small files are cheaper to keep and to hand on in this form. The job
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doseline.sources.folders import RECEIPTS
 from doseline.sources.storage import FileRow, Folder, for_each_file
 
 
@@ -16,7 +17,7 @@ def list_with_checksums(bundle: DataFrame) -> DataFrame:
 
 
 def restore_folder(bundle: DataFrame, location: str) -> None:
-    """Write the files of a bundle into a folder, with their receipt times as modification times."""
+    """Write the files of a bundle into a folder, so that its listing shows their receipt times."""
     folder = Folder(location)
     with folder.staging() as staging:
 
@@ -25,3 +26,5 @@ def restore_folder(bundle: DataFrame, location: str) -> None:
                 stream.write(file["file_bytes"])
 
         for_each_file(bundle, restore)
+    if not folder.can_set_times():
+        list_with_checksums(bundle).drop("checksum").write.parquet((folder / RECEIPTS).location, mode="append")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from doseline.functions.file_names import FEED_SUFFIX, feed_file_name, vaccine_type_of, without_suffix
 from doseline.functions.times import time_literal
 from doseline.layout import FIELD_NAMES, HEADER_NAMES
-from doseline.operators.skew import join_code_list
+from doseline.operators.skew import lookup_small
 from doseline.sources.folders import list_files, move_files, spread
 from doseline.sources.storage import FileRow, Folder, for_each_file
 
@@ -54,7 +54,7 @@ def export_by_type(
     """
     file_name = feed_file_name(F.col("vaccine_type"), F.lit(sender), time_literal(exported_at))
     feeds = vaccine_types.select("vaccine_type", file_name.alias("file_name"))
-    records = join_code_list(raw.withColumn("vaccine_type", vaccine_type_of()), feeds, ["vaccine_type"], "inner")
+    records = lookup_small(raw.withColumn("vaccine_type", vaccine_type_of()), feeds, ["vaccine_type"], "inner")
     write_split_feeds(records, feeds, location)
     return feeds
 

@@ -19,6 +19,9 @@ from doseline.sources.storage import FileRow, Folder, for_each_file, map_files
 INBOX, ARCHIVE = "inbox", "archive"
 LISTING_COLUMNS = ("location", "file_name", "file_size", "received_at")
 
+# A subfolder with the receipt times of restored files, on storage whose modification times cannot be set.
+RECEIPTS = "_receipts"
+
 MAX_BLOCK_BYTES_SETTING = "spark.doseline.maxBlockBytes"
 DEFAULT_MAX_BLOCK_BYTES = 16 * 2**20
 
@@ -42,7 +45,13 @@ def list_files(spark: SparkSession, location: str, recursive: bool = False) -> D
         pa.array([info.mtime_ns // 1000 for info in found.values()], pa.timestamp("us")),
     ]
     schema = "location string, file_name string, file_size bigint, received_at timestamp_ntz"
-    return spark.createDataFrame(pa.table(columns, names=LISTING_COLUMNS), schema)
+    listing = spark.createDataFrame(pa.table(columns, names=LISTING_COLUMNS), schema)
+    if not (folder / RECEIPTS).files():
+        return listing
+    receipts = spark.read.parquet((folder / RECEIPTS).location)
+    noted = receipts.groupBy("file_name", "file_size").agg(F.max("received_at").alias("noted_at"))
+    dated = listing.join(noted, ["file_name", "file_size"], "left")
+    return dated.withColumn("received_at", F.coalesce("noted_at", "received_at")).select(*LISTING_COLUMNS)
 
 
 def list_feed_files(spark: SparkSession, location: str) -> DataFrame:
@@ -114,19 +123,22 @@ def _digest(file: FileRow) -> bytes:
 
 
 def _read_block(block: FileRow, block_bytes: int) -> bytes:
+    stretch_start = block["block_no"] * block_bytes
+    stretch_end = min(stretch_start + block_bytes, block["file_size"])
     with Folder(block["location"]).open(block["file_name"]) as file:
-        start = _next_line_start(file, block["block_no"] * block_bytes, block["file_size"])
-        end = _next_line_start(file, (block["block_no"] + 1) * block_bytes, block["file_size"])
-        return file.read_at(end - start, start)
+        start = _next_line_start(file, stretch_start, limit=stretch_end)
+        if start == stretch_end:
+            return b""
+        return file.read_at(_next_line_start(file, stretch_end, limit=block["file_size"]) - start, start)
 
 
-def _next_line_start(file: pa.NativeFile, position: int, size: int) -> int:
-    """The first place from ``position`` on at which a line starts, or the end of the file."""
+def _next_line_start(file: pa.NativeFile, position: int, limit: int) -> int:
+    """The first place from ``position`` on at which a line starts, but no later than ``limit``."""
     if position == 0:
         return 0
-    for offset in range(position - 1, size, _PEEK_BYTES):
+    for offset in range(position - 1, limit, _PEEK_BYTES):
         # One byte more than is searched, to see whether a CR at the edge is followed by LF.
         line_end = _LINE_END.search(file.read_at(_PEEK_BYTES + 1, offset))
         if line_end and line_end.start() < _PEEK_BYTES:
-            return min(offset + line_end.end(), size)
-    return size
+            return min(offset + line_end.end(), limit)
+    return limit

@@ -28,7 +28,19 @@ FileRow = dict[str, Any]
 _BATCH_BYTES = 4 * 2**20
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+class _Connections(dict):
+    """The file systems that this process has opened, by root URI. Tasks start with none and open their own."""
+
+    def __missing__(self, root: str) -> tuple[fs.FileSystem, str]:
+        return self.setdefault(root, fs.FileSystem.from_uri(root))
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_connections = _Connections()
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
@@ -37,8 +49,6 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if uri is None or uri["scheme"] == "file":
         return fs.LocalFileSystem(), os.path.abspath(uri["path"] if uri else location)
     root = f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['authority'] or ''}/"
-    if root not in _connections:
-        _connections[root] = fs.FileSystem.from_uri(root)
     system, root_path = _connections[root]
     return system, root_path.rstrip("/") + (uri["path"] or "")
 
@@ -51,6 +61,9 @@ class Folder:
         self._system, self._path = _resolve(location)
         self.location = f"file:{self._path}" if isinstance(self._system, fs.LocalFileSystem) else location
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self.location,)
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(f"{self.location}/{name}")
 
@@ -66,6 +79,9 @@ class Folder:
             return False
         return not own["authority"] or own["authority"] == other["authority"]
 
+    def can_set_times(self) -> bool:
+        return isinstance(self._system, fs.LocalFileSystem)
+
     def create(self) -> "Folder":
         self._system.create_dir(self._path)
         return self
@@ -95,12 +111,12 @@ class Folder:
     def publishing(self, name: str, via: "Folder", modified: datetime | None = None) -> Iterator[pa.NativeFile]:
         """Write a file in the folder ``via`` and move it here when it is complete, so that nobody reads half of it.
 
-        ``modified`` (UTC) becomes its modification time where the file system is a local or mounted one.
+        ``modified`` (UTC) becomes its modification time if the file system allows it.
         """
         draft = f".{uuid.uuid4().hex}.part"
         with self._system.open_output_stream(via._file(draft), compression=None) as file:
             yield file
-        if modified is not None and isinstance(self._system, fs.LocalFileSystem):
+        if modified is not None and self.can_set_times():
             nanos = (modified - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000
             os.utime(via._file(draft), ns=(nanos, nanos))
         via.move(draft, self, name)

@@ -88,7 +88,8 @@ class InboxLoader:
         # The stream remembers names, so it passes over a new delivery under the name of one that was drained before.
         self._load(self._listing())
 
-        done = checkpoint(self._listing().join(self._audited(), _DELIVERY))
+        audited = self._audited().select(*_DELIVERY, "checksum", "status")
+        done = checkpoint(self._listing().join(audited, _DELIVERY).distinct())
         readable = done.where(F.col("status") != ERROR)
         self.log.append(end_entries(readable, utc_now()))
         move_files(readable, archive)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from doseline.incremental.events import EventStore
 from doseline.incremental.summaries import DailySummary
 from doseline.plans.marts import dose_measures
-from doseline.plans.refine import with_date_and_type
+from doseline.plans.refine import with_date
 from doseline.scratch import checkpoint
 from doseline.sources.feed_reader import read_records
 from doseline.sources.folders import list_feed_files
@@ -41,7 +41,7 @@ def merge_arriving_files(
 
 def daily_site_counts(events: DataFrame) -> DataFrame:
     """Doses and patients per site code and day."""
-    return with_date_and_type(events).groupBy("site_code", "vaccination_date").agg(*dose_measures())
+    return with_date(events).groupBy("site_code", "vaccination_date").agg(*dose_measures())
 
 
 class LiveSiteCounts:

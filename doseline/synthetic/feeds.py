@@ -16,7 +16,7 @@ from doseline.functions.file_names import DEFAULT_SENDER, feed_file_name
 from doseline.functions.patients import check_value
 from doseline.functions.times import compact_text, day_of
 from doseline.layout import FIELD_NAMES, ORGANIZATION_CODE_URI
-from doseline.operators.skew import join_code_list
+from doseline.operators.skew import lookup_small
 from doseline.sources.feed_writer import write_whole_feeds
 from doseline.sources.folders import spread
 from doseline.synthetic.draws import Draws, uuid_of
@@ -48,7 +48,7 @@ class FeedGenerator:
 
     def refused(self, requests: DataFrame) -> DataFrame:
         """The requests for a vaccine type that is not known. They give neither records nor files."""
-        return join_code_list(requests, self.vaccine_types, ["vaccine_type"], "left_anti")
+        return lookup_small(requests, self.vaccine_types, ["vaccine_type"], "left_anti")
 
     def records(self, requests: DataFrame) -> DataFrame:
         """The columns of each accepted request, once per ``record_no``, followed by that record's 34 fields."""
@@ -67,7 +67,7 @@ class FeedGenerator:
         return feeds
 
     def _accepted(self, requests: DataFrame) -> DataFrame:
-        return join_code_list(requests, self.vaccine_types, ["vaccine_type"], "inner")
+        return lookup_small(requests, self.vaccine_types, ["vaccine_type"], "inner")
 
     def _records(self, accepted: DataFrame, kept: Sequence[str]) -> DataFrame:
         pools = _Pools(self.value_pools)

@@ -88,7 +88,9 @@ def test_an_export_numbers_only_the_feeds_that_it_splits(spark, tmp_path):
     assert all(path.read_bytes().startswith(HEADER) for path in tmp_path.iterdir())
 
 
-def test_a_restored_folder_lists_as_its_bundle(spark, tmp_path):
+@pytest.mark.parametrize("can_set_times", [True, False])
+def test_a_restored_folder_lists_as_its_bundle(spark, tmp_path, monkeypatch, can_set_times):
+    monkeypatch.setattr(Folder, "can_set_times", lambda _: can_set_times)
     files = [
         ("_a b+%41.csv", datetime(2024, 3, 31, 1, 30, 0, 7), b"x" * 3_000_000),
         ("c.gz", datetime(1999, 1, 1), b""),
@@ -109,6 +111,15 @@ def test_a_move_replaces_its_target_and_can_be_repeated(spark, tmp_path):
     assert file_names(tmp_path / "from") == [] and (tmp_path / "to" / "a.csv").read_bytes() == b"new"
 
 
+def test_a_folder_on_other_storage_takes_its_path_literally():
+    folder = Folder("mock:///landing/100%25 in")
+    folder.write_text("a+b.csv", "text")
+    folder.move("a+b.csv", (folder / "sub").create())
+    assert list(Folder("mock:///landing").files(recursive=True)) == ["100%25 in/sub/a+b.csv"]
+    assert (folder / "sub").read_text("a+b.csv") == "text"
+    assert folder.is_parent_of("mock://host/landing/100%25 in/sub") and not folder.is_parent_of("s3a://b/landing/x")
+
+
 def test_a_file_name_cannot_lead_out_of_its_folder(tmp_path):
     with pytest.raises(ValueError, match="Not a plain file name"):
         Folder(tmp_path / "inner").write_text("../escaped", "text")

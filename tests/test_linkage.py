@@ -4,16 +4,18 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
+from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from doseline.identity import linkage
 from doseline.identity.match_model import LEVELS, PATTERN_SHAPE
 from doseline.identity.queries import probabilistic_patient_linkage
 from doseline.plans.refine import parse, stage
 from doseline.session import small_table
-from tests.support import connect, patient_number, raw_table
+from tests.support import column, connect, patient_number, raw_table
 
 
 def population() -> list[dict]:
@@ -71,6 +73,13 @@ def test_people_are_found_again_but_housemates_and_placeholders_stay_apart(parse
     assert all((row.person_id is None) == row.unique_id.startswith("nobody") for row in rows)
 
 
+def test_the_versions_of_an_event_nearly_always_get_one_person(spark, test_data):
+    """Linkage never sees event ids, so they are held-out evidence. A few events really do change patient."""
+    linked = probabilistic_patient_linkage(spark, str(test_data / "sf0.01")).where("trim(unique_id) != ''")
+    events = linked.groupBy("unique_id").agg(F.count("*").alias("rows"), F.count_distinct("person_id").alias("people"))
+    assert fmean(people == 1 for people in column(events.where("rows > 1"), "people")) > 0.98
+
+
 def test_a_rarer_agreement_weighs_more(parsed):
     weight = {(row.attribute, row.agreement): row.weight for row in linkage.match_weights(parsed).collect()}
     assert weight["number", "number"] > weight["birth_date", "birth_date"] > weight["forename", "forename"] > 0
@@ -87,9 +96,9 @@ def test_pairs_are_counted_exactly_without_being_formed(spark):
     people = [describe() | {"description_id": str(n)} for n in range(80)]
     expected = np.zeros(PATTERN_SHAPE)
     for one, other in combinations(people, 2):
-        agrees = {column: value is not None and value == other[column] for column, value in one.items()}
-        expected[tuple(sum(agrees[column] for column in levels) for levels in LEVELS.values())] += 1
-    schema = ", ".join(f"{column} string" for column in people[0])
+        agrees = {name: value is not None and value == other[name] for name, value in one.items()}
+        expected[tuple(sum(agrees[name] for name in levels) for levels in LEVELS.values())] += 1
+    schema = ", ".join(f"{name} string" for name in people[0])
     counts = linkage.count_agreeing_pairs(small_table(spark, [tuple(person.values()) for person in people], schema))
     assert np.array_equal(counts, expected)
 

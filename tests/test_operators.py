@@ -39,7 +39,7 @@ def test_only_frequent_keys_are_hot(skewed):
     assert skew.hot_key_filter(skewed, ["n"]) is None
 
 
-@pytest.mark.parametrize("join", [skew.lookup, skew.join_code_list])
+@pytest.mark.parametrize("join", [skew.lookup, skew.lookup_small])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_is_a_null_safe_join(spark, skewed, join, how):
     values = {"hot": 1, None: 2, "k1": 3, "absent": 4}
@@ -53,6 +53,13 @@ def test_a_lookup_is_a_null_safe_join(spark, skewed, join, how):
     assert tuples(join(skewed, table, ["key"], how)) == expected[how]
 
 
+def test_a_table_that_turns_out_large_is_not_broadcast(skewed, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    joined = skew.lookup_small(skewed.select("n"), skewed, ["n"])
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out and tuples(joined) == SKEWED
+
+
 def test_neighbours_are_stitched_across_the_slices_of_a_hot_group(skewed):
     expected = []
     for key in {key for _, key in SKEWED}:
