@@ -9,7 +9,8 @@ Senders get the format wrong in many ways, so reading is tolerant:
   outside the runs is ignored, and so is a last run that is never closed.
 
 The functions take a listing (see ``doseline.sources.folders``). Lines are never shuffled or joined: what they need to
-know about their file is worked out per block, before the block is split into lines.
+know about their file is worked out per block, before the block is split into lines. Spark estimates their size from
+that of the listing, so store them before joining them with anything else.
 """
 
 import codecs

@@ -23,7 +23,7 @@ LISTING_COLUMNS = ("location", "file_name", "file_size", "received_at")
 RECEIPTS = "_receipts"
 
 MAX_BLOCK_BYTES_SETTING = "spark.doseline.maxBlockBytes"
-DEFAULT_MAX_BLOCK_BYTES = 16 * 2**20
+DEFAULT_MAX_BLOCK_BYTES = 8 * 2**20
 
 _MIN_BLOCK_BYTES = 2**20
 _BYTES_PER_TASK = 128 * 2**20

@@ -111,9 +111,15 @@ class InboxLoader:
 
     def _finish_open_load(self) -> None:
         noted = self._state.read_text(_OPEN_LOAD) if self._state.has_file(_OPEN_LOAD) else ""
-        if noted:
-            self._load(self._listing(), resumed_at=datetime.fromisoformat(noted))
-            self._state.write_text(_OPEN_LOAD, "")
+        if not noted:
+            return
+        # A killed write leaves the output of its finished tasks behind, and the next write to the same folder
+        # publishes it. Empty writes make that happen now, before looking at what is stored.
+        for table in (RAW, FILE_AUDIT):
+            self.lake.append(table, self.lake[table].limit(0))
+        self.log.append(self.log.entries().limit(0))
+        self._load(self._listing(), resumed_at=datetime.fromisoformat(noted))
+        self._state.write_text(_OPEN_LOAD, "")
 
     def _load(self, files: DataFrame, resumed_at: datetime | None = None) -> None:
         files = checkpoint(self._not_yet_done(files))

@@ -43,7 +43,8 @@ def test_a_watched_inbox_loads_each_file_once_across_a_restart(lake, tmp_path):
     assert column(loader.outcomes(), "status", "file_name") == ["empty", "loaded", "loaded"]
 
 
-def test_a_load_that_died_halfway_is_finished_without_copies(lake, tmp_path, monkeypatch):
+@pytest.mark.parametrize("was_committed", [True, False])
+def test_a_load_that_died_halfway_is_finished_without_copies(lake, tmp_path, monkeypatch, was_committed):
     def die(*_):
         raise InterruptedError
 
@@ -53,7 +54,14 @@ def test_a_load_that_died_halfway_is_finished_without_copies(lake, tmp_path, mon
         patched.setattr(inbox_module, "records_of", lambda *args: all_records(*args).where("unique_id = 'a'"))
         patched.setattr(inbox_module, "record_audit", die)
         loader.watch(poll_seconds=None)
-    assert column(lake[RAW], "unique_id") == ["a"]
+    if not was_committed:
+        # Where a finished task's output lies when the application is killed before its job commits.
+        table = tmp_path / "lake" / "raw" / RAW
+        pending = table / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+        pending.mkdir(parents=True)
+        for part in list(table.glob("*.parquet")):
+            part.rename(pending / part.name)
+    assert column(lake[RAW], "unique_id") == (["a"] if was_committed else [])
 
     loader.watch(poll_seconds=None)
     assert column(lake[RAW], "unique_id") == ["a", "b"]
