@@ -125,6 +125,12 @@ def peek(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return inspection.preview(found, args.lines).orderBy("line_no", "column_no")
 
 
+def queries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, function in named_queries().items():
+        print(f"{name}: {' '.join(function.__doc__.split())}")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a data set."""
     return named_queries()[args.query](spark, args.data)
@@ -145,6 +151,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     sql: ("statement", "--lake"),
     files: ("--inbox", "--archive"),
     peek: ("--inbox", "--archive", "--name", "--lines"),
+    queries: (),
     query: ("query", "--data"),
 }
 
@@ -174,7 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--lines": {"type": int, "default": 5},
         "table": {"help": "a declared table's name, or schema.table"},
         "statement": {},
-        "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+        "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "see the queries command"},
     }
     parser = argparse.ArgumentParser(prog="doseline", description="Vaccination feed files to marts, on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")

@@ -22,7 +22,7 @@ from doseline.functions.text import all_of, matches
 from doseline.identity.match_model import LEVELS, PATTERN_SHAPE, MatchModel, Pattern, exact_pattern_counts
 from doseline.layout import LINEAGE
 from doseline.operators.components import star_edges, with_clusters
-from doseline.operators.skew import lookup
+from doseline.operators.skew import lookup, lookup_small
 from doseline.scratch import checkpoint
 from doseline.session import small_table
 
@@ -31,6 +31,9 @@ DEFAULT_THRESHOLD = 0.9
 # Senders put this, or something earlier, for a birth date that they do not know.
 UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
 
+# A number, birth date or postcode on this many times more descriptions than the average is some system's default.
+STAND_IN_RATIO = 50
+
 
 def link_records(parsed: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Give every distinct record a ``person_id``, and the number of ``descriptions`` that this person goes by.
@@ -38,7 +41,7 @@ def link_records(parsed: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     Two descriptions are linked when their match probability reaches ``threshold``. A record that says too little to
     reach it even in full agreement gets no person.
     """
-    records = checkpoint(_described(parsed).select(*LINEAGE, "unique_id", "nhs_number", *LEVELS).distinct())
+    records = _described(parsed)
     descriptions = _descriptions(records)
     rules = _fit(descriptions).match_rules(threshold)
 
@@ -73,7 +76,8 @@ def _fit(descriptions: DataFrame) -> MatchModel:
 
 
 def _described(parsed: DataFrame) -> DataFrame:
-    """Add the attributes to match on. Blanks and placeholders become null, which agrees with nothing."""
+    """The distinct records with the attributes to match on. Blanks and placeholders become null, which agrees with
+    nothing."""
     values = comparable_demographics() | {"number": F.col("nhs_number")}
     is_informative = {
         "number": is_usable_number(values["number"]),
@@ -82,7 +86,19 @@ def _described(parsed: DataFrame) -> DataFrame:
         "birth_date": (values["birth_date"] > UNKNOWN_BIRTH_DATE) & (values["birth_date"] <= F.col("_loaded_at")),
         "postcode": matches(values["postcode"], POSTCODE_DISTRICT + POSTCODE_UNIT),
     }
-    return parsed.withColumns({name: F.when(is_informative[name], values[name]) for name in LEVELS})
+    described = parsed.withColumns({name: F.when(is_informative[name], values[name]) for name in LEVELS})
+    return _without_stand_ins(checkpoint(described.select(*LINEAGE, "unique_id", "nhs_number", *LEVELS).distinct()))
+
+
+def _without_stand_ins(records: DataFrame) -> DataFrame:
+    """Null the values that are too common to be real, which the model would take for one much-described person."""
+    descriptions = checkpoint(records.select(*LEVELS).distinct())
+    for name in ("number", "birth_date", "postcode"):
+        uses = descriptions.dropna(subset=name).groupBy(name).count()
+        stand_ins = checkpoint(uses.where(F.col("count") > STAND_IN_RATIO * uses.agg(F.avg("count")).scalar()))
+        marked = lookup_small(records, stand_ins, [name])
+        records = marked.withColumn(name, F.when(F.isnull("count"), F.col(name))).drop("count")
+    return records
 
 
 def _description_id() -> Column:

@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from doseline.functions.text import first_label
 
 GRAND_TOTAL = "all"
+IS_DATA = "_is_data"
+
+
+def with_anchor_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that a report's fixed groups exist even without data. ``IS_DATA`` is false for it."""
+    anchor = rows.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias(IS_DATA))
+    return rows.withColumn(IS_DATA, F.lit(True)).unionByName(anchor, allowMissingColumns=True)
 
 
 def rollup_with_total(rows: DataFrame, levels: Mapping[str, str], measures: Sequence[Column]) -> DataFrame:
     """Roll ``measures`` up and name each row's level in ``grain``.
 
     ``levels`` maps a level's name to the column that it adds, from coarse to fine. Spark's rollup of an empty
-    table is empty; here the grand total is always there. It is kept alive by one row of nulls, so every measure
-    must ignore nulls.
+    table is empty; here the grand total is always there. That takes an anchor row, so measures must ignore nulls.
     """
     columns = list(levels.values())
-    anchor = rows.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("_is_data"))
-    anchored = rows.withColumn("_is_data", F.lit(True)).unionByName(anchor, allowMissingColumns=True)
+    anchored = with_anchor_row(rows)
     grain = first_label([(name, F.grouping(levels[name]) == 0) for name in reversed(levels)], GRAND_TOTAL)
-    rolled = anchored.rollup(*columns).agg(grain.alias("grain"), F.bool_or("_is_data").alias("_has_data"), *measures)
+    rolled = anchored.rollup(*columns).agg(grain.alias("grain"), F.bool_or(IS_DATA).alias("_has_data"), *measures)
     kept = rolled.where(F.col("_has_data") | (F.col("grain") == GRAND_TOTAL)).drop("_has_data")
     return kept.select("grain", *[column for column in kept.columns if column != "grain"])

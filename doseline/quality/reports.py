@@ -4,39 +4,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseline.functions.code_lists import entry_for_dose
+from doseline.functions.evaluation import constant
 from doseline.functions.file_names import sender_of
 from doseline.functions.patients import check_digit_outcome
 from doseline.functions.text import any_of, is_blank
 from doseline.functions.times import month_of
-from doseline.layout import ACTIONS, FIELDS, LOAD_ORDER, Field
+from doseline.layout import ACTIONS, FIELD_NAMES, FIELDS, LOAD_ORDER, Field
+from doseline.operators.rollups import IS_DATA, with_anchor_row
 from doseline.operators.skew import lookup_small
 from doseline.plans.refine import VALID, change_records, validation_rules, with_date_and_type
 
 
 def field_profile(raw: DataFrame) -> DataFrame:
     """For each of the 34 fields: its nulls, its blanks, the other values that break its limits, and its longest."""
-
-    def profile(field_no: int, field: Field) -> Column:
-        blank = is_blank(field.name)
-        return F.struct(
-            F.lit(field_no),
-            F.lit(field.name),
-            F.lit(field.presence),
-            F.count_if(F.isnull(field.name)),
-            F.count_if(blank),
-            F.count_if(~blank & ~_is_within_limits(field)),
-            F.max(F.length(field.name)),
-        )
-
-    profiles = F.array(*[profile(field_no, field) for field_no, field in enumerate(FIELDS, start=1)])
-    columns = ("field_no", "field_name", "field_class", "null_count", "blank_count", "breach_count", "max_length")
-    return raw.agg(profiles.alias("profiles")).select(F.inline("profiles").alias(*columns))
+    cells = with_anchor_row(raw).select(IS_DATA, F.posexplode(F.array(*FIELD_NAMES)).alias("place", "value"))
+    place, value, blank = F.col("place"), F.col("value"), is_blank("value")
+    limited = [(index, field) for index, field in enumerate(FIELDS) if field.allowed or field.length_range]
+    is_breach = any_of((place == index) & ~_is_within_limits(field, value) for index, field in limited)
+    profile = cells.groupBy(place).agg(
+        (place + 1).alias("field_no"),
+        constant(FIELD_NAMES, "array<string>")[place].alias("field_name"),
+        constant([field.presence for field in FIELDS], "array<string>")[place].alias("field_class"),
+        F.count_if(F.col(IS_DATA) & value.isNull()).alias("null_count"),
+        F.count_if(blank).alias("blank_count"),
+        F.count_if(is_breach & ~blank).alias("breach_count"),
+        F.max(F.length(value)).alias("max_length"),
+    )
+    return profile.drop("place")
 
 
-def _is_within_limits(field: Field) -> Column:
-    if field.allowed:
-        return F.col(field.name).isin(*field.allowed)
-    return F.length(field.name).between(*field.length_range) if field.length_range else F.lit(True)
+def _is_within_limits(field: Field, value: Column) -> Column:
+    return value.isin(*field.allowed) if field.allowed else F.length(value).between(*field.length_range)
 
 
 def check_digit_outcomes(table: DataFrame, column: str = "nhs_number") -> DataFrame:

@@ -32,6 +32,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks can run at once. An elastic cluster grows only when tasks wait, so its present size is too low."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
+
+
+def spread(work: DataFrame) -> DataFrame:
+    """Deal out small rows that each stand for much work, such as files. Spark would give them all to one task."""
+    return work.repartition(parallelism(work.sparkSession))
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item at once, so that the tail of one Spark job does not leave the cluster idle.
 
@@ -64,5 +77,4 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep the scans in this block from launching one listing task for each of their many paths."""
-    cores = spark.sparkContext.defaultParallelism
-    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(parallelism(spark)))

@@ -13,7 +13,8 @@ from doseline.functions.file_names import FEED_SUFFIX, feed_file_name, vaccine_t
 from doseline.functions.times import time_literal
 from doseline.layout import FIELD_NAMES, HEADER_NAMES
 from doseline.operators.skew import lookup_small
-from doseline.sources.folders import list_files, move_files, spread
+from doseline.session import spread
+from doseline.sources.folders import list_files, move_files
 from doseline.sources.storage import FileRow, Folder, for_each_file
 
 DELIMITER = "|"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseline.functions.file_names import is_feed_file
+from doseline.session import parallelism, spread
 from doseline.sources.storage import FileRow, Folder, for_each_file, map_files
 
 INBOX, ARCHIVE = "inbox", "archive"
@@ -59,11 +60,6 @@ def list_feed_files(spark: SparkSession, location: str) -> DataFrame:
     return list_files(spark, location).where(is_feed_file())
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal files out to all cores. A listing is so small that Spark would otherwise give it to one task."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
-
-
 def with_checksum(files: DataFrame) -> DataFrame:
     """Add ``checksum``, the SHA-256 of each file in hex. Files are streamed, so they may have any size."""
     return map_files(spread(files), _digest, "checksum").withColumn("checksum", F.lower(F.hex("checksum")))
@@ -92,7 +88,7 @@ class BlockReader:
         spark = files.sparkSession
         sizes = files.agg(F.sum(F.col("file_size") + _OPEN_COST_BYTES), F.max("file_size")).first()
         total, largest = (size or 0 for size in sizes)
-        cores = spark.sparkContext.defaultParallelism
+        cores = parallelism(spark)
         limit = int(spark.conf.get(MAX_BLOCK_BYTES_SETTING, str(DEFAULT_MAX_BLOCK_BYTES)))
         block_bytes = min(limit, max(_MIN_BLOCK_BYTES, total // cores))
         # A small load uses few tasks, so that it does not become as many small files as there are cores.

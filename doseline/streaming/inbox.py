@@ -38,7 +38,7 @@ def arriving_files(spark: SparkSession, inbox: str, files_per_batch: int = DEFAU
     files = spark.readStream.load(
         Folder(inbox).create().location,
         format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
+        schema="path string, modificationTime timestamp_ltz, length bigint, content binary",
         pathGlobFilter=f"*{FEED_SUFFIX}",
         maxFilesPerTrigger=files_per_batch,
         maxFileAge="100000d",

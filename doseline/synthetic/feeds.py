@@ -17,8 +17,8 @@ from doseline.functions.patients import check_value
 from doseline.functions.times import compact_text, day_of
 from doseline.layout import FIELD_NAMES, ORGANIZATION_CODE_URI
 from doseline.operators.skew import lookup_small
+from doseline.session import spread
 from doseline.sources.feed_writer import write_whole_feeds
-from doseline.sources.folders import spread
 from doseline.synthetic.draws import Draws, uuid_of
 
 DEFAULT_RECORDS = 200

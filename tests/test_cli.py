@@ -33,3 +33,10 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path, capsys):
         assert "a.csv" in capsys.readouterr().out
     assert main(["refresh", *lake]) == 0
     assert "|fct_vaccination_events|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_ready_made_queries_can_be_listed_and_run(spark, awkward_data, capsys):
+    assert main(["queries"]) == 0
+    assert "check_digit_audit: How the patient numbers" in capsys.readouterr().out
+    assert main(["query", "check_digit_audit", "--data", str(awkward_data)]) == 0
+    assert "unusable_stem" in capsys.readouterr().out

@@ -73,6 +73,13 @@ def test_people_are_found_again_but_housemates_and_placeholders_stay_apart(parse
     assert all((row.person_id is None) == row.unique_id.startswith("nobody") for row in rows)
 
 
+def test_a_value_that_a_third_of_all_records_share_does_not_link_them(spark):
+    default = {"person_dob": "19500101", "person_postcode": "QA1 1AA"}
+    records = [record | default if place % 3 == 0 else record for place, record in enumerate(population())]
+    linked = linkage.link_records(parse(stage(raw_table(spark, records))))
+    assert linked.agg(F.max("descriptions")).first()[0] < 10
+
+
 def test_the_versions_of_an_event_nearly_always_get_one_person(spark, test_data):
     """Linkage never sees event ids, so they are held-out evidence. A few events really do change patient."""
     linked = probabilistic_patient_linkage(spark, str(test_data / "sf0.01")).where("trim(unique_id) != ''")
