@@ -33,12 +33,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, location: str) -> DataFrame:
+def store(rows: DataFrame, location: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a Parquet table to a location that does not exist yet, and return the stored table."""
-    rows.write.parquet(location, mode="errorifexists")
+    rows.write.parquet(location, mode="errorifexists", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet. Later steps can then skip columns, and Spark knows the true size."""
-    return store(rows, scratch_location(rows.sparkSession, "rows"))
+    return store(rows, scratch_location(rows.sparkSession, "rows"), compression)
