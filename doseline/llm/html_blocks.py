@@ -117,8 +117,9 @@ class Page:
         plain_words = own[1:-1, 0] * (1 - own[1:-1, 1])
         words = _running_total(plain_words)
         in_furniture = self._in_furniture(words, is_headline)
-        in_article = self._in_article(_running_total(plain_words * ~in_furniture))
-        sections = self._sections(words, _running_total(is_headline & ~in_furniture))
+        other_words = _running_total(plain_words * ~in_furniture)
+        in_article = self._in_article(other_words)
+        sections = self._sections(words, other_words[-1], _running_total(is_headline & ~in_furniture))
         with_neighbours = own[1:-1], own[:-2], own[2:]
         return np.column_stack([*with_neighbours, is_headline, is_prose, in_furniture, in_article, sections])
 
@@ -203,15 +204,15 @@ class Page:
                 return self._covered([element for words, element in named if 3 * words >= largest]) * 2 - 1
         return np.zeros(len(self.blocks))
 
-    def _sections(self, words: list[float], headlines: list[float]) -> np.ndarray:
-        """The smallest section that a block shares with others: its share of all words, and if it has a headline."""
+    def _sections(self, words: list[float], total: float, headlines: list[float]) -> np.ndarray:
+        """The smallest section that a block shares with others: its words over ``total``, and if it has a headline."""
         sections, waiting, reached = np.zeros((len(self.blocks), 2)), [], 0
         for element in self._closed:
             waiting += range(reached, element.end)
             reached = element.end
             is_whole_page = not element.name and not sections[:, 1].any()
             if is_whole_page or (element.name in _SECTIONS and element.end - element.first > 1):
-                own = _within(words, element) / max(words[-1], 1), _within(headlines, element) > 0
+                own = min(1, _within(words, element) / max(total, 1)), _within(headlines, element) > 0
                 while waiting and waiting[-1] >= element.first:
                     sections[waiting.pop()] = own
         return sections

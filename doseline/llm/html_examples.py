@@ -28,8 +28,13 @@ class _Example:
     def page(self) -> tuple[str, str]:
         above = self._some([self._notice, self._masthead, self._menu, self._advert, self._stray_line], 0.6)
         below = self._some([self._teasers, self._comments, self._sidebar, self._form, self._stray_line], 0.6)
-        article = self._article()
-        article = self._part("article", "post", article) if self._names_article else f"<div>{article}</div>"
+        headline, body = self._main(self._draw.choice(["h1"] * 5 + ["h2"]), 1, 14), self._article_body()
+        arrangements = {
+            self._article(headline + body): 3,
+            self._article(f"{headline}<div>{body}</div>"): 1,
+            f"<div>{headline}{self._article(body)}</div>": 1,
+        }
+        (article,) = self._draw.choices(list(arrangements), arrangements.values())
         return f"<html><body>{above}{article}{below}{self._footer()}</body></html>", "\n\n".join(self._main_blocks)
 
     def _some(self, makers: list, chance: float) -> str:
@@ -46,7 +51,10 @@ class _Example:
         linked = round(len(words) * linked_share)
         return f'<{element}><a href="/a">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{element}>'
 
-    def _article(self) -> str:
+    def _article(self, content: str) -> str:
+        return self._part("article", "post", content) if self._names_article else f"<div>{content}</div>"
+
+    def _article_body(self) -> str:
         paragraph = self._draw.choice(["p"] * 5 + ["div"])
         weights = {
             lambda: self._main(paragraph, 20, 140): 8,
@@ -61,10 +69,9 @@ class _Example:
             self._advert: 0.5 * self._names_furniture,
             self._sidebar: 0.4 * self._names_furniture,
         }
-        headline = self._main(self._draw.choice(["h1"] * 5 + ["h2"]), 1, 14)
         body = [make() for make in self._draw.choices(list(weights), weights.values(), k=self._draw.randint(1, 9))]
         after = self._some([self._teasers, self._footer, self._form, self._comments], 0.2 * self._names_furniture)
-        return headline + "".join(body) + after
+        return "".join(body) + after
 
     def _text(self, fewest: int, most: int) -> str:
         return " ".join(self._draw.choices(_FURNITURE_WORDS, k=self._draw.randint(fewest, most)))
