@@ -22,14 +22,15 @@ from doseline.llm.arrays import ranges
 # The half width of a window in radii, which the paper derives as best for telling distance 1 from distance 2.
 _HALF_WIDTH = 1.36
 
+_LEAST_GROWTH = 1.1
 _MIN_SHARDS = 8
 
 
 @dataclass(frozen=True)
 class Search:
     """``recall`` is the least probability of finding each true neighbour. More ``projections`` mean fewer vectors to
-    measure, and the radius grows by ``growth`` at a time. A task holds about ``shard_vectors`` vectors at most, and
-    ``block_queries`` queries."""
+    measure, and the radius grows by at most ``growth`` at a time. A task holds about ``shard_vectors`` vectors at most,
+    and ``block_queries`` queries."""
 
     projections: int = 96
     recall: float = 0.97
@@ -83,7 +84,8 @@ class CollisionIndex:
             low[active], high[active] = lower, higher
             active = active[(kth_distance[active] > radius[active]) & (higher - lower < len(self._vectors)).any(axis=1)]
             next_entry = self._radius_to_next_entries(centres[active], low[active], high[active])
-            radius[active] = np.minimum(np.maximum(radius[active], next_entry) * self._growth, kth_distance[active])
+            grown = np.maximum(radius[active], next_entry) * self._next_growth(collisions[active], k)
+            radius[active] = np.minimum(grown, kth_distance[active])
         return found
 
     def _places(self, values: np.ndarray, side: str) -> np.ndarray:
@@ -105,6 +107,12 @@ class CollisionIndex:
         nearest = np.lexsort((rows, distances))[:k]
         return rows[nearest], distances[nearest]
 
+    def _next_growth(self, collisions: np.ndarray, k: int) -> np.ndarray:
+        """Less than the full factor just before the first ``k`` vectors reach the threshold, or far more would."""
+        kth_most = np.partition(collisions, -k, axis=1)[:, -k]
+        careful = np.minimum((self._threshold + 1) / np.maximum(kth_most, 1) * _LEAST_GROWTH, self._growth)
+        return np.where(kth_most < self._threshold, careful, self._growth)
+
     def _radius_to_next_entries(self, centres: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The radius at which half of the unfinished windows take in a further vector. It sets the data's scale."""
         below = np.where(low > 0, centres - self._sorted.take(self._array_starts + low - 1), np.nan)
