@@ -27,8 +27,8 @@ _ALPHABET = alphabet(NOT_ALPHANUMERIC)
 _SENTENCE_ENDS = bytes(code in b".!?\n" for code in range(256))
 _PREFIX_BYTES = range(3, 9)
 
-# The log odds that a sentence without any cue offends.
-_PLAIN_SENTENCE = -16.0
+# The log odds that a sentence's cues must overcome for it to offend.
+_BIAS = -16.0
 
 
 @dataclass(frozen=True)
@@ -156,14 +156,14 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hazards(weights: np.ndarray, cue: np.ndarray, sentence: np.ndarray, sentences: int) -> np.ndarray:
-    """Minus the log probability that each sentence is clean. Noisy-or adds these up."""
-    return np.logaddexp(0, _PLAIN_SENTENCE + np.bincount(sentence, weights[cue], sentences))
+    """Minus the log probability that each sentence is clean; zero without any cue. Noisy-or adds these up."""
+    return np.logaddexp(0, _BIAS + np.bincount(sentence, weights[cue], sentences)) - np.logaddexp(0, _BIAS)
 
 
 def _fit(texts: Sequence[bytes], toxic: np.ndarray, cues: pd.Index, learning: Learning) -> ToxicityModel:
     """Projected gradient descent. No weight is negative, so harmless words cannot excuse an insult beside them."""
     cue, sentence, document = _instances(texts, cues)
-    weights, leak = np.full(len(cues), -_PLAIN_SENTENCE / 2), 0.1
+    weights, leak = np.full(len(cues), -_BIAS / 2), 0.1
     adam = Adam(weights)
     for step in range(learning.steps):
         hazards = _hazards(weights, cue, sentence, len(document))
