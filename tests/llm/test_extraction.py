@@ -21,7 +21,7 @@ OTHER = f"<p>{prose(3, 70, 'bb')}</p>"
 
 LAYOUTS = {
     "sections": f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article><aside>{OTHER}</aside></main>",
-    "class names": f'<div id=cookieBar>{OTHER}</div><div class="entry-content">{BODY}</div><div id=footer>{OTHER}</div>',
+    "classes": f'<div id=cookieBar>{OTHER}</div><div class="entry-content">{BODY}</div><div id=footer>{OTHER}</div>',
     "bare": f"<div>{MENU}</div><div>Buy one now</div><div>{BODY}</div><div>{MENU}</div><div>All rights reserved</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>All rights reserved</table>",
     "long comments": f"<article>{BODY}</article><div id=comments>{f'<article>{OTHER * 4}</article>' * 12}</div>",
