@@ -17,6 +17,7 @@ from doseline.operators.skew import lookup
 from doseline.scratch import checkpoint
 
 MAX_EDITS = 2
+TILE_ROWS = 256
 _SEGMENTS = 6
 
 
@@ -24,20 +25,31 @@ def similar_text_pairs(rows: DataFrame, key: str, block: Sequence[str], text: st
     """Every pair of rows within a ``block`` whose texts are at most two edits apart.
 
     The result has each pair once: the smaller ``key`` as ``<key>_a``, the larger as ``<key>_b``, and ``distance``.
+    Rows with one text are dealt into tiles, and each two tiles are paired on their own, so a large group of equal rows
+    is shared by many tasks.
     """
     members = checkpoint(rows.select(F.col(key).alias("member"), *block, F.col(text).alias("text")).dropna())
     shared_blocks = members.groupBy(*block).count().where("count > 1")
     members = checkpoint(lookup(members, shared_blocks, block, "left_semi"))
+    texts = checkpoint(members.groupBy(*block, "text").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles")))
+    tiled = lookup(members, texts, [*block, "text"]).withColumn("tile", F.pmod(F.xxhash64("member"), F.col("tiles")))
+    tiles = checkpoint(tiled.groupBy(*block, "text", "tile").agg(F.collect_list("member").alias("members")))
 
-    def members_as(side: str) -> DataFrame:
-        return members.withColumnsRenamed({"member": f"member_{side}", "text": f"text_{side}"})
+    def tiles_as(side: str) -> DataFrame:
+        return tiles.withColumnsRenamed({name: f"{name}_{side}" for name in ("text", "tile", "members")})
 
-    texts = members.drop("member").distinct()
     equal = texts.selectExpr(*block, "text AS text_a", "text AS text_b", "0 AS distance")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        equal.unionByName(_close_texts(texts, block))
-        .join(members_as("a"), [*block, "text_a"])
-        .join(members_as("b"), [*block, "text_b"])
+        equal.unionByName(_close_texts(texts.drop("tiles"), block))
+        .join(texts.withColumnRenamed("text", "text_b"), [*block, "text_b"])
+        .join(tiles_as("a"), [*block, "text_a"])
+        .withColumn("tile_b", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .join(tiles_as("b"), [*block, "text_b", "tile_b"])
+        # Pairs of tiles are few bytes but much work, so Spark must not merge their partitions.
+        .repartition(tasks, *block, "text_a", "tile_a", "text_b", "tile_b")
+        .withColumn("member_a", F.explode("members_a"))
+        .withColumn("member_b", F.explode("members_b"))
         .where("distance > 0 OR member_a < member_b")
     )
     return pairs.select(

@@ -11,22 +11,24 @@ from doseline.scratch import checkpoint
 HOT_KEY_ROWS_SETTING = "spark.doseline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
 
-# A key that is not among this many most frequent ones holds under a thousandth of the rows, and is shuffled as usual.
-MAX_HOT_KEYS = 1_000
+MIN_HOT_KEYS = 1_000
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_filter(rows: DataFrame, keys: Sequence[Column | str]) -> Column | None:
     """A condition that holds for the most frequent keys of ``rows``, or None when no key is hot.
 
-    A key is hot from ``spark.doseline.hotKeyRows`` rows on. Finding out costs one pre-aggregated count over hashes
-    of the keys. Which keys count as hot changes how work is divided, never its result.
+    A key is hot from ``spark.doseline.hotKeyRows`` rows on. Up to twice as many keys as there are shuffle partitions
+    are singled out, so any other has under half the rows of an average task. Finding them costs one pre-aggregated
+    count over hashes of the keys. Which keys count as hot changes how work is divided, never its result.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    settings = rows.sparkSession.conf
+    threshold = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    most = max(MIN_HOT_KEYS, 2 * int(settings.get("spark.sql.shuffle.partitions")))
     key_hash = F.xxhash64(*keys)
     frequent = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= threshold)
-    hashes = [row.key_hash for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    hashes = [row.key_hash for row in frequent.orderBy(F.desc("count")).limit(most).collect()]
     return key_hash.isin(hashes) if hashes else None
 
 
@@ -41,10 +43,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``rows`` to a ``table`` with at most one row per key. Both may be large, and null equals null.
 
     Rows with a hot key stay where they are and get their match by broadcast, which is safe because there is one
-    match for each of at most ``MAX_HOT_KEYS`` keys. All other rows take an ordinary join. ``rows`` is read up to
+    match for each of a bounded number of keys. All other rows take an ordinary join. ``rows`` is read up to
     three times, so checkpoint it if it is costly.
     """
-    is_hot = hot_key_filter(rows, keys)
+    # Equal values of different types hash differently, so both sides hash the type in which they are compared.
+    compared_as = rows.select(*keys).union(table.select(*keys)).schema
+    is_hot = hot_key_filter(rows, [F.col(key).cast(field.dataType) for key, field in zip(keys, compared_as)])
     if is_hot is None:
         return join_null_safe(rows, table, keys, how)
     table = checkpoint(table)

@@ -122,3 +122,18 @@ def test_a_rollup_tells_null_values_from_totals_and_always_has_its_total(spark):
     rolled_up = rollup_with_total(rows, levels, measures)
     assert tuples(rolled_up) == [("all", None, 2), ("by_key", None, 1), ("by_key", "a", 1)]
     assert tuples(rollup_with_total(rows.limit(0), levels, measures)) == [("all", None, 0)]
+
+
+@pytest.mark.parametrize("rows", [4_999, 5_000])
+@pytest.mark.parametrize(("own_type", "their_type"), [("int", "bigint"), ("bigint", "int"), ("decimal(5, 2)", "int")])
+def test_a_lookup_matches_equal_keys_of_different_types_whether_or_not_they_are_hot(spark, rows, own_type, their_type):
+    table = spark.range(9).selectExpr(f"CAST(id AS {their_type}) AS key", "id AS found")
+    sevens = spark.range(rows).selectExpr(f"CAST(7 AS {own_type}) AS key")
+    assert skew.lookup(sevens, table, ["key"], "inner").count() == rows
+
+
+def test_the_pairs_of_one_large_group_are_made_by_many_tasks(spark):
+    rows = spark.range(1_800).selectExpr("id", "1 AS block", "if(id < 1500, 'ada example', 'ida example') AS name")
+    per_task = similar_text_pairs(rows, "id", ["block"], "name").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 1_800 * 1_799 // 2
+    assert max(row["count"] for row in per_task) < 1_800 * 1_799 // 6
