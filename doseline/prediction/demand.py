@@ -1,7 +1,8 @@
 """Forecasting the daily doses of each vaccine type, for supply and staffing.
 
 A day's forecast is its week's expected total times its weekday's usual share. The total follows a damped trend through
-the recent weeks. A type with few doses borrows its weekday shares from all types together.
+all earlier weeks, of which the recent ones weigh most. A type with few doses borrows its weekday shares from all types
+together.
 """
 
 from datetime import date, timedelta
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from doseline.plans.refine import with_date_and_type
 from doseline.scratch import checkpoint
 
-HISTORY_WEEKS = 16
+# A trend needs two weeks, so a shorter history is filled up with empty days.
+_SHORTEST_HISTORY = timedelta(weeks=2)
 
 # Each week back counts this much of the one after it, and this much of the trend is expected to go on.
 WEEKLY_DECAY, TREND_DAMPING = 0.6, 0.5
@@ -22,12 +24,11 @@ WEEKDAY_PRIOR = 300
 
 
 def forecast_doses(events: DataFrame, vaccine_types: DataFrame, start: date, days: int = 14) -> DataFrame:
-    """The ``predicted_count`` for each type and day from ``start``, learnt from earlier days only, and beside it the
+    """The ``predicted_count`` for each type and day from ``start``, learnt from all earlier days, and beside it the
     ``actual_count`` as far as the events tell it."""
-    first, last = start - timedelta(weeks=HISTORY_WEEKS), start + timedelta(days=days - 1)
     week = F.floor(F.datediff("day", F.lit(start)) / 7)
     series = checkpoint(
-        daily_counts(events, vaccine_types, first, last).withColumns({"week": week, "weekday": F.weekday("day")})
+        daily_counts(events, vaccine_types, start, days).withColumns({"week": week, "weekday": F.weekday("day")})
     )
     history = series.where("week < 0")
     model = _weekday_shares(history).join(_weekly_trends(history), "vaccine_type")
@@ -44,11 +45,16 @@ def forecast_doses(events: DataFrame, vaccine_types: DataFrame, start: date, day
     )
 
 
-def daily_counts(events: DataFrame, vaccine_types: DataFrame, first: date, last: date) -> DataFrame:
-    """The ``doses`` of every known type on every ``day`` of a period, 0 where there were none."""
-    in_period = with_date_and_type(events).where(F.col("vaccination_date").between(first, last))
-    counts = in_period.groupBy("vaccine_type", F.col("vaccination_date").alias("day")).agg(F.count("*").alias("doses"))
-    calendar = vaccine_types.select("vaccine_type", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+def daily_counts(events: DataFrame, vaccine_types: DataFrame, start: date, days: int) -> DataFrame:
+    """The ``doses`` of every known type on every ``day``, 0 where there were none, over ``days`` from ``start`` and
+    the whole weeks before it back to the first event."""
+    last = start + timedelta(days=days - 1)
+    dated = with_date_and_type(events).select("vaccine_type", F.col("vaccination_date").alias("day"))
+    so_far = dated.where(F.col("day") <= last)
+    counts = checkpoint(so_far.groupBy("vaccine_type", "day").agg(F.count("*").alias("doses")))
+    earliest = min(counts.agg(F.min("day")).first()[0] or start, start - _SHORTEST_HISTORY)
+    first = F.date_sub(F.lit(earliest), (earliest - start).days % 7)
+    calendar = vaccine_types.select("vaccine_type", F.explode(F.sequence(first, F.lit(last))).alias("day"))
     return calendar.join(counts, ["vaccine_type", "day"], "left").fillna(0, "doses")
 
 
@@ -66,9 +72,10 @@ def _weekly_trends(history: DataFrame) -> DataFrame:
     week, week_total = F.col("week"), 7 * F.col("doses")
 
     def mean(value: Column) -> Column:
-        # Whole-number weights keep the sums exact, whatever order they are added in.
-        weight = F.ceil(F.pow(F.lit(WEEKLY_DECAY), -1 - week) * 1000)
-        return F.sum(weight * value) / F.sum(weight)
+        # Decimals keep the sums exact, whatever order they are added in.
+        weight = F.pow(F.lit(WEEKLY_DECAY), -1 - week)
+        total, weights = (F.sum(term.cast("decimal(38, 18)")).cast("double") for term in (weight * value, weight))
+        return total / weights
 
     trend = (mean(week * week_total) - mean(week) * mean(week_total)) / (mean(week * week) - mean(week) * mean(week))
     return history.groupBy("vaccine_type").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from doseline.plans.queries import dedup_events
 from doseline.plans.refine import current_events
+from doseline.plans.refine import current_events
 from doseline.prediction import queries
 from doseline.prediction.demand import forecast_doses
 from doseline.prediction.products import impute_products
@@ -125,3 +126,15 @@ def test_the_forecast_does_not_look_ahead(spark, awkward_data):
     past = events.where(F.col("vaccination_datetime").cast("date") < start).repartition(3)
     one, other = (tuples(forecast_doses(rows, types, start).drop("actual_count")) for rows in (events, past))
     assert one == other and any(row[-1] > 0 for row in one)
+
+
+def test_events_of_any_age_reach_the_forecast(spark, awkward_data):
+    types = read_table(spark, str(awkward_data), "vaccine_types")
+    recent = [{"unique_id": str(day), "date_and_time": f"202404{day}T10000000"} for day in range(17, 31)]
+    old_mondays = [{"unique_id": f"old {number}", "date_and_time": "20200106T10000000"} for number in range(100)]
+
+    def first_monday(records: list[dict]) -> float:
+        forecast = forecast_doses(current_events(raw_table(spark, records)), types, FORECAST_START, days=1)
+        return forecast.where("vaccine_type = 'Flu'").first().predicted_count
+
+    assert first_monday(recent + old_mondays) > 3 * first_monday(recent) > 0
