@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from doseline.functions.patients import PATIENT_NUMBER, POSTCODE_DISTRICT, POSTCODE_UNIT
-from doseline.functions.text import any_of, is_missing, matches
+from doseline.functions.text import any_of, is_missing, matches, named
 from doseline.layout import ACTIONS, GENDER_CODES, SOURCE_FLAGS
 
 # Takes a value and tells whether it is acceptable; null for null.
@@ -68,7 +68,7 @@ RAW_MANDATORY = (
 
 
 def breaks_format(format_name: str, column: str) -> Column:
-    return ~FORMATS[format_name](F.col(column))
+    return ~FORMATS[format_name](named(column))
 
 
 def findings(table: DataFrame, cases: Iterable[tuple[Column, Column]]) -> DataFrame:
@@ -86,17 +86,17 @@ def format_violations(table: DataFrame, checks: Iterable[tuple[str, str]]) -> Da
         (breaks_format(name, column), F.struct(F.lit(name).alias("check_name"), F.lit(column).alias("column_name")))
         for name, column in checks
     ]
-    return findings(table, cases).select("finding.*", *table.columns)
+    return findings(table, cases).select("finding.*", *map(named, table.columns))
 
 
 def rows_with_delimiter(table: DataFrame, delimiter: str = "|") -> DataFrame:
     """The rows with the delimiter inside any text column, which would trip a reader that ignores quotes."""
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     wanted = F.lit(delimiter)
-    return table.where(any_of(F.contains(column, wanted) for column in texts))
+    return table.where(any_of(F.contains(named(column), wanted) for column in texts))
 
 
 def count_incomplete(table: DataFrame, mandatory: Sequence[str]) -> DataFrame:
     """One row: how many rows lack any of the ``mandatory`` columns, and whether none does."""
-    incomplete = F.count_if(any_of(map(is_missing, mandatory)))
+    incomplete = F.count_if(any_of(is_missing(named(column)) for column in mandatory))
     return table.agg(incomplete.alias("null_mandatory_count"), (incomplete == 0).alias("passed"))

@@ -73,3 +73,10 @@ def test_reusable_checks_fit_any_table(spark):
     assert column(formats.rows_with_delimiter(table), "id") == [1]
     assert column(formats.format_violations(table, [("numeric_code", "code")]), "id") == [3]
     assert tuples(formats.count_incomplete(table, ["code", "note"])) == [(2, False)]
+
+
+def test_the_reusable_checks_take_any_column_name(spark):
+    table = small_table(spark, [("a|b", "9"), ("", "x")], "`x.y` string, `odd``name` string")
+    assert formats.rows_with_delimiter(table).collect() == [("a|b", "9")]
+    assert formats.format_violations(table, [("gender", "odd`name")]).collect() == [("gender", "odd`name", "", "x")]
+    assert formats.count_incomplete(table, ["x.y"]).collect() == [(1, False)]
