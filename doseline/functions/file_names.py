@@ -7,6 +7,7 @@ from doseline.functions.times import compact_text
 
 FEED_SUFFIX = ".csv"
 DEFAULT_SENDER = "ABC123"
+MAX_NAME_BYTES = 255
 
 
 def is_feed_file(file_name: Column | str = "file_name") -> Column:
@@ -14,6 +15,11 @@ def is_feed_file(file_name: Column | str = "file_name") -> Column:
     return F.endswith(file_name, F.lit(FEED_SUFFIX))
 
 
+def is_plain_name(file_name: Column) -> Column:
+    """Whether a file directly in a folder can have this name."""
+    return ~file_name.rlike(r"[/\x00]") & (F.octet_length(file_name) <= MAX_NAME_BYTES)
+
+
 def without_suffix(file_name: Column | str = "file_name") -> Column:
     return F.left(file_name, F.length(file_name) - len(FEED_SUFFIX))
 

@@ -6,17 +6,19 @@ from the table of vaccine types, and names, postcodes, sites and units from the
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseline.functions.code_lists import entry_for_dose
-from doseline.functions.evaluation import constant, with_columns_once
-from doseline.functions.file_names import DEFAULT_SENDER, feed_file_name
+from doseline.functions.evaluation import with_columns_once
+from doseline.functions.file_names import DEFAULT_SENDER, feed_file_name, is_plain_name
 from doseline.functions.patients import check_value
-from doseline.functions.times import compact_text, day_of
+from doseline.functions.times import compact_text, day_of, time_literal
 from doseline.layout import FIELD_NAMES, ORGANIZATION_CODE_URI
-from doseline.operators.skew import lookup_small
+from doseline.operators.numbering import number_rows
+from doseline.operators.skew import MAX_BROADCAST_BYTES, lookup_small
 from doseline.session import spread
 from doseline.sources.feed_writer import write_whole_feeds
 from doseline.synthetic.draws import Draws, uuid_of
@@ -31,13 +33,34 @@ BIRTH_YEARS = (1940, 2020)
 MAX_DAYS_AGO = 90
 SHELF_LIFE_DAYS = 365
 
-# The pools are built into the query as literals, which needs them to be small.
-MAX_POOL_VALUES = 100_000
+# What is drawn from the value pools for every record, and from which pool.
+_POOL_DRAWS = {
+    "forename": "forename",
+    "surname": "surname",
+    "staff_forename": "forename",
+    "staff_surname": "surname",
+    "postcode": "postcode",
+    "site": "site_code",
+    "body_site": "body_site",
+    "dose_unit": "dose_unit",
+}
 
 _RECORDS_PER_CHUNK = 2_000
 _DRAW = Draws("record_seed")
 
 
+@dataclass(frozen=True)
+class Choice:
+    """A dose, action and event time for all records of a request, in place of the usual mix.
+
+    Each is a value or a column over the requests. Where the time is null, it is drawn as usual.
+    """
+
+    dose: int | Column = 1
+    action: str | Column = "new"
+    given_at: datetime | Column | None = None
+
+
 @dataclass(frozen=True)
 class FeedGenerator:
     """Makes records from the two code tables. The same seed and requests always give the same records."""
@@ -45,13 +68,16 @@ class FeedGenerator:
     vaccine_types: DataFrame
     value_pools: DataFrame
     seed: int = 0
+    choice: Choice | None = None
 
     def refused(self, requests: DataFrame) -> DataFrame:
-        """The requests for a vaccine type that is not known. They give neither records nor files."""
-        return lookup_small(requests, self.vaccine_types, ["vaccine_type"], "left_anti")
+        """The requests that get no file: those for an unknown vaccine type, and those whose file name would be a
+        path or too long."""
+        unknown = lookup_small(requests.where(_has_plain_name()), self.vaccine_types, ["vaccine_type"], "left_anti")
+        return unknown.union(requests.where(~_has_plain_name()))
 
     def records(self, requests: DataFrame) -> DataFrame:
-        """The columns of each accepted request, once per ``record_no``, followed by that record's 34 fields."""
+        """The columns of each request for a known type, once per ``record_no``, and that record's 34 fields."""
         return self._records(self._accepted(requests), requests.columns)
 
     def write_files(self, requests: DataFrame, location: str) -> DataFrame:
@@ -59,9 +85,7 @@ class FeedGenerator:
 
         Requests that come to the same name share a file, and a request for no records still gets its header.
         """
-        sender = F.coalesce("org_code", F.lit(DEFAULT_SENDER))
-        file_name = feed_file_name(F.col("vaccine_type"), sender, F.col("requested_at"))
-        named = self._accepted(requests).withColumn("file_name", file_name)
+        named = self._accepted(requests.where(_has_plain_name())).withColumn("file_name", _file_name())
         feeds = named.groupBy("file_name").agg(F.min("vaccine_type").alias("vaccine_type"))
         write_whole_feeds(self._records(named, ["file_name"]), feeds, location)
         return feeds
@@ -70,32 +94,40 @@ class FeedGenerator:
         return lookup_small(requests, self.vaccine_types, ["vaccine_type"], "inner")
 
     def _records(self, accepted: DataFrame, kept: Sequence[str]) -> DataFrame:
-        pools = _Pools(self.value_pools)
         identity = (F.lit(self.seed), F.col("request_id"), F.col("record_no"))
         records = _one_row_per_record(accepted).withColumn(_DRAW.key, F.xxhash64(*identity))
+        records = _with_pool_draws(records, self.value_pools)
         identifiers = {"unique_id": uuid_of(*identity), "stem": _DRAW.usable_stem("last digit", F.col("drawn_stem"))}
-        for values in (_choices(), identifiers, _patient_fields(pools), _visit_fields(pools), _product_fields(pools)):
+        for values in (_choices(self.choice), identifiers, _patient_fields(), _visit_fields(), _product_fields()):
             records = with_columns_once(records, values)
         return records.selectExpr(*kept, "record_no", *FIELD_NAMES).fillna("", list(FIELD_NAMES))
 
 
-class _Pools:
-    """The value pools as literals, sorted so that the order of the table's rows does not matter."""
+def _file_name() -> Column:
+    return feed_file_name(F.col("vaccine_type"), F.coalesce("org_code", F.lit(DEFAULT_SENDER)), F.col("requested_at"))
 
-    def __init__(self, value_pools: DataFrame):
-        self._values = value_pools.select("pool_name", "pool_value", "pool_term").limit(MAX_POOL_VALUES + 1).collect()
-        if len(self._values) > MAX_POOL_VALUES:
-            raise ValueError(f"The value pools may hold at most {MAX_POOL_VALUES} values")
 
-    def value(self, pool: str, label: str = "") -> Column:
-        return _DRAW.entry(pool + label, constant([value for value, _ in self._entries(pool)], "array<string>"))
+def _has_plain_name() -> Column:
+    return is_plain_name(_file_name())
 
-    def term(self, pool: str) -> Column:
-        """The wording of the pool's ``value``."""
-        return _DRAW.entry(pool, constant([term for _, term in self._entries(pool)], "array<string>"))
 
-    def _entries(self, pool: str) -> list[tuple[str, str]]:
-        return sorted((value, term or "") for name, value, term in self._values if name == pool)
+def _with_pool_draws(records: DataFrame, value_pools: DataFrame) -> DataFrame:
+    """Add a struct (``value``, ``term``) for each of the ``_POOL_DRAWS``; null where the pool is empty.
+
+    The pools' entries are numbered in sorted order, and each draw is joined to its number. A pool is broadcast if it
+    is measured to be small, and a large one has so many numbers that none of them is hot.
+    """
+    used = value_pools.where(F.col("pool_name").isin(*_POOL_DRAWS.values()))
+    entries = used.selectExpr("pool_name", "named_struct('value', pool_value, 'term', pool_term) AS entry")
+    numbered = number_rows(entries, ["pool_name", "entry"], "entry_no")
+    measures = F.min("entry_no"), F.count("*"), F.sum(F.octet_length(F.to_json("entry")))
+    extent_of = {pool: extent for pool, *extent in numbered.groupBy("pool_name").agg(*measures).collect()}
+    for name, pool in _POOL_DRAWS.items():
+        first, count, size = extent_of.get(pool, (0, 1, 0))
+        own = numbered.where(F.col("pool_name") == pool).select("entry_no", F.col("entry").alias(name))
+        drawn = records.withColumn("entry_no", _DRAW.below(name, count) + first)
+        records = drawn.join(F.broadcast(own) if size <= MAX_BROADCAST_BYTES else own.hint("merge"), "entry_no", "left")
+    return records
 
 
 def _one_row_per_record(requests: DataFrame) -> DataFrame:
@@ -107,18 +139,27 @@ def _one_row_per_record(requests: DataFrame) -> DataFrame:
     return chunks.withColumn("record_no", F.explode(F.sequence("chunk_start", chunk_end)))
 
 
-def _choices() -> dict[str, Column]:
-    """The draws that several fields depend on."""
-    return {
+def _choices(choice: Choice | None) -> dict[str, Column]:
+    """The draws that several fields depend on, or what the caller has chosen instead."""
+    drawn = {
         "drawn_stem": _DRAW.between("patient number", 100_000_000, 999_999_998).cast("string"),
         "given_at": F.col("requested_at") - F.make_dt_interval(_DRAW.between("days ago", 1, MAX_DAYS_AGO)),
         "dose_sequence": _DRAW.weighted("dose", DOSE_MIX),
+        "action_flag": _DRAW.weighted("action", ACTION_MIX),
         "product": _DRAW.entry("product", "product_list"),
         "route": _DRAW.entry("route", "route_list"),
     }
+    if choice is None:
+        return drawn
+    given_at = time_literal(choice.given_at) if isinstance(choice.given_at, datetime) else F.lit(choice.given_at)
+    return drawn | {
+        "given_at": F.coalesce(given_at, drawn["given_at"]),
+        "dose_sequence": F.lit(choice.dose).cast("string"),
+        "action_flag": F.lit(choice.action),
+    }
 
 
-def _patient_fields(pools: _Pools) -> dict[str, Column]:
+def _patient_fields() -> dict[str, Column]:
     born = (
         _DRAW.between("birth year", *BIRTH_YEARS) * 10_000
         + _DRAW.between("birth month", 1, 12) * 100
@@ -126,24 +167,23 @@ def _patient_fields(pools: _Pools) -> dict[str, Column]:
     )
     return {
         "nhs_number": F.concat("stem", check_value(F.col("stem")).cast("string")),
-        "person_forename": pools.value("forename"),
-        "person_surname": pools.value("surname"),
+        "person_forename": F.col("forename.value"),
+        "person_surname": F.col("surname.value"),
         "person_dob": born.cast("string"),
         "person_gender_code": _DRAW.between("gender", 1, 2).cast("string"),
-        "person_postcode": pools.value("postcode"),
+        "person_postcode": F.col("postcode.value"),
     }
 
 
-def _visit_fields(pools: _Pools) -> dict[str, Column]:
-    site = pools.value("site_code")
+def _visit_fields() -> dict[str, Column]:
+    site = F.col("site.value")
     return {
         "date_and_time": F.concat(compact_text(F.col("given_at")), F.lit("00")),
         "site_code": site,
         "site_code_type_uri": F.lit(ORGANIZATION_CODE_URI),
         "unique_id_uri": F.concat_ws("/", F.lit("https://synthetic.example"), site, F.lit("dose-ids")),
-        "action_flag": _DRAW.weighted("action", ACTION_MIX),
-        "performing_professional_forename": pools.value("forename", "staff"),
-        "performing_professional_surname": pools.value("surname", "staff"),
+        "performing_professional_forename": F.col("staff_forename.value"),
+        "performing_professional_surname": F.col("staff_surname.value"),
         "recorded_date": compact_text(day_of("given_at")),
         "primary_source": F.lit("TRUE"),
         "location_code": site,
@@ -151,7 +191,7 @@ def _visit_fields(pools: _Pools) -> dict[str, Column]:
     }
 
 
-def _product_fields(pools: _Pools) -> dict[str, Column]:
+def _product_fields() -> dict[str, Column]:
     procedure = entry_for_dose("procedure_list", F.col("dose_sequence").cast("int"))
     return {
         "vaccination_procedure_code": procedure["code"],
@@ -161,11 +201,11 @@ def _product_fields(pools: _Pools) -> dict[str, Column]:
         "vaccine_manufacturer": F.col("product.manufacturer"),
         "batch_number": _DRAW.batch_number("batch"),
         "expiry_date": compact_text(F.date_add(day_of("given_at"), SHELF_LIFE_DAYS)),
-        "site_of_vaccination_code": pools.value("body_site"),
-        "site_of_vaccination_term": pools.term("body_site"),
+        "site_of_vaccination_code": F.col("body_site.value"),
+        "site_of_vaccination_term": F.col("body_site.term"),
         "route_of_vaccination_code": F.col("route.code"),
         "route_of_vaccination_term": F.col("route.term"),
         "dose_amount": F.col("product.dose_amount"),
-        "dose_unit_code": pools.value("dose_unit"),
-        "dose_unit_term": pools.term("dose_unit"),
+        "dose_unit_code": F.col("dose_unit.value"),
+        "dose_unit_term": F.col("dose_unit.term"),
     }

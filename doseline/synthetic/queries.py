@@ -1,7 +1,11 @@
 """Synthetic feeds for the requests of a data set."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from doseline.functions.times import time_literal
 from doseline.jobs.flow import run_flow
 from doseline.lake.catalog import Lake
 from doseline.layout import FIELD_NAMES
@@ -10,11 +14,12 @@ from doseline.scratch import scratch_location
 from doseline.sources.dataset import read_table
 from doseline.sources.feed_reader import with_outcome
 from doseline.sources.folders import ARCHIVE, INBOX, list_feed_files
-from doseline.synthetic.feeds import FeedGenerator
+from doseline.synthetic.feeds import Choice, FeedGenerator
 
 
-def _generator(spark: SparkSession, data_dir: str) -> FeedGenerator:
-    return FeedGenerator(read_table(spark, data_dir, "vaccine_types"), read_table(spark, data_dir, "value_pools"))
+def _generator(spark: SparkSession, data_dir: str, choice: Choice | None = None) -> FeedGenerator:
+    vaccine_types, value_pools = (read_table(spark, data_dir, name) for name in ("vaccine_types", "value_pools"))
+    return FeedGenerator(vaccine_types, value_pools, choice=choice)
 
 
 def synth_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +28,20 @@ def synth_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.selectExpr("request_id", "record_no", "vaccine_type", *FIELD_NAMES)
 
 
+def synth_chosen_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic records of four chosen kinds, by request id in turn: first doses, second doses, updates in an hour
+    that a clock change skips, and deletes in the last second of a leap day."""
+
+    def in_turn(*values: object) -> Column:
+        return F.get(F.array(*map(F.lit, values)), F.pmod("request_id", len(values)).cast("int"))
+
+    awkward_times = map(time_literal, (datetime(2023, 3, 26, 1, 30), datetime(2024, 2, 29, 23, 59, 59)))
+    times = in_turn(F.col("requested_at"), F.col("requested_at"), *awkward_times)
+    choice = Choice(in_turn(1, 2, 5, 3), in_turn("new", "new", "update", "delete"), times)
+    records = _generator(spark, data_dir, choice).records(read_table(spark, data_dir, "feed_requests"))
+    return records.selectExpr("request_id", "record_no", "vaccine_type", *FIELD_NAMES)
+
+
 def generate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the requested feeds into an inbox; returns each file with the records found on reading it back."""
     inbox = scratch_location(spark, INBOX)

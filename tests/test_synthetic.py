@@ -2,6 +2,7 @@ import math
 import re
 import uuid
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,8 +12,9 @@ from doseline.layout import FIELD_NAMES
 from doseline.quality.reports import check_digit_outcomes
 from doseline.sources.dataset import read_table
 from doseline.sources.feed_reader import read_well_formed
-from doseline.synthetic.feeds import FeedGenerator
-from doseline.synthetic.queries import synth_events
+from doseline.synthetic import feeds as feeds_module
+from doseline.synthetic.feeds import Choice, FeedGenerator
+from doseline.synthetic.queries import synth_chosen_events, synth_events
 from tests.support import column, feed_bytes, file_names, tuples
 
 
@@ -107,3 +109,41 @@ def test_files_hold_exactly_the_records(spark, records, generator, tables, tmp_p
     read_back = read_well_formed(spark, str(tmp_path))
     assert tuples(read_back, *FIELD_NAMES) == sorted(tuple(record[name] for name in FIELD_NAMES) for record in records)
     assert set(column(read_back, "file_name")) < set(file_names(tmp_path))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**25])
+def test_a_large_pool_is_drawn_from_throughout(spark, generator, tables, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(feeds_module, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    pool = spark.range(200_000).selectExpr("'surname' AS pool_name", "string(id) AS pool_value", "'' AS pool_term")
+    made = FeedGenerator(generator.vaccine_types, pool).records(tables("feed_requests"))
+    assert_drawn_with([int(surname) // 20_000 for surname in column(made, "person_surname")], evenly(range(10)))
+
+
+def test_a_sender_whose_name_is_a_path_is_refused_and_stops_no_other(generator, tables, tmp_path):
+    senders = F.explode(F.lit(["a/b", "x" * 300, "GOOD"]))
+    requests = tables("feed_requests").where("request_id = 3").withColumn("org_code", senders)
+    generator.write_files(requests, str(tmp_path))
+    assert column(generator.refused(requests), "org_code") == ["a/b", "x" * 300]
+    assert [name.split("_")[3] for name in file_names(tmp_path)] == ["GOOD"]
+
+
+def test_every_record_has_the_chosen_dose_action_and_time(spark, test_data):
+    data_dir = str(test_data / "sf0.01")
+    requested_at = dict(tuples(read_table(spark, data_dir, "feed_requests"), "request_id", "requested_at"))
+    procedures = dict(tuples(read_table(spark, data_dir, "vaccine_types"), "vaccine_type", "procedure_list"))
+    kinds = [(1, "new", None), (2, "new", None), (5, "update", "20230326T01300000"), (3, "delete", "20240229T23595900")]
+    chosen = synth_chosen_events(spark, data_dir).collect()
+    assert len({record.unique_id for record in chosen}) == synth_events(spark, data_dir).count()
+    for record in chosen:
+        dose, action, time = kinds[record.request_id % 4]
+        time = time or f"{requested_at[record.request_id]:%Y%m%dT%H%M%S}00"
+        expiry = f"{datetime.strptime(time[:8], '%Y%m%d') + timedelta(days=365):%Y%m%d}"
+        assert (record.dose_sequence, record.action_flag, record.date_and_time) == (str(dose), action, time)
+        assert (record.recorded_date, record.expiry_date) == (time[:8], expiry)
+        assert record.vaccination_procedure_code == procedures[record.vaccine_type][:dose][-1].code
+
+
+def test_a_choice_defaults_to_new_first_doses_at_drawn_times(records, generator, tables):
+    made = replace(generator, choice=Choice()).records(tables("feed_requests"))
+    expected = sorted(("1", "new", row.date_and_time) for row in records)
+    assert tuples(made, "dose_sequence", "action_flag", "date_and_time") == expected
