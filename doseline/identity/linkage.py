@@ -7,9 +7,11 @@ No pair of records is ever formed, and no pair is left out either:
    group of n holds n(n-1)/2 pairs. The match model is fitted to these counts.
 3. The patterns that the model finds convincing become match keys. Descriptions that share a key are connected, and a
    connected component is one person.
+
+Agreeing on a number, birth date or postcode weighs the less, the more descriptions have that value. A care home's
+postcode thus still counts for something, and a system's default for next to nothing.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -19,10 +21,10 @@ from pyspark.sql import functions as F
 from doseline.functions.evaluation import constant
 from doseline.functions.patients import POSTCODE_DISTRICT, POSTCODE_UNIT, comparable_demographics, is_usable_number
 from doseline.functions.text import all_of, matches
-from doseline.identity.match_model import LEVELS, PATTERN_SHAPE, MatchModel, Pattern, exact_pattern_counts
+from doseline.identity.match_model import LEVELS, PATTERN_SHAPE, PATTERNS, MatchModel, Pattern, exact_pattern_counts
 from doseline.layout import LINEAGE
 from doseline.operators.components import star_edges, with_clusters
-from doseline.operators.skew import lookup, lookup_small
+from doseline.operators.skew import lookup
 from doseline.scratch import checkpoint
 from doseline.session import small_table
 
@@ -31,8 +33,10 @@ DEFAULT_THRESHOLD = 0.9
 # Senders put this, or something earlier, for a birth date that they do not know.
 UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
 
-# A number, birth date or postcode on this many times more descriptions than the average is some system's default.
-STAND_IN_RATIO = 50
+_WEIGHED_BY_USE = ("number", "birth_date", "postcode")
+
+# In fitting, agreement on a value that is this many times as common as the average counts half.
+_HALF_WEIGHT_RATIO = 10
 
 
 def link_records(parsed: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -43,9 +47,9 @@ def link_records(parsed: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     """
     records = _described(parsed)
     descriptions = _descriptions(records)
-    rules = _fit(descriptions).match_rules(threshold)
+    rules = _convincing(_fit(descriptions), descriptions.count(), threshold)
 
-    keyed = checkpoint(_match_keys(descriptions, rules))
+    keyed = checkpoint(_match_keys(descriptions, rules, weights={}).drop("weight"))
     edges = star_edges(keyed, ["pattern_no", *LEVELS], "description_id")
     people = with_clusters(keyed.select("description_id").distinct(), "description_id", edges)
     linked = lookup(records.withColumn("description_id", _description_id()), people, ["description_id"])
@@ -60,19 +64,75 @@ def match_weights(parsed: DataFrame) -> DataFrame:
     return small_table(parsed.sparkSession, _fit(_descriptions(_described(parsed))).weights(), schema)
 
 
-def count_agreeing_pairs(descriptions: DataFrame) -> np.ndarray:
-    """For every pattern, the number of pairs of descriptions that agree exactly so."""
-    patterns = list(np.ndindex(PATTERN_SHAPE))
-    groups = _match_keys(descriptions, patterns).groupBy("pattern_no", F.xxhash64(*LEVELS)).count()
-    size = F.col("count").cast("decimal(19, 0)")
+def with_uses(descriptions: DataFrame) -> DataFrame:
+    """Add how many descriptions have the same number, birth date, postcode, and birth date with postcode."""
+    counted = descriptions
+    for names in (*zip(_WEIGHED_BY_USE), ("birth_date", "postcode")):
+        uses = "_".join([*names, "uses"])
+        shared = descriptions.dropna(subset=names).groupBy(*names).agg(F.count("*").alias(uses)).where(f"{uses} > 1")
+        counted = checkpoint(lookup(counted, shared, names).fillna(1, uses))
+    return counted
+
+
+def count_agreeing_pairs(descriptions: DataFrame, weights: dict[str, Column] | None = None) -> np.ndarray:
+    """For every pattern, the number of pairs of descriptions, ``with_uses``, that agree exactly so.
+
+    With ``weights``, a pair counts only by that share as agreeing on an attribute, and by the rest as not. A
+    description is left out of all patterns that refine a group in which it is alone, which are most of them.
+    """
+    has_company = [F.col(f"{name}_uses") > 1 for name in (*_WEIGHED_BY_USE, "birth_date_postcode")]
+    situation = sum(flag.cast("int") * 2**place for place, flag in enumerate(reversed(has_company)))
+    worth_counting = [
+        [pattern_no for pattern_no, pattern in enumerate(PATTERNS) if np.less_equal(_needs_company(pattern), has).all()]
+        for has in np.ndindex((2,) * len(has_company))
+    ]
+    keyed = _match_keys(descriptions, constant(worth_counting, "array<array<int>>")[situation], weights or {})
+    groups = keyed.groupBy("pattern_no", F.xxhash64(*LEVELS), "weight").count().where("count > 1")
+    pairs = (F.col("weight") * F.col("count") * (F.col("count") - 1) / 2).cast("decimal(38, 9)")
     at_least = np.zeros(PATTERN_SHAPE, dtype=object)
-    for pattern_no, ordered_pairs in groups.groupBy("pattern_no").agg(F.sum(size * (size - 1))).collect():
-        at_least[patterns[pattern_no]] = int(ordered_pairs) // 2
-    return exact_pattern_counts(at_least).astype(float)
+    for pattern_no, total in groups.groupBy("pattern_no").agg(F.sum(pairs)).collect():
+        at_least[PATTERNS[pattern_no]] = total
+    return exact_pattern_counts(at_least).astype(float).clip(min=0)
+
+
+def _needs_company(pattern: Pattern) -> list[bool]:
+    agrees = dict(zip(LEVELS, map(bool, pattern)))
+    return [*[agrees[name] for name in _WEIGHED_BY_USE], agrees["birth_date"] and agrees["postcode"]]
 
 
 def _fit(descriptions: DataFrame) -> MatchModel:
-    return MatchModel.fit(count_agreeing_pairs(descriptions), descriptions.count())
+    """The pairs that share a very common value are damped, or the model would take them for one person."""
+    distinct = [F.sum(F.when(F.isnotnull(name), 1 / F.col(f"{name}_uses"))) for name in _WEIGHED_BY_USE]
+    means = [F.count(name) / F.round(values) for name, values in zip(_WEIGHED_BY_USE, distinct)]
+    total, *mean_uses = descriptions.agg(F.count("*"), *means).first()
+    weights = {
+        name: 1 / (1 + F.pow(F.col(f"{name}_uses") / (_HALF_WEIGHT_RATIO * (mean or 1)), 2))
+        for name, mean in zip(_WEIGHED_BY_USE, mean_uses)
+    }
+    return MatchModel.fit(count_agreeing_pairs(descriptions, weights), total)
+
+
+def _convincing(model: MatchModel, descriptions: int, threshold: float) -> Column:
+    """The numbers of the loosest patterns that reach the ``threshold`` with a description's own values.
+
+    A value loses evidence as far as descriptions besides the pair have it more often than the model expects.
+    """
+    lost = {
+        name: f"log2(greatest(1, ({name}_uses - 2) / {max(descriptions, 1) * model.stranger_rate(name):e}))"
+        for name in _WEIGHED_BY_USE
+    }
+    spare = model.spare_bits(threshold)
+
+    def reaches(pattern: Pattern) -> str:
+        losses = [lost[name] for name, level in zip(LEVELS, pattern) if level and name in lost]
+        return f"{' + '.join(losses) or 0} <= {spare[pattern]:e}" if spare[pattern] >= 0 and any(pattern) else "false"
+
+    def loosest(pattern: Pattern) -> Column:
+        looser = [(*pattern[:place], level - 1, *pattern[place + 1 :]) for place, level in enumerate(pattern) if level]
+        return F.expr(" AND NOT ".join(map(reaches, [pattern, *looser])))
+
+    chosen = [F.when(loosest(pattern), number) for number, pattern in enumerate(PATTERNS) if spare[pattern] >= 0]
+    return F.array_compact(F.array(*chosen).cast("array<int>"))
 
 
 def _described(parsed: DataFrame) -> DataFrame:
@@ -87,18 +147,7 @@ def _described(parsed: DataFrame) -> DataFrame:
         "postcode": matches(values["postcode"], POSTCODE_DISTRICT + POSTCODE_UNIT),
     }
     described = parsed.withColumns({name: F.when(is_informative[name], values[name]) for name in LEVELS})
-    return _without_stand_ins(checkpoint(described.select(*LINEAGE, "unique_id", "nhs_number", *LEVELS).distinct()))
-
-
-def _without_stand_ins(records: DataFrame) -> DataFrame:
-    """Null the values that are too common to be real, which the model would take for one much-described person."""
-    descriptions = checkpoint(records.select(*LEVELS).distinct())
-    for name in ("number", "birth_date", "postcode"):
-        uses = descriptions.dropna(subset=name).groupBy(name).count()
-        stand_ins = checkpoint(uses.where(F.col("count") > STAND_IN_RATIO * uses.agg(F.avg("count")).scalar()))
-        marked = lookup_small(records, stand_ins, [name])
-        records = marked.withColumn(name, F.when(F.isnull("count"), F.col(name))).drop("count")
-    return records
+    return checkpoint(described.select(*LINEAGE, "unique_id", "nhs_number", *LEVELS).distinct())
 
 
 def _description_id() -> Column:
@@ -107,17 +156,20 @@ def _description_id() -> Column:
 
 def _descriptions(records: DataFrame) -> DataFrame:
     sounds = {"forename_sound": F.soundex("forename"), "surname_sound": F.soundex("surname")}
-    return checkpoint(records.select(*LEVELS).distinct().withColumns(sounds | {"description_id": _description_id()}))
+    counted = with_uses(checkpoint(records.select(*LEVELS).distinct()))
+    return checkpoint(counted.withColumns(sounds | {"description_id": _description_id()}))
 
 
-def _match_keys(descriptions: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
-    """One row per description and pattern that it has the values for, keeping only what the pattern compares."""
-    table = constant(patterns, "array<array<int>>")
-    keyed = descriptions.select("*", F.posexplode(table).alias("pattern_no", "pattern"))
-    compared, is_known = [], []
-    for place, (name, levels) in enumerate(LEVELS.items()):
-        wanted = F.col("pattern")[place]
+def _match_keys(descriptions: DataFrame, pattern_numbers: Column, weights: dict[str, Column]) -> DataFrame:
+    """One row per description and each of its patterns that it has the values for, keeping only what the pattern
+    compares, and the product of the ``weights`` of those attributes."""
+    keyed = descriptions.withColumn("pattern_no", F.explode(pattern_numbers))
+    compared, is_known, weight = [], [], F.lit(1.0)
+    for (name, levels), level_by_pattern in zip(LEVELS.items(), zip(*PATTERNS)):
+        wanted = constant(level_by_pattern, "array<int>")[F.col("pattern_no")]
         choices = [F.when(wanted == level, F.col(column)) for level, column in enumerate(levels, start=1)]
         compared.append(F.coalesce(*choices).alias(name))
         is_known.append((wanted == 0) | F.isnotnull(name))
-    return keyed.where(all_of(is_known)).select("description_id", "pattern_no", *compared)
+        if name in weights:
+            weight *= F.when(wanted > 0, weights[name]).otherwise(1.0)
+    return keyed.where(all_of(is_known)).select("description_id", "pattern_no", *compared, weight.alias("weight"))

@@ -23,6 +23,7 @@ LEVELS = {
 PATTERN_SHAPE = tuple(len(levels) + 1 for levels in LEVELS.values())
 
 Pattern = tuple[int, ...]
+PATTERNS: list[Pattern] = list(np.ndindex(PATTERN_SHAPE))
 
 _SAME, _HOUSEMATES, _STRANGERS = range(3)
 _SHARED_AT_HOME = ("surname", "postcode")
@@ -60,19 +61,16 @@ class MatchModel:
             model = cls(sizes / sizes.sum(), rates)
         return model
 
-    def match_probabilities(self) -> np.ndarray:
-        """For every pattern, the probability that a pair showing it is one person."""
-        return self._kind_probabilities()[_SAME]
-
-    def match_rules(self, threshold: float) -> list[Pattern]:
-        """The loosest patterns such that every pair agreeing at least that much reaches the ``threshold``."""
-        is_match = self.match_probabilities() >= threshold
-        safe = [
-            pattern
-            for pattern in np.ndindex(PATTERN_SHAPE)
-            if any(pattern) and is_match[tuple(slice(level, None) for level in pattern)].all()
-        ]
-        return [rule for rule in safe if not any(other != rule and np.less_equal(other, rule).all() for other in safe)]
+    def spare_bits(self, threshold: float) -> np.ndarray:
+        """For every pattern, the bits of evidence that any pair agreeing at least that much could lose, and still be
+        one person with probability ``threshold``."""
+        kinds = self._kind_probabilities()
+        bits = np.log2(kinds[_SAME] / (kinds[_HOUSEMATES] + kinds[_STRANGERS]) * (1 - threshold) / threshold)
+        return np.flip(reduce(np.minimum.accumulate, range(bits.ndim), np.flip(bits)))
+
+    def stranger_rate(self, name: str) -> float:
+        """How often two strangers agree exactly on an attribute."""
+        return float(self.rates[name][_STRANGERS, -1])
 
     def weights(self) -> list[tuple[str, str, float, float, float]]:
         """Per attribute and level: its rate for one person, its rate for strangers, and the evidence in bits."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from doseline.identity import linkage
 from doseline.identity.match_model import LEVELS, PATTERN_SHAPE
-from doseline.identity.queries import probabilistic_patient_linkage
+from doseline.identity.queries import linkage_match_weights, probabilistic_patient_linkage
 from doseline.plans.refine import parse, stage
 from doseline.session import small_table
 from tests.support import column, connect, patient_number, raw_table
@@ -80,6 +80,33 @@ def test_a_value_that_a_third_of_all_records_share_does_not_link_them(spark):
     assert linked.agg(F.max("descriptions")).first()[0] < 10
 
 
+def test_a_busy_postcode_is_still_evidence_and_a_default_number_is_none(spark):
+    default = {"nhs_number": patient_number(1)}
+    records = [record | default if place % 3 == 0 else record for place, record in enumerate(population())]
+    care_home = {"person_postcode": "QC9 9CC"}
+    records[1:900:6] = [record | care_home for record in records[1:900:6]]
+
+    def twice_without_number(name: str, born: str, first: dict, second: dict) -> list[dict]:
+        person = {"unique_id": name, "nhs_number": "", "person_forename": name, "person_dob": born}
+        return [person | first | {"person_surname": "Before"}, person | second | {"person_surname": "After"}]
+
+    records += twice_without_number("resident", "19210101", care_home, care_home)
+    records += twice_without_number("visitor", "19220202", care_home, {"person_postcode": "QD8 8DD"})
+    linked = linkage.link_records(parse(stage(raw_table(spark, records)))).collect()
+    people = [len({row.person_id for row in linked if row.unique_id == name}) for name in ("resident", "visitor")]
+    assert people == [1, 2]
+    found = pairs_by(linked, "person_id")
+    assert len(found & pairs_by(linked, "unique_id")) / len(found) > 0.98
+
+
+def test_the_weights_query_gives_every_level_of_every_attribute(spark, test_data):
+    weights = linkage_match_weights(spark, str(test_data / "sf0.001")).collect()
+    for attribute, levels in LEVELS.items():
+        own = [row for row in weights if row.attribute == attribute]
+        assert [row.agreement for row in own] == ["none", *levels] and own[0].weight < 0 < own[-1].weight
+        assert sum(row.same_person_rate for row in own) == pytest.approx(1)
+
+
 def test_the_versions_of_an_event_nearly_always_get_one_person(spark, test_data):
     """Linkage never sees event ids, so they are held-out evidence. A few events really do change patient."""
     linked = probabilistic_patient_linkage(spark, str(test_data / "sf0.01")).where("trim(unique_id) != ''")
@@ -97,7 +124,7 @@ def test_pairs_are_counted_exactly_without_being_formed(spark):
     draw = random.Random(6)
 
     def describe() -> dict:
-        values = {name: draw.choice([None, "aa", "ab", "bb"]) for name in LEVELS}
+        values = {name: draw.choice([None, "aa", "ab", "bb", f"c{draw.randrange(20)}"]) for name in LEVELS}
         return values | {f"{name}_sound": values[name] and values[name][0] for name in ("forename", "surname")}
 
     people = [describe() | {"description_id": str(n)} for n in range(80)]
@@ -106,8 +133,8 @@ def test_pairs_are_counted_exactly_without_being_formed(spark):
         agrees = {name: value is not None and value == other[name] for name, value in one.items()}
         expected[tuple(sum(agrees[name] for name in levels) for levels in LEVELS.values())] += 1
     schema = ", ".join(f"{name} string" for name in people[0])
-    counts = linkage.count_agreeing_pairs(small_table(spark, [tuple(person.values()) for person in people], schema))
-    assert np.array_equal(counts, expected)
+    descriptions = linkage.with_uses(small_table(spark, [tuple(person.values()) for person in people], schema))
+    assert np.array_equal(linkage.count_agreeing_pairs(descriptions), expected)
 
 
 @pytest.mark.parametrize("data_set", ["awkward_data", "empty_data"])
