@@ -1,6 +1,6 @@
 """How many doses were given, to how many people: by area and age, by site, by batch, and in total."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseline.functions.patients import postcode_district
@@ -75,18 +75,41 @@ def rolling_site_activity(events: DataFrame, days: int = 7) -> DataFrame:
 def exact_totals(events: DataFrame) -> DataFrame:
     """Doses, patients and sites per vaccine type, month and site, and at each coarser level.
 
-    Distinct counts do not add up, so these totals cannot be had from the daily summaries.
+    Distinct counts do not add up, so these totals cannot be had from the daily summaries. But the marks of where a
+    patient or site first appears in a group do add up, so no event is multiplied for the levels.
     """
+    cell = ["vaccine_type", "vaccination_month", "site_code"]
     dated = with_date_and_type(events).withColumn("vaccination_month", month_of("vaccination_date"))
-    return rollup_with_total(
-        dated.select("vaccine_type", "vaccination_month", "site_code", "nhs_number", F.col("site_code").alias("site")),
-        levels={"type": "vaccine_type", "month": "vaccination_month", "site": "site_code"},
+    visits = dated.groupBy(*cell, "nhs_number").agg(F.count("*").alias("events"))
+    visits = visits.withColumn("new_patient_from", _first_new_depth("nhs_number", cell))
+    sizes = F.sum("events").alias("events"), F.count("*").alias("patients")
+    cells = visits.groupBy(*cell, "new_patient_from").agg(*sizes)
+    depths = range(len(cell) + 1)
+
+    def distinct_at_each_depth(new_from: str, count: Column) -> Column:
+        return F.array(*[F.sum(F.when(F.col(new_from) <= depth, count).otherwise(0)) for depth in depths])
+
+    levels = dict(zip(("type", "month", "site"), cell))
+    totals = rollup_with_total(
+        cells.withColumn("new_site_from", _first_new_depth("site_code", cell)),
+        levels,
         measures=[
-            F.count("nhs_number").alias("event_count"),
-            F.count_distinct("nhs_number").alias("unique_patients"),
-            F.count_distinct("site").alias("unique_sites"),
+            F.zeroifnull(F.sum("events")).alias("event_count"),
+            distinct_at_each_depth("new_patient_from", F.col("patients")).alias("unique_patients"),
+            distinct_at_each_depth("new_site_from", F.lit(1)).alias("unique_sites"),
         ],
     )
+    depth = F.array_position(F.lit(list(levels)), F.col("grain")).cast("int")
+    return totals.withColumns({name: F.get(name, depth) for name in ("unique_patients", "unique_sites")})
+
+
+def _first_new_depth(counted: str, columns: list[str]) -> Column:
+    """The fewest leading ``columns`` by which to group so that a row is the first of its ``counted`` value."""
+    in_order = Window.partitionBy(counted).orderBy(*columns)
+    depth = F.when(F.row_number().over(in_order) == 1, 0)
+    for place, name in enumerate(columns, start=1):
+        depth = depth.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), place)
+    return depth
 
 
 def batch_reach(events: DataFrame) -> DataFrame:
