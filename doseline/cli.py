@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from doseline.jobs.flow import FlowFailed, run_flow
 from doseline.jobs.ingest import ingest_folder
 from doseline.jobs.landing import land_files
 from doseline.jobs.refresh import rebuild_models
+from doseline.jobs.retraction import retract_load
 from doseline.lake import explorer
 from doseline.lake.catalog import Lake, UnknownTable
 from doseline.layout import ORGANIZATION_CODE_URI
@@ -28,7 +30,7 @@ from doseline.sources.dataset import read_table
 from doseline.sources.folders import list_feed_files
 from doseline.streaming.inbox import InboxLoader
 from doseline.streaming.running import DEFAULT_POLL_SECONDS
-from doseline.synthetic.feeds import DEFAULT_RECORDS, FeedGenerator
+from doseline.synthetic.feeds import ACTION_MIX, DEFAULT_RECORDS, Choice, FeedGenerator
 from doseline.synthetic.starter_lists import starter_vaccine_types, starter_value_pools
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -44,7 +46,8 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         vaccine_types, pools = (read_table(spark, args.lists, name) for name in ("vaccine_types", "value_pools"))
     else:
         vaccine_types, pools = starter_vaccine_types(spark), starter_value_pools(spark)
-    generator = FeedGenerator(vaccine_types, pools, args.seed)
+    chosen = {name: value for name in ("dose", "action", "given_at") if (value := getattr(args, name)) is not None}
+    generator = FeedGenerator(vaccine_types, pools, args.seed, Choice(**chosen) if chosen else None)
     requests = spark.read.parquet(args.requests) if args.requests else _one_request_per_type(vaccine_types, args)
     if refused := generator.refused(requests).count():
         print(f"Refused {refused} requests", file=sys.stderr)
@@ -90,13 +93,19 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load each file that arrives in the inbox, until stopped."""
-    InboxLoader(_open_lake(spark, args), args.inbox).watch(args.poll_seconds).awaitTermination()
+    """Load and archive each file that arrives in the inbox, until stopped."""
+    loader = InboxLoader(_open_lake(spark, args), args.inbox, args.archive, args.failed)
+    loader.watch(args.poll_seconds).awaitTermination()
 
 
-def drain(spark: SparkSession, args: argparse.Namespace) -> None:
+def drain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load and archive what is in the inbox now, then exit."""
-    InboxLoader(_open_lake(spark, args), args.inbox).drain(args.archive, args.failed)
+    return InboxLoader(_open_lake(spark, args), args.inbox, args.archive, args.failed).drain()
+
+
+def retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one load back out of the raw table, and rebuild the models without it."""
+    print("Retracted" if retract_load(_open_lake(spark, args), args.loaded_at) else "There is no such load")
 
 
 def tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -136,16 +145,19 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return named_queries()[args.query](spark, args.data)
 
 
+_CHOICES = ("--dose", "--action", "--given-at")
+
 COMMANDS: dict[Command, Sequence[str]] = {
-    generate: ("--inbox", "--lists", "--requests", "--type", "--records", "--org-code", "--seed"),
+    generate: ("--inbox", "--lists", "--requests", "--type", "--records", "--org-code", "--seed", *_CHOICES),
     land: ("--lake", "--inbox", "--archive"),
     bootstrap: ("--lake",),
     ingest: ("--lake", "--archive"),
     refresh: ("--lake", "--strict"),
     run: ("--lake", "--inbox", "--archive", "--strict"),
     check: ("--lake", "--site-uri"),
-    watch: ("--lake", "--inbox", "--poll-seconds"),
+    watch: ("--lake", "--inbox", "--archive", "--failed", "--poll-seconds"),
     drain: ("--lake", "--inbox", "--archive", "--failed"),
+    retract: ("--lake", "--loaded-at"),
     tables: ("--lake",),
     page: ("table", "--lake", "--limit", "--offset"),
     sql: ("statement", "--lake"),
@@ -172,6 +184,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--records": {"type": int, "default": DEFAULT_RECORDS, "help": "records per vaccine type"},
         "--org-code": {"default": DEFAULT_SENDER, "help": "the sender to name the files for"},
         "--seed": {"type": int, "default": 0},
+        "--dose": {"type": int, "help": "give all records this dose; with any such choice the default is 1"},
+        "--action": {"choices": list(ACTION_MIX), "help": "give all records this action; likewise new"},
+        "--given-at": {"type": datetime.fromisoformat, "help": "give all records this event time"},
+        "--loaded-at": {"type": datetime.fromisoformat, "required": True, "help": "the load's time, as in _loaded_at"},
         "--strict": {"action": "store_true", "help": "stop at a date that does not parse"},
         "--site-uri": {"default": ORGANIZATION_CODE_URI, "help": "how the code system of site codes must begin"},
         "--poll-seconds": {"type": float, "default": DEFAULT_POLL_SECONDS},

@@ -58,25 +58,29 @@ def find_file(folders: list[DataFrame], file_name: str | None = None) -> DataFra
 
 
 def largest_readable_file(files: DataFrame) -> DataFrame:
-    """The largest file that is valid UTF-8; no file if there is none."""
-    readable = with_outcome(files).where(F.col("status") != ERROR)
-    largest = readable.orderBy(F.desc("file_size"), "file_name").select("file_name").first()
-    return files.where(F.col("file_name") == largest.file_name) if largest else files.limit(0)
+    """The largest file that is valid UTF-8; no file if there is none. Files are tried from the largest down, twice as
+    many at each turn, so usually just one is read."""
+    by_size, total, tried = [F.desc("file_size"), "file_name"], files.count(), 0
+    while tried < total:
+        turn = files.orderBy(*by_size).offset(tried).limit(tried + 1)
+        if largest := with_outcome(turn).where(F.col("status") != ERROR).orderBy(*by_size).first():
+            return files.where(F.col("file_name") == largest.file_name)
+        tried = 2 * tried + 1
+    return files.limit(0)
 
 
 def preview(files: DataFrame, max_lines: int, max_columns: int | None = None) -> DataFrame:
     """The first lines after each file's header, one row per cell, with the number of lines up to its last record."""
-    lines = read_lines(files).withColumn("row_no", F.col("line_no") - F.col("header_line_no"))
-    totals = lines.groupBy("file_name").agg(F.max("row_no").alias("total_rows"))
+    row_no = F.col("line_no") - F.col("header_line_no")
+    shown = F.collect_list(F.when(row_no <= max_lines, F.struct("line_no", "header", "field_values"))).alias("shown")
+    per_file = read_lines(files).groupBy("file_name").agg(shown, F.max(row_no).alias("total_rows"))
     shown_names = F.col("header") if max_columns is None else F.slice("header", 1, max_columns)
-    cells = lines.where(F.col("row_no") <= max_lines).select(
-        "file_name", "line_no", "field_values", F.posexplode(shown_names).alias("index", "header_name")
-    )
-    filled = cells.where(F.col("index") < F.size("field_values")).select(
+    cells = per_file.select("*", F.inline("shown")).select("*", F.posexplode(shown_names).alias("index", "header_name"))
+    return cells.where(F.col("index") < F.size("field_values")).select(
         "file_name",
         "line_no",
         (F.col("index") + 1).alias("column_no"),
         "header_name",
         F.get("field_values", "index").alias("cell_text"),
+        "total_rows",
     )
-    return filled.join(totals, "file_name")

@@ -7,6 +7,7 @@ from doseline.deliveries.file_log import ARCHIVED, FAILED, STARTED
 from doseline.functions.evaluation import once
 from doseline.functions.parsing import iso_time
 from doseline.functions.text import all_of, first_label, matches
+from doseline.scratch import store
 
 _REQUIRED_KEYS = ("timestamp", "event", "message_id", "filename")
 _KEYS = (*_REQUIRED_KEYS, "error")
@@ -16,15 +17,18 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_log(lines: DataFrame) -> DataFrame:
     """Add the keys of each ``log_line``, and ``is_entry``: whether it is one complete JSON object with a known
     event, a real time, a message id and a file name. Works on streams too."""
-    # Spark ignores text after a JSON object and turns numbers into strings. Reading the line as the inside of an
-    # array, and its values as variants, exposes both.
+    # Spark ignores text after a JSON object and turns numbers into strings. Reading the values as variants exposes
+    # the numbers. And the line is read as the first item of an array whose second, a hash of the line, must be reached.
     schema = f"array<struct<{', '.join(f'{key}: variant' for key in _KEYS)}>>"
-    as_array = F.when(matches("log_line", r"(?s)\s*\{.*\}\s*"), F.concat(F.lit("["), "log_line", F.lit("]")))
-    decoded = lines.withColumn("objects", once(F.from_json(as_array, schema, _STRICT_JSON)))
+    end_mark = F.md5("log_line")
+    as_array = F.concat(F.lit("["), "log_line", F.lit(', {"event": "'), end_mark, F.lit('"}]'))
+    objects = F.from_json(F.when(matches("log_line", r"(?s)\s*\{.*\}\s*"), as_array), schema, _STRICT_JSON)
+    is_complete = F.get("objects", 1)["event"].cast("string") == end_mark
+    decoded = lines.withColumn("objects", once(objects)).withColumn("objects", F.when(is_complete, F.col("objects")))
 
     def text_of(key: str) -> Column:
         value = F.get("objects", 0)[key]
-        return F.when((F.size("objects") == 1) & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
     keys = {key: text_of(key) for key in _KEYS} | {"timestamp": iso_time(text_of("timestamp"))}
     is_entry = all_of(map(F.isnotnull, _REQUIRED_KEYS)) & F.col("event").isin(STARTED, ARCHIVED, FAILED)
@@ -35,8 +39,9 @@ def log_entries(lines: DataFrame) -> DataFrame:
     return parse_log(lines).where("is_entry").select(*_KEYS)
 
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    return parse_log(lines).where("NOT is_entry").select(*lines.columns)
+def quarantine_unreadable(lines: DataFrame, location: str) -> DataFrame:
+    """Store the lines that are no entries, as they came, in a new table at ``location``."""
+    return store(parse_log(lines).where("NOT is_entry").select(*lines.columns), location)
 
 
 def progress_measures() -> list[Column]:

@@ -7,10 +7,10 @@ from doseline.deliveries.file_log import FileLog, end_entries, start_entries
 from doseline.functions.file_names import is_feed_file
 from doseline.functions.times import utc_now
 from doseline.operators.stacking import stack_labelled
-from doseline.scratch import checkpoint, scratch_location, store
+from doseline.scratch import scratch_location, store
 from doseline.sources.bundles import list_with_checksums
 from doseline.sources.dataset import feed_files, read_bundle, read_raw, read_table, working_copies
-from doseline.sources.feed_reader import with_outcome
+from doseline.sources.feed_reader import FetchedFiles
 from doseline.sources.folders import ARCHIVE, INBOX, list_feed_files, with_checksum
 
 
@@ -24,7 +24,7 @@ def file_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     files = feed_files(spark, data_dir, INBOX)
     log = FileLog(spark, scratch_location(spark, "file-log"))
     started_at = utc_now()
-    examined = checkpoint(with_checksum(with_outcome(files)))
+    examined = FetchedFiles(files).files
     log.append(start_entries(examined, started_at).union(end_entries(examined, max(started_at, utc_now()))))
     return log.entries().drop("log_date").withColumnRenamed("timestamp", "logged_at")
 
@@ -68,10 +68,11 @@ def feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each delivery attempt started and how it ended. Unreadable log lines go to a quarantine table."""
-    lines = read_table(spark, data_dir, "mailbox_log")
-    store(messages.unreadable_lines(lines), scratch_location(spark, "unreadable-log-lines"))
-    return messages.outcomes(messages.log_entries(lines))
+    """When each delivery attempt started and how it ended. Unreadable log lines go to a table, whose location the
+    metadata of ``message_id`` gives as ``quarantine``."""
+    lines, location = read_table(spark, data_dir, "mailbox_log"), scratch_location(spark, "unreadable-log-lines")
+    messages.quarantine_unreadable(lines, location)
+    return messages.outcomes(messages.log_entries(lines)).withMetadata("message_id", {"quarantine": location})
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

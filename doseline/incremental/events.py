@@ -1,88 +1,63 @@
 """The deduplicated events as a stored table that new loads are merged into."""
 
+import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseline.functions.evaluation import constant
+from doseline.functions.text import sql_literal
 from doseline.functions.times import day_of
+from doseline.incremental.keyed import KeyedTable
 from doseline.layout import LINEAGE, TYPED_NAMES
-from doseline.operators.stacking import stack
 from doseline.plans.refine import PRECEDENCE_COLUMNS, current_events, precedence
-from doseline.scratch import materialize
-from doseline.sources.versioned import VersionedTable
+from doseline.scratch import materialize, passing_scratch
+
+_DAY = "_day"
 
 
 class EventStore:
     """The winning record of every event. ``columns`` narrows the store for a consumer that needs only some fields.
 
-    A winner carries all that is needed to rank it, so a merge never goes back to old raw rows. But corrections reach
-    back to almost every day, so rewriting the days that a load touches would rewrite the whole table. The store
-    therefore has two parts: the *settled* events, filed by day of vaccination, and the few *recent* winners that
-    add to or override them. A merge writes only the recent part. Once merges have together written as many rows as
-    are settled, the recent part is folded in.
+    A winner carries all that is needed to rank it, so a merge never goes back to old raw rows. Corrections reach back
+    to almost every day, so the events are not filed by day, but kept in a ``KeyedTable`` by id and sorted by day.
     """
 
     def __init__(self, spark: SparkSession, location: str, columns: Sequence[str] = TYPED_NAMES):
         self.spark = spark
-        self._settled = VersionedTable(spark, f"{location}/settled")
-        self._recent = VersionedTable(spark, f"{location}/recent")
+        self._table = KeyedTable(spark, location, "unique_id", order=_DAY)
         self._columns = [name for name in (*LINEAGE, *TYPED_NAMES) if name in (*PRECEDENCE_COLUMNS, *columns)]
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All events, or those of some days, given in ISO form."""
-        if not self._has_recent():
-            return self._settled.read(days)
-        recent = self._recent.read()
-        kept = self._settled.read(days).join(recent, "unique_id", "left_anti")
+        events = self._table.read()
         if days is not None:
-            recent = recent.where(F.array_contains(constant(sorted(days), "array<date>"), _day()))
-        return kept.unionByName(recent).selectExpr(*self._columns)
+            events = events.where(f"{_DAY} IN ({', '.join(f'DATE {sql_literal(day)}' for day in days) or 'NULL'})")
+        return events.selectExpr(*self._columns)
 
-    def revisions(self) -> dict[str, int]:
-        """For every day that has or had events, a number that changes whenever they do."""
-        return dict.fromkeys(self._settled.version().folders, 0) | self._recent.version().note.get("revisions", {})
+    def revisions(self) -> dict[str, str]:
+        """For every day whose events have changed since the first load, a mark that changes whenever they do."""
+        return self._table.note()
 
+    @passing_scratch()
     def merge(self, raw: DataFrame) -> None:
         """Type and validate raw records, and let each take its event's place if it outranks the stored winner.
 
         The result does not depend on how records are divided into loads, on the order of the loads, or on how often
         one is merged, so a stopped merge can be run again.
         """
-        incoming = current_events(raw).selectExpr(*self._columns)
-        if not self._settled.exists():
-            self._settled.replace_days(incoming, _day(), days=())
-            return
-
-        settled, before = self._settled.read(), self._recent.version()
-        recent, written = (self._recent.read(), before.note["written"]) if self._has_recent() else (settled.limit(0), 0)
-        promoted = materialize(_outranking(materialize(incoming), stack([settled, recent])))
-        touched = dict.fromkeys(_days_of(promoted, F.explode(F.array(_day(), "old_day"))), before.number + 1)
-        if not touched:
+        incoming = current_events(raw).selectExpr(*self._columns).withColumn(_DAY, day_of("vaccination_datetime"))
+        if not self._table.exists():
+            self._table.create(incoming, raw.count(), note={})
             return
-        winners = promoted.drop("old_day").unionByName(recent.join(promoted, "unique_id", "left_anti"))
-        written += winners.count()
-        self._recent.replace(winners, {"revisions": self.revisions() | touched, "written": written})
-        if written >= settled.count():
-            self.fold()
+        incoming = materialize(incoming)
+        promoted = materialize(_outranking(incoming, self._table.rows_for(incoming)))
+        if touched := _days_of(promoted, F.explode(F.array(_DAY, "old_day"))):
+            self._table.upsert(promoted.drop("old_day"), self.revisions() | dict.fromkeys(touched, uuid.uuid4().hex))
 
     def fold(self) -> None:
-        """Settle the recent winners, rewriting only the days that gain or lose one. This changes no event, but
-        spares readers a join."""
-        if not self._has_recent():
-            return
-        recent = self._recent.read()
-        overridden = self._settled.read().join(recent, "unique_id", "left_semi")
-        days = _days_of(stack([recent, overridden]), _day())
-        self._settled.replace_days(self.read(days), _day(), days, {"folded": self._recent.version().number})
-
-    def _has_recent(self) -> bool:
-        return self._recent.version().number > self._settled.version().note.get("folded", 0)
-
-
-def _day() -> Column:
-    return day_of("vaccination_datetime")
+        """Settle the recent winners. This changes no event, but spares readers a join."""
+        self._table.fold()
 
 
 def _days_of(events: DataFrame, day: Column) -> set[str]:
@@ -90,11 +65,9 @@ def _days_of(events: DataFrame, day: Column) -> set[str]:
     return {found.isoformat() for (found,) in events.select(day).dropna().distinct().collect()}
 
 
-def _outranking(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def _outranking(incoming: DataFrame, rivals: DataFrame) -> DataFrame:
     """The incoming records that beat all stored ones of their event, with the ``old_day`` that the event leaves."""
     rank = F.struct(*precedence())
-    # When the load is small this first join is a broadcast, which spares the stored ranks their shuffle.
-    rivals = stored.join(incoming.select("unique_id"), "unique_id", "left_semi")
     best = rivals.groupBy("unique_id").agg(F.max(rank).alias("best"))
     winning = incoming.join(best, "unique_id", "left").where(F.isnull("best") | (rank > F.col("best")))
     return winning.withColumn("old_day", day_of("best.vaccination_datetime")).drop("best")

@@ -35,7 +35,10 @@ class DailySummary:
         or after a stop between a merge and its refresh.
         """
         current, summarised = self.events.revisions(), self.table.version().note
-        stale = {day for day in current | summarised if current.get(day) != summarised.get(day)}
-        if stale or not self.table.exists():
+        if not self.table.exists():
+            self.table.replace_days(self._summarise(self.events.read()), F.col("vaccination_date"), (), current)
+            return set(self.table.version().folders)
+        stale = {day for day in current if current[day] != summarised.get(day)}
+        if stale:
             self.table.replace_days(self._summarise(self.events.read(stale)), F.col("vaccination_date"), stale, current)
         return stale

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseline.jobs import upkeep
+from doseline.jobs import retraction, upkeep
 from doseline.jobs.flow import run_flow
 from doseline.jobs.ingest import ingest_folder
 from doseline.jobs.refresh import rebuild_models
 from doseline.lake.catalog import Lake
 from doseline.lake.explorer import row_counts
 from doseline.lake.tables import FILE_AUDIT, RAW
+from doseline.layout import LINEAGE
 from doseline.operators.stacking import stack
-from doseline.plans.models import MODEL_NAMES, SUMMARY
-from doseline.scratch import scratch_location
+from doseline.plans.models import DEDUPLICATED, MODEL_NAMES, SUMMARY
+from doseline.scratch import materialize, scratch_location
 from doseline.sources.dataset import raw_location, read_raw, working_copies, working_copy
 from doseline.sources.folders import ARCHIVE, INBOX
 
@@ -55,6 +56,23 @@ def reingest_and_rebuild(spark: SparkSession, data_dir: str, runs: int = 2) -> D
     return stack(sizes).select("run_no", "table_name", "row_count")
 
 
+def retract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the largest load back out of a built lake; returns what became of each event."""
+    lake = Lake.scratch(spark).bootstrap()
+    lake.append(RAW, read_raw(spark, data_dir))
+    rebuild_models(lake)
+    before = materialize(lake[DEDUPLICATED].select("unique_id", F.col("_loaded_at").alias("was_loaded_at")))
+    if largest := lake[RAW].groupBy("_loaded_at").count().orderBy(F.desc("count"), "_loaded_at").first():
+        retraction.retract_load(lake, largest["_loaded_at"])
+
+    change = F.when(F.isnull("_loaded_at"), "removed").when(F.col("_loaded_at") != F.col("was_loaded_at"), "reverted")
+    return before.join(lake[DEDUPLICATED], "unique_id", "left").select(
+        F.col("unique_id").alias("vaccination_event_id"),
+        change.otherwise("unchanged").alias("change_type"),
+        *(*LINEAGE, "nhs_number", "action_flag", "vaccination_datetime", "site_code"),
+    )
+
+
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: invalid records as received, with every rule they break."""
     return upkeep.quarantine(read_raw(spark, data_dir), scratch_location(spark, "quarantine")).rejected

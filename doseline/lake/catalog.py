@@ -3,12 +3,16 @@
 import re
 import uuid
 from collections.abc import Iterator, Mapping
+from datetime import date, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from doseline.lake.tables import RAW, SCHEMAS, TABLES
+from doseline.functions.text import sql_literal
+from doseline.functions.times import time_literal
+from doseline.lake.tables import RAW, SCHEMAS, TABLES, Filing
 from doseline.scratch import scratch_location
 from doseline.sources.storage import Folder
 
@@ -29,6 +33,9 @@ class Lake(Mapping[str, DataFrame]):
     A declared table goes by its bare name, and any table or view by ``schema.table``. ``prefix`` is put before the
     schema names in the catalog, so that several lakes can share one. ``raw_location`` adopts a raw table that
     already lies elsewhere, instead of copying it in.
+
+    The raw table is filed by day of loading and the fact table by month of vaccination, and ``between`` reads just the
+    folders that it needs. An adopted table, or one that was stored without such folders, is left as it is.
     """
 
     def __init__(self, spark: SparkSession, location: str, prefix: str = "", raw_location: str | None = None):
@@ -37,7 +44,7 @@ class Lake(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = Folder(location)
         self.prefix = prefix
-        self._raw_location = raw_location
+        self.raw_location = raw_location
 
     @classmethod
     def scratch(cls, spark: SparkSession, raw_location: str | None = None) -> "Lake":
@@ -51,14 +58,12 @@ class Lake(Mapping[str, DataFrame]):
         """
         for schema in SCHEMAS:
             location = (self.folder / schema).location
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {_text_literal(location)}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {sql_literal(location)}")
         if strangers := set(SCHEMAS) - set(self.schemas()):
             raise ValueError(f"The schemas {sorted(strangers)} belong to another lake; give this one its own prefix")
-        for name, table in TABLES.items():
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({table.column_definitions()}) "
-                f"USING parquet LOCATION {_text_literal(self._prepare_location(name))}"
-            )
+        for name in TABLES:
+            if name not in self:
+                self._create(name)
         return self
 
     def qualified(self, name: str) -> str:
@@ -67,10 +72,44 @@ class Lake(Mapping[str, DataFrame]):
         return f"{_identifier(self.prefix + schema)}.{_identifier(table)}"
 
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.selectExpr(*TABLES[name].columns).write.insertInto(self.qualified(name))
+        self._as_stored(name, rows).write.insertInto(self.qualified(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.selectExpr(*TABLES[name].columns).write.insertInto(self.qualified(name), overwrite=True)
+        self._as_stored(name, rows).write.insertInto(self.qualified(name), overwrite=True)
+
+    def between(self, name: str, first: datetime, last: datetime) -> DataFrame:
+        """The raw rows loaded, or the facts of doses given, from ``first`` to ``last``."""
+        rows, ends = self._stored(name), (time_literal(first), time_literal(last))
+        if filing := self.filing(name):
+            rows = rows.where(F.col(filing.name).between(*map(filing.period, ends))).drop(filing.name)
+        return rows.where(F.col(TABLES[name].filing.time).between(*ends))
+
+    def latest_period(self, name: str) -> DataFrame:
+        """The rows of a table's last folder, which the catalog knows; all rows if it is not filed in folders."""
+        if not (filing := self.filing(name)):
+            return self[name]
+        folders = [folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()]
+        latest = max(re.findall("[0-9]{4}-[0-9]{2}-[0-9]{2}", " ".join(folders)), default=None)
+        return self._stored(name).where(F.col(filing.name) == F.lit(latest).cast("date")).drop(filing.name)
+
+    def replace_period(self, name: str, period: date, rows: DataFrame) -> None:
+        """Make ``rows``, which must not be read from the table, all that one of its folders holds."""
+        folder = f"PARTITION ({TABLES[name].filing.name} = DATE '{period.isoformat()}')"
+        rows = rows.selectExpr(*TABLES[name].columns)
+        self.spark.sql(f"INSERT OVERWRITE {self.qualified(name)} {folder} SELECT * FROM {{rows}}", rows=rows)
+        if rows.isEmpty():
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {folder}")
+
+    def recover(self, name: str) -> None:
+        """Make all that a killed write had finished visible now, which the next write would otherwise do unnoticed."""
+        self.append(name, self[name].limit(0))
+        if self.filing(name):
+            self.spark.catalog.recoverPartitions(self.qualified(name))
+
+    def filing(self, name: str) -> Filing | None:
+        """How a table is really filed."""
+        declared = TABLES[name].filing if name in TABLES else None
+        return declared if declared and declared.name in self.spark.table(self.qualified(name)).columns else None
 
     def schemas(self) -> list[str]:
         """The schemas, without the prefix, that the catalog places directly under this lake's location."""
@@ -94,11 +133,7 @@ class Lake(Mapping[str, DataFrame]):
         return sorted(found)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise UnknownTable(name)
-        # Streams and other applications write through sessions of their own, which this one does not hear of.
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.spark.table(self.qualified(name))
+        return self._stored(name).drop(*[table.filing.name for table in TABLES.values() if table.filing])
 
     def __contains__(self, name: object) -> bool:
         if name in TABLES:
@@ -111,15 +146,29 @@ class Lake(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
-    def _prepare_location(self, name: str) -> str:
-        if name == RAW and self._raw_location:
-            return Folder(self._raw_location).location
-        return (self.folder / TABLES[name].schema / name).create().location
+    def _stored(self, name: str) -> DataFrame:
+        if name not in self:
+            raise UnknownTable(name)
+        # Streams and other applications write through sessions of their own, which this one does not hear of.
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.spark.table(self.qualified(name))
 
+    def _as_stored(self, name: str, rows: DataFrame) -> DataFrame:
+        rows, filing = rows.selectExpr(*TABLES[name].columns), self.filing(name)
+        return rows.withColumn(filing.name, filing.period(F.col(filing.time))) if filing else rows
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    def _create(self, name: str) -> None:
+        table, is_adopted = TABLES[name], name == RAW and self.raw_location
+        folder = Folder(self.raw_location) if is_adopted else (self.folder / table.schema / name).create()
+        is_filed = table.filing and not is_adopted and not any(path.endswith(".parquet") for path, *_ in folder.files())
+        layout = f"PARTITIONED BY ({table.filing.name} date)" if is_filed else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({table.column_definitions()}) "
+            f"USING parquet {layout} OPTIONS (partitionOverwriteMode 'static') LOCATION {sql_literal(folder.location)}"
+        )
+        if is_filed:
+            self.spark.catalog.recoverPartitions(self.qualified(name))
 
 
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from doseline.layout import (
     FIELD_NAMES,
     FIELDS,
@@ -21,6 +24,19 @@ _UTC_NOW = "convert_timezone('UTC', localtimestamp())"
 COLUMN_DEFAULTS = {"_loaded_at": _UTC_NOW, "_valid_from": _UTC_NOW, "_is_current": "true"}
 
 
+@dataclass(frozen=True)
+class Filing:
+    """Rows are kept in one folder per ``unit``, day or month, of the column ``time``. SQL sees that as a further
+    column ``name``, which holds the period's first day."""
+
+    name: str
+    time: str
+    unit: str
+
+    def period(self, time: Column) -> Column:
+        return time.cast("date") if self.unit == "day" else F.trunc(time.cast("date"), self.unit)
+
+
 @dataclass(frozen=True)
 class Table:
     """A declared table: its schema, its columns with their types, and the order in which it is paged through."""
@@ -28,6 +44,7 @@ class Table:
     schema: str
     columns: dict[str, str]
     order: tuple[str, ...]
+    filing: Filing | None = None
 
     def column_definitions(self) -> str:
         return ", ".join(
@@ -62,13 +79,18 @@ def _mart(*columns: str) -> dict[str, str]:
     return {name: _MART_TYPES[name] for name in columns} | {"_valid_from": "timestamp_ntz", "_is_current": "boolean"}
 
 
+BY_LOAD_DATE = Filing("_load_date", "_loaded_at", "day")
+BY_EVENT_MONTH = Filing("_event_month", "vaccination_datetime", "month")
+
 TABLES = {
-    RAW: Table("raw", LINEAGE_TYPES | dict.fromkeys(FIELD_NAMES, "string"), LOAD_ORDER),
+    RAW: Table("raw", LINEAGE_TYPES | dict.fromkeys(FIELD_NAMES, "string"), LOAD_ORDER, BY_LOAD_DATE),
     models.STAGED: Table("staging", LINEAGE_TYPES | {field.staged_name: "string" for field in FIELDS}, LOAD_ORDER),
     models.PARSED: Table("intermediate", _PARSED, LOAD_ORDER),
     models.VALIDATED: Table("intermediate", _VALIDATED, LOAD_ORDER),
     models.DEDUPLICATED: Table("intermediate", _VALIDATED | {"_row_rank": "bigint"}, ("unique_id",)),
-    models.FACTS: Table("marts", _mart(EVENT_ID, *EVENT_ATTRIBUTES) | {"_loaded_at": "timestamp_ntz"}, (EVENT_ID,)),
+    models.FACTS: Table(
+        "marts", _mart(EVENT_ID, *EVENT_ATTRIBUTES) | {"_loaded_at": "timestamp_ntz"}, (EVENT_ID,), BY_EVENT_MONTH
+    ),
     models.PATIENTS: Table("marts", _mart("patient_id", "nhs_number", *PERSON_COLUMNS), ("patient_id",)),
     models.SITES: Table("marts", _mart("site_id", *SITE_COLUMNS), ("site_id",)),
     models.VACCINES: Table("marts", _mart("vaccine_id", *PRODUCT_COLUMNS), ("vaccine_id",)),

@@ -1,12 +1,18 @@
 """Intermediate results, kept where they survive the loss of an executor: under ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doseline.sources.storage import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -24,7 +30,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = OwnFolder(shared_folder(spark), label)
+    if clean_up := _clean_up.get():
+        clean_up.callback(folder.remove)
+    return folder.location
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove the scratch tables made in this block when it ends. Nothing that outlives the block may read them."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -21,28 +21,66 @@ from pyspark.sql import functions as F
 from doseline.functions.evaluation import constant, once
 from doseline.functions.file_names import FEED_SUFFIX
 from doseline.layout import FIELD_NAMES, HEADER_NAMES
-from doseline.sources.folders import BlockReader, read_blocks
+from doseline.scratch import materialize
+from doseline.sources.folders import LISTING_COLUMNS, BlockReader, read_blocks, with_checksum
+from doseline.sources.storage import FAULT
 
 LOADED, EMPTY, ERROR = "loaded", "empty", "error"
 NOT_UTF8 = "The file is not valid UTF-8"
 
+_FILE = ["location", "file_name"]
 _LINE_END = r"\r\n|\r|\n"
 _LEADING_BLANKS = r"\A[ \t\r\n]*+"
 _REST_OF_FILLED_LINE = r"[^ \t\r\n][^\r\n]*+"
+_TWO_FILLED_LINES = rf"{_LEADING_BLANKS}{_REST_OF_FILLED_LINE}[ \t\r\n]*+[^ \t\r\n]"
 _QUOTED_RUN = r'(?s)\G[^"]*+"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _ESCAPE = r'\\(["\\])'
 
 
+class FetchedFiles:
+    """Listed files, fetched once into the shared folder, for a job that needs both their outcomes and their records.
+
+    ``files`` is the listing with each file's ``checksum``, ``status`` and ``error_message``. A file that is gone or
+    cannot be opened is an error too, and then has a ``fault``. What happens to the files later changes nothing here.
+    Only a file of several blocks is read a second time, for its checksum, and has its blocks joined to their places.
+    """
+
+    def __init__(self, listing: DataFrame):
+        listing = listing.select(*LISTING_COLUMNS)
+        reader = BlockReader.sized_for(listing, tolerant=True)
+        is_whole = F.col("file_size") <= reader.block_bytes
+        measures = {
+            "checksum": F.when(is_whole, F.sha2("content", 256)),
+            "lines": F.when(~is_whole, _line_ends()),
+            "has_two_lines": _text().rlike(_TWO_FILLED_LINES),
+            "is_readable": F.coalesce("is_readable", F.lit(False)),
+        }
+        blocks = materialize(_describe(reader.blocks(listing)).withColumns(measures))
+        self._blocks = blocks.where(is_whole & F.col("is_readable"))
+        files = blocks.where(is_whole).select(*LISTING_COLUMNS, "checksum", FAULT, "is_readable", "has_two_lines")
+        if reader.splits_files:
+            pieces = blocks.where(~is_whole)
+            split = materialize(_pieced_together(pieces))
+            placed = _in_context(pieces.drop("content")).join(split.where("is_readable"), _FILE, "left_semi")
+            placed = pieces.select(*_FILE, "block_no", "content").join(placed, [*_FILE, "block_no"])
+            self._blocks, files = self._blocks.drop("lines").unionByName(placed), files.unionByName(split)
+        self.files = files.select(
+            *LISTING_COLUMNS,
+            "checksum",
+            FAULT,
+            _status(F.col("has_two_lines")).alias("status"),
+            F.when(~F.col("is_readable"), F.coalesce(FAULT, F.lit(NOT_UTF8))).alias("error_message"),
+        )
+
+    def records(self, loaded_at: Column) -> DataFrame:
+        """As ``read_records``."""
+        return conform(_lines_of(self._blocks), loaded_at)
+
+
 def read_lines(files: DataFrame) -> DataFrame:
     """One row per record line: ``line_no``, ``line_text`` and ``field_values``, with its file's ``file_name``,
     ``received_at``, ``header`` and ``header_line_no``."""
-    blocks = _blocks_in_context(files).where("is_readable")
-    with_lf = F.replace(F.replace(_text(), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    of_file = ["file_name", "received_at", "header", "header_line_no"]
-    lines = blocks.select(*of_file, "lines_before", F.posexplode(F.split(with_lf, "\n")).alias("index", "line_text"))
-    numbered = lines.withColumn("line_no", F.col("lines_before") + F.col("index") + 1)
-    records = numbered.where((F.col("line_no") > F.col("header_line_no")) & (F.ltrim("line_text", F.lit(" \t")) != ""))
-    return records.select(*of_file, "line_no", "line_text", once(_values("line_text")).alias("field_values"))
+    return _lines_of(_blocks_in_context(files).where("is_readable"))
 
 
 def conform(lines: DataFrame, loaded_at: Column) -> DataFrame:
@@ -90,7 +128,7 @@ def with_outcome(files: DataFrame) -> DataFrame:
     )
     has_failed, has_records = ~F.col("is_readable"), F.col("is_readable") & (F.col("filled_lines") > 1)
     outcome = {
-        "status": F.when(has_failed, ERROR).when(has_records, LOADED).otherwise(EMPTY),
+        "status": _status(has_records),
         "record_count": F.when(has_records, F.col("filled_lines") - 1).otherwise(0),
         "error_message": F.when(has_failed, NOT_UTF8),
     }
@@ -121,6 +159,15 @@ def read_well_formed(spark: SparkSession, location: str) -> DataFrame:
     return records.select(file_name.alias("file_name"), "*").fillna("")
 
 
+def _lines_of(blocks: DataFrame) -> DataFrame:
+    with_lf = F.replace(F.replace(_text(), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    of_file = ["file_name", "received_at", "header", "header_line_no"]
+    lines = blocks.select(*of_file, "lines_before", F.posexplode(F.split(with_lf, "\n")).alias("index", "line_text"))
+    numbered = lines.withColumn("line_no", F.col("lines_before") + F.col("index") + 1)
+    records = numbered.where((F.col("line_no") > F.col("header_line_no")) & (F.ltrim("line_text", F.lit(" \t")) != ""))
+    return records.select(*of_file, "line_no", "line_text", once(_values("line_text")).alias("field_values"))
+
+
 def _per_file(files: DataFrame, *measures: Column) -> DataFrame:
     return read_blocks(files).groupBy(*files.columns).agg(*measures)
 
@@ -134,19 +181,41 @@ def _blocks_in_context(files: DataFrame) -> DataFrame:
         return whole
 
     # A split file is read twice. The first pass leaves one small row per block, and the second starts from those.
-    in_order = Window.partitionBy("location", "file_name").orderBy("block_no")
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     described = _describe(reader.blocks(files.where(~fits_one_block)))
-    counted = described.withColumn("lines", F.regexp_count(_text(), F.lit(_LINE_END))).drop("content")
-    placed = counted.withColumn("lines_before", F.sum("lines").over(in_order) - F.col("lines")).drop("lines")
-    in_context = placed.withColumns(
+    return whole.unionByName(reader.fetch(_in_context(described.withColumn("lines", _line_ends()).drop("content"))))
+
+
+def _in_context(described: DataFrame) -> DataFrame:
+    """Turn what each block says of itself, with its number of ``lines``, into what holds for it in its file."""
+    in_order = Window.partitionBy(*_FILE).orderBy("block_no")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = described.withColumn("lines_before", F.sum("lines").over(in_order) - F.col("lines")).drop("lines")
+    return placed.withColumns(
         {
             "is_readable": F.every("is_readable").over(whole_file),
             "header": F.first("header", ignorenulls=True).over(whole_file),
             "header_line_no": F.min(F.col("lines_before") + F.col("header_line_no")).over(whole_file),
         }
     )
-    return whole.unionByName(reader.fetch(in_context))
+
+
+def _pieced_together(blocks: DataFrame) -> DataFrame:
+    """One row for each file that has several fetched blocks."""
+    files = blocks.groupBy(*LISTING_COLUMNS).agg(
+        F.min(FAULT).alias("block_fault"),
+        F.every("is_readable").alias("is_readable"),
+        (F.some("has_two_lines") | (F.count("header") > 1)).alias("has_two_lines"),
+    )
+    merged = {FAULT: F.coalesce("block_fault", FAULT), "is_readable": F.col("is_readable") & F.isnull(FAULT)}
+    return with_checksum(files, tolerant=True).withColumns(merged).drop("block_fault")
+
+
+def _status(has_records: Column) -> Column:
+    return F.when(~F.col("is_readable"), ERROR).when(has_records, LOADED).otherwise(EMPTY)
+
+
+def _line_ends() -> Column:
+    return F.regexp_count(_text(), F.lit(_LINE_END))
 
 
 def _describe(blocks: DataFrame) -> DataFrame:

@@ -7,13 +7,17 @@ join a listing like any table, and then read, checksum or move the files that re
 
 import hashlib
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseline.functions.file_names import is_feed_file
+from doseline.scratch import materialize
 from doseline.session import parallelism, spread
 from doseline.sources.storage import FileRow, Folder, for_each_file, map_files
 
@@ -26,6 +30,7 @@ RECEIPTS = "_receipts"
 MAX_BLOCK_BYTES_SETTING = "spark.doseline.maxBlockBytes"
 DEFAULT_MAX_BLOCK_BYTES = 8 * 2**20
 
+_PAGE_FILES = 10_000
 _MIN_BLOCK_BYTES = 2**20
 _BYTES_PER_TASK = 128 * 2**20
 _OPEN_COST_BYTES = 2**14
@@ -36,18 +41,28 @@ _LINE_END = re.compile(rb"\r\n?|\n")
 
 def list_files(spark: SparkSession, location: str, recursive: bool = False) -> DataFrame:
     """The listing of a folder; empty if the folder is missing. Like Spark's file index, it touches no contents."""
+    return snapshot(list_for_each_row(spark.range(1, numPartitions=1), location, recursive), location)
+
+
+def list_for_each_row(rows: DataFrame, location: str, recursive: bool = False) -> DataFrame:
+    """What is in a folder whenever a task comes to one of the ``rows``. The task hands it on page by page."""
     folder = Folder(location)
-    found = folder.files(recursive)
-    paths = [f"{folder.location}/{path}".rpartition("/") for path in found]
-    columns = [
-        pa.array([parent for parent, _, _ in paths], pa.string()),
-        pa.array([name for _, _, name in paths], pa.string()),
-        pa.array([info.size for info in found.values()], pa.int64()),
-        pa.array([info.mtime_ns // 1000 for info in found.values()], pa.timestamp("us")),
-    ]
-    schema = "location string, file_name string, file_size bigint, received_at timestamp_ntz"
-    listing = spark.createDataFrame(pa.table(columns, names=LISTING_COLUMNS), schema)
-    if not (folder / RECEIPTS).files():
+
+    def list_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (file for batch in batches for _ in range(batch.num_rows) for file in folder.files(recursive))
+        while page := list(islice(found, _PAGE_FILES)):
+            paths, sizes, times = zip(*page)
+            parents, _, names = zip(*[f"{folder.location}/{path}".rpartition("/") for path in paths])
+            columns = pa.array(parents), pa.array(names), pa.array(sizes), pa.array(times, pa.timestamp("us"))
+            yield pa.record_batch(list(columns), names=LISTING_COLUMNS)
+
+    return rows.mapInArrow(list_pages, "location string, file_name string, file_size bigint, received_at timestamp_ntz")
+
+
+def snapshot(found: DataFrame, location: str) -> DataFrame:
+    """Store what ``list_for_each_row`` finds in the shared folder, which makes it a listing."""
+    spark, folder, listing = found.sparkSession, Folder(location), materialize(found)
+    if not any((folder / RECEIPTS).files()):
         return listing
     receipts = spark.read.parquet((folder / RECEIPTS).location)
     noted = receipts.groupBy("file_name", "file_size").agg(F.max("received_at").alias("noted_at"))
@@ -60,9 +75,9 @@ def list_feed_files(spark: SparkSession, location: str) -> DataFrame:
     return list_files(spark, location).where(is_feed_file())
 
 
-def with_checksum(files: DataFrame) -> DataFrame:
+def with_checksum(files: DataFrame, tolerant: bool = False) -> DataFrame:
     """Add ``checksum``, the SHA-256 of each file in hex. Files are streamed, so they may have any size."""
-    return map_files(spread(files), _digest, "checksum").withColumn("checksum", F.lower(F.hex("checksum")))
+    return map_files(spread(files), _digest, "checksum", tolerant).withColumn("checksum", F.lower(F.hex("checksum")))
 
 
 def move_files(files: DataFrame, target: str, new_name: str = "file_name") -> None:
@@ -71,20 +86,37 @@ def move_files(files: DataFrame, target: str, new_name: str = "file_name") -> No
     for_each_file(spread(files), lambda file: Folder(file["location"]).move(file["file_name"], folder, file[new_name]))
 
 
+def try_to_move(files: DataFrame, target: Column) -> DataFrame:
+    """Move each listed file into the existing folder ``target``, and add the ``fault`` that stopped it, if any.
+
+    A file that has been replaced since it was listed stays, as nobody has read it yet.
+    """
+
+    def move(file: FileRow) -> None:
+        folder = Folder(file["location"])
+        if not folder.holds_another(file["file_name"], file["file_size"], file["received_at"]):
+            folder.move(file["file_name"], Folder(file["target"]))
+
+    moved = map_files(spread(files.withColumn("target", target)), move, "nothing", tolerant=True)
+    return materialize(moved.drop("target", "nothing"))
+
+
 @dataclass(frozen=True)
 class BlockReader:
     """Reads listed files as *blocks* of whole lines, so that many tasks share a large file.
 
     A block is a row of the listing with its ``block_no``, from 0, and its ``content``. It holds the lines that start
-    in its stretch of the file. Every file has at least one block, even an empty file.
+    in its stretch of the file. Every file has at least one block, even an empty file. A ``tolerant`` reader gives a
+    block that cannot be fetched a ``fault`` in place of content.
     """
 
     block_bytes: int
     tasks: int
     splits_files: bool
+    tolerant: bool
 
     @classmethod
-    def sized_for(cls, files: DataFrame) -> "BlockReader":
+    def sized_for(cls, files: DataFrame, tolerant: bool = False) -> "BlockReader":
         spark = files.sparkSession
         sizes = files.agg(F.sum(F.col("file_size") + _OPEN_COST_BYTES), F.max("file_size")).first()
         total, largest = (size or 0 for size in sizes)
@@ -93,7 +125,7 @@ class BlockReader:
         block_bytes = min(limit, max(_MIN_BLOCK_BYTES, total // cores))
         # A small load uses few tasks, so that it does not become as many small files as there are cores.
         tasks = max(1, min(cores, total // block_bytes), total // _BYTES_PER_TASK)
-        return cls(block_bytes, tasks, splits_files=largest > block_bytes)
+        return cls(block_bytes, tasks, largest > block_bytes, tolerant)
 
     def blocks(self, files: DataFrame) -> DataFrame:
         last_block = F.greatest(F.ceil(F.col("file_size") / self.block_bytes) - 1, F.lit(0))
@@ -101,8 +133,8 @@ class BlockReader:
 
     def fetch(self, blocks: DataFrame) -> DataFrame:
         """Add ``content`` to rows that name a block."""
-        block_bytes = self.block_bytes
-        return map_files(blocks.repartition(self.tasks), lambda block: _read_block(block, block_bytes), "content")
+        read = partial(_read_block, block_bytes=self.block_bytes)
+        return map_files(blocks.repartition(self.tasks), read, "content", self.tolerant)
 
 
 def read_blocks(files: DataFrame) -> DataFrame:

@@ -2,30 +2,34 @@
 
 Spark's own file sources cannot move, name or checksum a file, and they do not see empty files or names that start
 with ``_`` or ``.``. A landing area needs all of that, so it is reached through Arrow's file systems. A location is a
-local or mounted path, or a full URI (``file:``, ``hdfs://``, ``s3a://``, ``gs://``, ``abfs://``).
+full URI (``file:``, ``hdfs://``, ``s3a://``, ``gs://``, ``abfs://``), or a path on the cluster's default file system.
 """
 
 import os
+import posixpath
 import re
 import sys
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 # Tasks take the code of this package along, so it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 FileRow = dict[str, Any]
 
+FAULT = "fault"
+
 _BATCH_BYTES = 4 * 2**20
+_ATTEMPTS = 3
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
 
@@ -43,6 +47,17 @@ class _Connections(dict):
 _connections = _Connections()
 
 
+def _qualified(location: str) -> str:
+    """A path without a scheme placed on the default file system, where Spark's own readers would look for it."""
+    context = SparkContext._active_spark_context
+    if context is None or _URI.fullmatch(location):
+        return location
+    default = context._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if default.startswith("file:"):
+        return location
+    return default.removesuffix("/") + posixpath.join("/user", context.sparkUser(), location)
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a location. As in Hadoop, the path is taken literally, not URL-decoded."""
     uri = _URI.fullmatch(location)
@@ -53,11 +68,15 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return system, root_path.rstrip("/") + (uri["path"] or "")
 
 
+def _microseconds(moment: datetime) -> int:
+    return (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, location: str | os.PathLike):
-        location = os.fspath(location).rstrip("/")
+        location = _qualified(os.fspath(location).rstrip("/"))
         self._system, self._path = _resolve(location)
         self.location = f"file:{self._path}" if isinstance(self._system, fs.LocalFileSystem) else location
 
@@ -86,10 +105,25 @@ class Folder:
         self._system.create_dir(self._path)
         return self
 
-    def files(self, recursive: bool = False) -> dict[str, fs.FileInfo]:
-        """The files in the folder by their relative paths; none if the folder is missing."""
-        found = self._system.get_file_info(fs.FileSelector(self._path, allow_not_found=True, recursive=recursive))
-        return {info.path[len(self._path) + 1 :]: info for info in found if info.is_file}
+    def files(self, recursive: bool = False) -> Iterator[tuple[str, int, int]]:
+        """Each file's relative path, size and modification time in microseconds; none if the folder is missing."""
+        if recursive or not isinstance(self._system, fs.LocalFileSystem):
+            selector = fs.FileSelector(self._path, allow_not_found=True, recursive=recursive)
+            for info in self._system.get_file_info(selector):
+                if info.is_file:
+                    yield info.path[len(self._path) + 1 :], info.size, info.mtime_ns // 1000
+        elif os.path.isdir(self._path):
+            # Unlike Arrow, this goes through a folder without holding all of its entries.
+            with os.scandir(self._path) as entries:
+                for entry in filter(os.DirEntry.is_file, entries):
+                    with suppress(FileNotFoundError):
+                        yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
+
+    def holds_another(self, name: str, size: int, modified: datetime) -> bool:
+        """Whether the name now belongs to a file other than the one that was listed with this size and time."""
+        info = self._system.get_file_info(self._file(name))
+        is_retimed = info.is_file and self.can_set_times() and info.mtime_ns // 1000 != _microseconds(modified)
+        return is_retimed or (info.is_file and info.size != size)
 
     def has_file(self, name: str) -> bool:
         return self._system.get_file_info(self._file(name)).is_file
@@ -117,8 +151,7 @@ class Folder:
         with self._system.open_output_stream(via._file(draft), compression=None) as file:
             yield file
         if modified is not None and self.can_set_times():
-            nanos = (modified - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000
-            os.utime(via._file(draft), ns=(nanos, nanos))
+            os.utime(via._file(draft), ns=(_microseconds(modified) * 1000,) * 2)
         via.move(draft, self, name)
 
     def write_text(self, name: str, text: str) -> None:
@@ -128,28 +161,59 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """A new hidden subfolder for files in the making, which is removed again afterwards."""
-        staged = (self / f"_staging-{uuid.uuid4().hex}").create()
+        staged = OwnFolder(self, "_staging")
         try:
-            yield staged
+            yield Folder(staged.location).create()
         finally:
-            self._system.delete_dir(staged._path)
+            staged.remove()
+
 
+class OwnFolder:
+    """A subfolder under a random name that this run has chosen. No other kind of folder is ever removed."""
 
-def map_files(files: DataFrame, read: Callable[[FileRow], bytes], column: str) -> DataFrame:
-    """Add a binary ``column`` with what ``read`` returns for each row. Tasks hand results on every few megabytes."""
+    def __init__(self, parent: Folder | str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.location = f"{parent if isinstance(parent, str) else parent.location}/{self.name}"
+
+    def remove(self) -> None:
+        system, path = _resolve(self.location)
+        with suppress(FileNotFoundError):
+            system.delete_dir(path)
+
+
+def map_files(
+    files: DataFrame, read: Callable[[FileRow], bytes | None], column: str, tolerant: bool = False
+) -> DataFrame:
+    """Add a binary ``column`` with what ``read`` returns for each row. Tasks hand results on every few megabytes.
+
+    A file is tried three times. If it still fails, so does the task, unless ``tolerant``: then its value is null, and
+    a further column ``fault`` says why.
+    """
+
+    def attempt(row: FileRow, attempts_left: int = _ATTEMPTS) -> tuple[bytes | None, str | None]:
+        try:
+            return read(row), None
+        except OSError as error:
+            if attempts_left > 1:
+                return attempt(row, attempts_left - 1)
+            if tolerant:
+                return None, f"{type(error).__name__}: {error}"
+            raise
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results, size = [], 0
             for done, row in enumerate(batch.to_pylist(), start=1):
-                results.append(read(row))
-                size += len(results[-1])
+                results.append(attempt(row))
+                size += len(results[-1][0] or b"")
                 if size >= _BATCH_BYTES or done == batch.num_rows:
-                    rows = batch.slice(done - len(results), len(results))
-                    yield rows.append_column(column, pa.array(results, pa.binary()))
+                    rows, (values, faults) = batch.slice(done - len(results), len(results)), zip(*results)
+                    rows = rows.append_column(column, pa.array(values, pa.binary()))
+                    yield rows.append_column(FAULT, pa.array(faults, pa.string())) if tolerant else rows
                     results, size = [], 0
 
-    return files.mapInArrow(read_batches, StructType([*files.schema, StructField(column, BinaryType())]))
+    added = [StructField(column, BinaryType()), *[StructField(FAULT, StringType())] * tolerant]
+    return files.mapInArrow(read_batches, StructType([*files.schema, *added]))
 
 
 def for_each_file(files: DataFrame, act: Callable[[FileRow], None]) -> None:

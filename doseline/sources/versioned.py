@@ -3,20 +3,26 @@
 Plain Parquet cannot be overwritten while it is read, and an overwrite that stops halfway loses data. So an update
 here writes new folders, and then publishes a small file that names the folders now making up the table. Until then
 readers see the old version, and an update that stopped can simply be run again. There must be one writer at a time.
-Nothing is deleted; folders that the latest version does not name can be expired by the storage's own rules.
+
+A writer removes what it wrote itself once none of its last few versions needs it, so a long-running job takes bounded
+space. What earlier runs left behind stays. Never expire that by age, as current days can lie in old folders; only the
+folders under ``data`` that the latest version does not name may go.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import deque
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doseline.functions.text import sql_literal
 from doseline.session import one_listing_task_per_core, session_setting
-from doseline.sources.storage import Folder
+from doseline.sources.storage import Folder, OwnFolder
 
 _WHOLE_TABLE = "all"
 
@@ -26,67 +32,108 @@ class Version:
     """One published state of a table.
 
     ``folders`` maps each day, in ISO form, to the folder with its rows. ``note`` is the writer's own bookkeeping,
-    which is published together with the data.
+    which is published together with the data. ``buckets`` is the column and the count of a bucketed table.
     """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
+    buckets: tuple[str, int] | None = None
 
 
 class VersionedTable:
     """A table at ``location`` that is replaced either as a whole or day by day, but not both."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, versions_kept: int = 8):
         self.spark = spark
         self._root = Folder(location)
         self._versions = self._root / "versions"
+        self._own_folders: list[OwnFolder] = []
+        self._needed_names: deque[set[str]] = deque(maxlen=versions_kept)
 
     def version(self) -> Version:
         """The latest version; number 0 if nothing has been published."""
-        published = [name for name in self._versions.files() if name.endswith(".json")]
-        return Version(**json.loads(self._versions.read_text(max(published)))) if published else Version()
+        latest = max((path for path, *_ in self._versions.files(recursive=True) if path.endswith(".json")), default="")
+        folder, _, name = latest.rpartition("/")
+        return Version(**json.loads((self._versions / folder).read_text(name))) if latest else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The latest version, or only some days of it. Later updates do not change the result."""
+        """The latest version, or only some days of it. It stays as it is for as long as it is among those kept."""
         version = self.version()
         if version.number == 0:
             raise FileNotFoundError(f"No table has been published at {self._root.location}")
-        chosen = [folder for day, folder in version.folders.items() if days is None or day in days]
-        with one_listing_task_per_core(self.spark):
-            reader = self.spark.read.schema(StructType.fromJson(version.schema))
-            return reader.parquet(*[f"{self._root.location}/{folder}" for folder in chosen])
+        schema = StructType.fromJson(version.schema)
+        paths = [path for day, path in version.folders.items() if days is None or day in days]
+        chosen = [f"{self._root.location}/{path}" for path in paths]
+        if not version.buckets:
+            with one_listing_task_per_core(self.spark):
+                return self.spark.read.schema(schema).parquet(*chosen)
+        with _passing_table_name(self.spark) as name:
+            layout = "USING parquet CLUSTERED BY ({}) INTO {} BUCKETS".format(*version.buckets)
+            columns = schema.toNullable().toDDL()
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) {layout} LOCATION {sql_literal(*chosen)}")
+            return self.spark.table(name)
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
-        folder = self._new_folder()
+        folder = self._new_folder("data")
         rows.write.parquet((self._root / folder).location)
         self._publish(rows, {_WHOLE_TABLE: folder}, note)
 
+    def replace_bucketed(self, rows: DataFrame, key: str, buckets: int, order: str, note: dict | None = None) -> None:
+        """Make ``rows`` the whole table, in one sorted file per hash bucket of ``key``. Joins on that key then leave
+        the table where it is."""
+        folder = self._new_folder("data")
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(order)
+        with _passing_table_name(self.spark) as name:
+            writer.saveAsTable(name, "parquet", path=(self._root / folder).location)
+        self._publish(rows, {_WHOLE_TABLE: folder}, note, (key, buckets))
+
     def replace_days(self, rows: DataFrame, day: Column, days: Collection[str], note: dict | None = None) -> None:
         """Drop the given ``days`` and put ``rows`` in, filed by ``day``. Other days are neither read nor written.
 
         Rebalancing gives small days one file each and splits a day that is too large for one task.
         """
-        folder = self._new_folder()
+        folder = self._new_folder("data")
         filed = rows.withColumn("_day", day).hint("rebalance", F.col("_day"))
         # Many small days are few bytes but many files, so they must not be merged into a single task.
         with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
             filed.write.partitionBy("_day").parquet((self._root / folder).location)
-        subfolders = {path.partition("/")[0] for path in (self._root / folder).files(recursive=True) if "/" in path}
+        subfolders = {path.partition("/")[0] for path, *_ in (self._root / folder).files(recursive=True)}
         written = {name.removeprefix("_day="): f"{folder}/{name}" for name in subfolders if name.startswith("_day=")}
         kept = {name: path for name, path in self.version().folders.items() if name not in days}
         if overlap := kept.keys() & written.keys():
             raise ValueError(f"Rows fall on stored days that are not being replaced: {sorted(overlap)}")
         self._publish(rows, kept | written, note)
 
-    def _new_folder(self) -> str:
-        return f"data/{self.version().number + 1:010d}-{uuid.uuid4().hex}"
-
-    def _publish(self, rows: DataFrame, folders: dict[str, str], note: dict | None) -> None:
-        version = Version(self.version().number + 1, rows.schema.jsonValue(), folders, note or {})
-        self._versions.write_text(f"{version.number:010d}.json", json.dumps(asdict(version), sort_keys=True))
+    def _new_folder(self, parent: str) -> str:
+        self._own_folders.append(OwnFolder(self._root / parent, f"{self.version().number + 1:010d}"))
+        return f"{parent}/{self._own_folders[-1].name}"
+
+    def _publish(
+        self, rows: DataFrame, folders: dict[str, str], note: dict | None, buckets: tuple[str, int] | None = None
+    ) -> None:
+        version = Version(self.version().number + 1, rows.schema.jsonValue(), folders, note or {}, buckets)
+        published_in = self._new_folder("versions")
+        (self._root / published_in).write_text("version.json", json.dumps(asdict(version), sort_keys=True))
+
+        self._needed_names.append({path.split("/")[1] for path in (published_in, *folders.values())})
+        needed = set().union(*self._needed_names)
+        for folder in self._own_folders:
+            if folder.name not in needed:
+                folder.remove()
+        self._own_folders = [folder for folder in self._own_folders if folder.name in needed]
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. Dropping an external table there leaves its files alone."""
+    name = f"default.bucketed_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

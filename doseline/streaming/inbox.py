@@ -1,143 +1,180 @@
-"""Loading each file that arrives in the inbox exactly once.
+"""Keeping an inbox empty: each delivery is loaded exactly once, logged, audited and moved on.
 
 Senders must upload under another ending and then rename to ``.csv``, so that no file is read while it grows.
 """
 
+import json
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doseline.deliveries.file_log import FileLog, end_entries, start_entries
-from doseline.functions.file_names import FEED_SUFFIX
+from doseline.deliveries.file_log import FAILED, FileLog, end_entries, start_entries
+from doseline.functions.file_names import is_feed_file
 from doseline.functions.times import time_literal, utc_now
-from doseline.jobs.ingest import examine, record_audit, records_of
+from doseline.jobs.ingest import record_audit, time_after
 from doseline.lake.catalog import Lake
 from doseline.lake.tables import FILE_AUDIT, RAW
 from doseline.layout import LINEAGE
-from doseline.scratch import checkpoint
-from doseline.sources.feed_reader import ERROR
-from doseline.sources.folders import list_feed_files, move_files
-from doseline.sources.storage import Folder
+from doseline.operators.ranking import last_per_key
+from doseline.operators.sequences import with_neighbours
+from doseline.operators.stacking import stack
+from doseline.scratch import checkpoint, materialize, passing_scratch, scratch_location
+from doseline.session import small_table
+from doseline.sources.feed_reader import ERROR, FetchedFiles
+from doseline.sources.folders import list_feed_files, list_for_each_row, snapshot, try_to_move, with_checksum
+from doseline.sources.storage import FAULT, Folder
 from doseline.streaming.running import DEFAULT_POLL_SECONDS, start_stream
 
-DEFAULT_FILES_PER_BATCH = 50_000
+ARCHIVED = "archived"
 
 # What tells one delivery from another of the same name.
 _DELIVERY = ["file_name", "received_at", "file_size"]
-_OPEN_LOAD = "open_load"
+_PROGRESS = "progress.json"
 
 
-def arriving_files(spark: SparkSession, inbox: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """A stream of the ``file_name`` of each new feed file, however old its modification time.
+def watch_folder(
+    spark: SparkSession, folder: str, consume: Callable[[DataFrame], object], poll_seconds: float | None
+) -> StreamingQuery:
+    """Start a stream whose every batch is the listing of the feed files that wait in a folder.
 
-    Only names are streamed. Contents are read per batch, in blocks, so a file may be larger than a task. Spark
-    leaves out files that are empty or hidden.
+    ``consume`` must move the files away when it is done with them, so the folder itself is the stream's progress and a
+    batch costs what its own files cost. Spark's file source is of no use here: it never shows empty files, names that
+    start with ``_`` or ``.``, or a name that it has seen before.
     """
-    files = spark.readStream.load(
-        Folder(inbox).create().location,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp_ltz, length bigint, content binary",
-        pathGlobFilter=f"*{FEED_SUFFIX}",
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge="100000d",
-    )
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"))
-
-
-def files_of_batch(listing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Those of the listed files that a batch of ``arriving_files`` names, and those that no batch ever will."""
-    is_never_named = (F.col("file_size") == 0) | F.rlike("file_name", F.lit(r"\A[._]"))
-    # A semi join, because Spark names all files of a batch twice when one has a pattern character in its name.
-    named = listing.where(~is_never_named).join(batch, "file_name", "left_semi")
-    return named.unionByName(listing.where(is_never_named))
+    polls = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    files = list_for_each_row(polls, folder).where(is_feed_file())
+    progress = scratch_location(spark, "polls")
+    return start_stream(files, lambda found: consume(snapshot(found, folder)), progress, poll_seconds)
 
 
 class InboxLoader:
-    """Loads the feed files of one ``inbox`` into a lake that has been set up. ``state`` is a folder of its own.
+    """Loads the feed files of one ``inbox`` into a lake that has been set up, and moves them to the ``archive`` or, if
+    they are not valid UTF-8, to ``failed``. These and its own ``state`` are by default folders in the lake.
 
-    A delivery counts as done once it has its row in the audit table, which is the last thing that a load writes.
-    The load's time is noted before anything else. If the job dies in between, the next start repeats the load under
-    that time and leaves out the rows and log entries that were already stored.
+    A file that is gone, or cannot be opened or moved, gets an error in the log and is tried again at the next turn.
+
+    A load's time is noted before anything is stored, and its audit rows come last. If the job dies in between, the
+    next turn repeats the load under that time and leaves out what was already stored. Only audited files are moved.
+    While one of them may still be in the inbox, the audit table is consulted so as not to load it again.
     """
 
-    def __init__(self, lake: Lake, inbox: str, state: str | None = None):
+    def __init__(
+        self, lake: Lake, inbox: str, archive: str | None = None, failed: str | None = None, state: str | None = None
+    ):
         self.lake = lake
         self.inbox = inbox
+        self.archive = (Folder(archive) if archive else lake.folder / "archive").create().location
+        self.failed = (Folder(failed) if failed else lake.folder / "failed").create().location
         self.log = FileLog.of(lake)
         self._state = Folder(state) if state else lake.folder / "inbox_state"
 
-    def watch(
-        self, poll_seconds: float | None = DEFAULT_POLL_SECONDS, files_per_batch: int = DEFAULT_FILES_PER_BATCH
-    ) -> StreamingQuery:
-        """Start loading files as they arrive. They stay in the inbox until a ``drain`` moves them on."""
-        self._finish_open_load()
-        return start_stream(
-            arriving_files(self.lake.spark, self.inbox, files_per_batch),
-            lambda batch: self._load(files_of_batch(self._listing(), batch)),
-            (self._state / "checkpoint").location,
-            poll_seconds,
-        )
-
-    def drain(self, archive: str, failed: str) -> None:
-        """Load what is in the inbox now, move it to ``archive`` or, if it cannot be read, to ``failed``, and return."""
-        if self._listing().isEmpty():
-            return
-        self.watch(poll_seconds=None)
-        # The stream remembers names, so it passes over a new delivery under the name of one that was drained before.
-        self._load(self._listing())
-
-        audited = self._audited().select(*_DELIVERY, "checksum", "status")
-        done = checkpoint(self._listing().join(audited, _DELIVERY).distinct())
-        readable = done.where(F.col("status") != ERROR)
-        self.log.append(end_entries(readable, utc_now()))
-        move_files(readable, archive)
-        move_files(done.where(F.col("status") == ERROR), failed)
+    def watch(self, poll_seconds: float | None = DEFAULT_POLL_SECONDS) -> StreamingQuery:
+        """Start taking files as they arrive."""
+        return watch_folder(self.lake.spark, self.inbox, self.take, poll_seconds)
+
+    def drain(self) -> DataFrame:
+        """``take`` what is in the inbox now."""
+        return self.take(list_feed_files(self.lake.spark, self.inbox))
+
+    @passing_scratch()
+    def take(self, listing: DataFrame) -> DataFrame:
+        """Load and move on the files of a whole listing of the inbox.
+
+        Returns each ``file_name`` with its ``outcome``, archived or error, and any ``error_message``.
+        """
+        progress, to_move, results = self._progress(), [], []
+        if "open_load" in progress:
+            for table in (RAW, FILE_AUDIT):
+                self.lake.recover(table)
+        if "unmoved_since" in progress:
+            audited = self._catch_up_on_log(listing, progress["unmoved_since"])
+            to_move.append(listing.join(audited, _DELIVERY))
+            listing = materialize(listing.join(audited, _DELIVERY, "left_anti"))
+        if not listing.isEmpty():
+            fetched = self._load(listing, progress)
+            to_move.append(fetched.where(F.isnull(FAULT)).drop(FAULT))
+            results.append(fetched.where(F.isnotnull(FAULT)))
+        if not to_move:
+            return small_table(self.lake.spark, [], "file_name string, outcome string, error_message string")
+
+        self._note(open_load=None)
+        moved = try_to_move(stack(to_move), F.when(F.col("status") == ERROR, self.failed).otherwise(self.archive))
+        ended = stack([moved, *results]).withColumn("error_message", F.coalesce("error_message", FAULT))
+        self.log.append(end_entries(ended, time_after(self._progress()["last_load"])))
+        if moved.where(F.isnotnull(FAULT)).isEmpty():
+            self._note(unmoved_since=None)
+        outcome = F.when(F.isnull("error_message"), ARCHIVED).otherwise(ERROR).alias("outcome")
+        return checkpoint(ended.select("file_name", outcome, "error_message"))
+
+    def report(self, runs: Sequence[DataFrame]) -> DataFrame:
+        """The results of successive drains, numbered from 1, with the rows now stored under each file's name."""
+        numbered = stack([run.select(F.lit(run_no).alias("run_no"), "*") for run_no, run in enumerate(runs, start=1)])
+        stored = self.lake[RAW].groupBy(F.col("_source_file").alias("file_name")).count()
+        stored_records = F.zeroifnull("count").alias("stored_records")
+        return numbered.join(stored, "file_name", "left").select(*numbered.columns, stored_records)
 
     def outcomes(self) -> DataFrame:
-        """The stored ``status``, ``record_count`` and ``error_message`` of every file taken in so far."""
-        return self._audited().select("file_name", "status", "record_count", "error_message")
+        """The stored ``status``, ``record_count`` and ``error_message`` of every delivery so far. One that could not
+        be fetched yet has no audit row, and appears with its latest error from the log."""
+        failures = self.log.entries().where(F.col("event") == FAILED).join(self._audited(), "message_id", "left_anti")
+        unfetched = last_per_key(failures, ["message_id"], ["timestamp"])
+        audited = self._audited().select("file_name", "status", "record_count", "error_message")
+        return audited.union(unfetched.select("filename", F.lit(ERROR), F.lit(0), "error"))
+
+    def deliveries(self) -> DataFrame:
+        """Each name's audited deliveries in order, with the rows that the raw table holds of each now, and the
+        checksum of the file that the archive has under that name."""
+        audited = self._audited().select("file_name", "processed_at", "checksum", "status")
+        numbered = with_neighbours(audited, ["file_name"], ["processed_at"], ["checksum"])
+        load = F.col("_source_file").alias("file_name"), F.col("_loaded_at").alias("processed_at")
+        stored = self.lake[RAW].groupBy(*load).agg(F.count("*").alias("record_count"))
+        archived = with_checksum(list_feed_files(self.lake.spark, self.archive))
+        return (
+            numbered.join(stored, ["file_name", "processed_at"], "left")
+            .join(archived.selectExpr("file_name", "checksum AS archive_checksum"), "file_name", "left")
+            .withColumns({"delivery_no": F.col("position").cast("int"), "record_count": F.zeroifnull("record_count")})
+            .select("file_name", "delivery_no", "checksum", "status", "record_count", "archive_checksum")
+        )
 
     def _audited(self) -> DataFrame:
         return self.lake[FILE_AUDIT].withColumnRenamed("filename", "file_name")
 
-    def _listing(self) -> DataFrame:
-        return list_feed_files(self.lake.spark, self.inbox)
-
-    def _not_yet_done(self, files: DataFrame) -> DataFrame:
-        # Cutting the audit table down to these files first keeps it out of the shuffle when they are few.
-        return files.join(self._audited().join(files, _DELIVERY, "left_semi"), _DELIVERY, "left_anti")
-
-    def _finish_open_load(self) -> None:
-        noted = self._state.read_text(_OPEN_LOAD) if self._state.has_file(_OPEN_LOAD) else ""
-        if not noted:
-            return
-        # A killed write leaves the output of its finished tasks behind, and the next write to the same folder
-        # publishes it. Empty writes make that happen now, before looking at what is stored.
-        for table in (RAW, FILE_AUDIT):
-            self.lake.append(table, self.lake[table].limit(0))
-        self.log.append(self.log.entries().limit(0))
-        self._load(self._listing(), resumed_at=datetime.fromisoformat(noted))
-        self._state.write_text(_OPEN_LOAD, "")
-
-    def _load(self, files: DataFrame, resumed_at: datetime | None = None) -> None:
-        files = checkpoint(self._not_yet_done(files))
-        if files.isEmpty():
-            return
-        loaded_at = resumed_at or utc_now()
-        self._state.write_text(_OPEN_LOAD, loaded_at.isoformat())
-
-        examined = examine(files)
-        records = records_of(examined, loaded_at)
-        failures = end_entries(examined.where(F.col("status") == ERROR), max(loaded_at, utc_now()))
-        entries = start_entries(examined, loaded_at).union(failures)
-        if resumed_at:
-            stored = self.lake[RAW].where(F.col("_loaded_at") == time_literal(loaded_at))
-            records = records.join(stored, list(LINEAGE), "left_anti")
-            entries = entries.join(self.log.entries(), ["message_id", "event"], "left_anti").select(*entries.columns)
-
+    def _progress(self) -> dict[str, datetime]:
+        """The time of the ``last_load``, that of an ``open_load``, and since when audited files may be unmoved."""
+        noted = json.loads(self._state.read_text(_PROGRESS)) if self._state.has_file(_PROGRESS) else {}
+        return {name: datetime.fromisoformat(time) for name, time in noted.items()}
+
+    def _note(self, **changes: datetime | None) -> None:
+        noted = {name: time.isoformat() for name, time in (self._progress() | changes).items() if time}
+        self._state.write_text(_PROGRESS, json.dumps(noted))
+
+    def _load(self, listing: DataFrame, progress: dict[str, datetime]) -> DataFrame:
+        """Store the records, start entries and audit rows of the listed files; returns them as fetched."""
+        loaded_at = progress.get("open_load") or time_after(progress.get("last_load"))
+        self._note(open_load=loaded_at, last_load=loaded_at, unmoved_since=progress.get("unmoved_since", loaded_at))
+        fetched = FetchedFiles(listing)
+        records, entries = fetched.records(time_literal(loaded_at)), start_entries(fetched.files, loaded_at)
+        if "open_load" in progress:
+            records = records.join(self.lake.between(RAW, loaded_at, loaded_at), list(LINEAGE), "left_anti")
+            entries = self._not_logged(entries, loaded_at)
         self.lake.append(RAW, records)
         self.log.append(entries)
-        record_audit(self.lake, examined, loaded_at)
-        self._state.write_text(_OPEN_LOAD, "")
+        record_audit(self.lake, fetched.files.where(F.isnull(FAULT)), loaded_at)
+        return fetched.files
+
+    def _catch_up_on_log(self, listing: DataFrame, since: datetime) -> DataFrame:
+        """Log the end of the deliveries that left the inbox just before a stop; returns all audited ``since`` then."""
+        audited = self._audited().where(F.col("processed_at") >= time_literal(since))
+        audited = materialize(audited.select(*_DELIVERY, "checksum", "status", "error_message").distinct())
+        gone = audited.join(listing, _DELIVERY, "left_anti")
+        self.log.append(self._not_logged(end_entries(gone, max(since, utc_now())), since))
+        return audited
+
+    def _not_logged(self, entries: DataFrame, since: datetime) -> DataFrame:
+        # An empty write publishes what a killed one had finished.
+        self.log.append(entries.limit(0))
+        logged = self.log.entries().where(F.col("log_date") >= since.date())
+        return entries.join(logged, ["message_id", "event"], "left_anti").select(*entries.columns)

@@ -12,31 +12,30 @@ from doseline.incremental.events import EventStore
 from doseline.incremental.summaries import DailySummary
 from doseline.plans.marts import dose_measures
 from doseline.plans.refine import with_date
-from doseline.scratch import checkpoint
-from doseline.sources.feed_reader import read_records
-from doseline.sources.folders import list_feed_files
-from doseline.streaming.inbox import DEFAULT_FILES_PER_BATCH, arriving_files, files_of_batch
+from doseline.sources.feed_reader import FetchedFiles
+from doseline.sources.folders import try_to_move
+from doseline.sources.storage import FAULT, Folder
+from doseline.streaming.inbox import watch_folder
 from doseline.streaming.running import DEFAULT_POLL_SECONDS, start_stream
 
 
 def merge_arriving_files(
-    events: EventStore,
-    inbox: str,
-    stream_checkpoint: str,
-    poll_seconds: float | None = DEFAULT_POLL_SECONDS,
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    events: EventStore, inbox: str, archive: str, poll_seconds: float | None = DEFAULT_POLL_SECONDS
 ) -> StreamingQuery:
-    """Start merging the inbox's files into the stored ``events`` as they arrive.
+    """Start merging the inbox's files into the stored ``events`` as they arrive, and then moving them to ``archive``.
 
-    A file's receipt time serves as its load time, so the result does not depend on how files fall into batches.
+    A file's receipt time serves as its load time, so the result does not depend on how files fall into batches. A file
+    that cannot be fetched or moved stays for the next batch.
     """
-    spark = events.spark
+    target = F.lit(Folder(archive).create().location)
 
-    def merge(batch: DataFrame) -> None:
-        files = checkpoint(files_of_batch(list_feed_files(spark, inbox), batch))
-        events.merge(read_records(files, loaded_at=F.col("received_at")))
+    def merge(listing: DataFrame) -> None:
+        if not listing.isEmpty():
+            fetched = FetchedFiles(listing)
+            events.merge(fetched.records(loaded_at=F.col("received_at")))
+            try_to_move(fetched.files.where(F.isnull(FAULT)).drop(FAULT), target)
 
-    return start_stream(arriving_files(spark, inbox, files_per_batch), merge, stream_checkpoint, poll_seconds)
+    return watch_folder(events.spark, inbox, merge, poll_seconds)
 
 
 def daily_site_counts(events: DataFrame) -> DataFrame:

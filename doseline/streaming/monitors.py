@@ -1,5 +1,4 @@
-"""Monitors on the quality of incoming records and on deliveries that hang. Both are streaming aggregations, whose
-state Spark restores from the checkpoint."""
+"""Monitors on the quality of incoming records and on deliveries that hang."""
 
 from datetime import datetime
 
@@ -10,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from doseline.deliveries.messages import log_entries, progress_measures
 from doseline.functions.file_names import sender_of
 from doseline.functions.times import day_of, time_literal
+from doseline.incremental.keyed import KeyedTable
 from doseline.plans.refine import MISSING_MANDATORY, VALID, validated_records
-from doseline.scratch import checkpoint
+from doseline.scratch import materialize
 from doseline.sources.versioned import VersionedTable
 from doseline.streaming.running import DEFAULT_POLL_SECONDS, start_stream
 
@@ -48,20 +48,19 @@ class StallMonitor:
     """Finds the messages that took, or have so far taken, more than ``limit_seconds``.
 
     Time is told by the log's latest entry, not by the wall clock, so catching up on an old log raises no false
-    alarms. Each batch brings only the messages that changed, and what is stored under ``location`` is a watch list
-    of just those that are open or were slow.
+    alarms. Every message's progress is kept in a table under ``location``, not in Spark's state store, so that an entry
+    counts however late it comes. Beside it is a short watch list of the messages that are open or were slow.
     """
 
     def __init__(self, spark: SparkSession, location: str, limit_seconds: int = 600):
+        self._progress = KeyedTable(spark, f"{location}/messages", "message_id", order="last_seen_at")
         self._watch_list = VersionedTable(spark, f"{location}/watch_list")
         self._checkpoint = f"{location}/checkpoint"
         self._deadline = F.timestamp_add("SECOND", F.lit(limit_seconds), "started_at")
 
     def follow(self, log_lines: DataFrame, poll_seconds: float | None = DEFAULT_POLL_SECONDS) -> StreamingQuery:
         """Start following a stream of ``log_line`` text."""
-        entries = log_entries(log_lines)
-        progress = entries.groupBy("message_id").agg(*progress_measures(), F.max("timestamp").alias("last_seen_at"))
-        return start_stream(progress, self._update_watch_list, self._checkpoint, poll_seconds, "update")
+        return start_stream(log_entries(log_lines), self._take_entries, self._checkpoint, poll_seconds)
 
     def read(self) -> DataFrame:
         """The stalled messages; ``stall`` is ``slow`` for one that ended late, ``unfinished`` for one still open."""
@@ -72,8 +71,18 @@ class StallMonitor:
         noted = self._watch_list.version().note.get("clock")
         return datetime.fromisoformat(noted) if noted else datetime.min
 
+    def _take_entries(self, entries: DataFrame) -> None:
+        """Merge a batch into its messages' progress. That is all minima and maxima, so a repeat changes nothing."""
+        last_seen = F.max("timestamp").alias("last_seen_at")
+        changed = materialize(entries.groupBy("message_id").agg(*progress_measures(), last_seen))
+        if self._progress.exists():
+            known = changed.unionByName(self._progress.rows_for(changed)).groupBy("message_id")
+            earliest = [F.min(name).alias(name) for name in ("filename", "started_at", "ended_at")]
+            changed = materialize(known.agg(*earliest, F.max("last_seen_at").alias("last_seen_at")))
+        self._progress.upsert(changed, note={})
+        self._update_watch_list(changed)
+
     def _update_watch_list(self, changed: DataFrame) -> None:
-        changed = checkpoint(changed)
         clock = max(self._clock(), changed.agg(F.max("last_seen_at")).first()[0] or datetime.min)
         is_open_or_slow = F.isnotnull("started_at") & (F.isnull("ended_at") | (F.col("ended_at") > self._deadline))
         watched = changed.where(is_open_or_slow).drop("last_seen_at")

@@ -21,7 +21,7 @@ def stream_drain_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = working_copies(spark, data_dir) | {"failed": scratch_location(spark, "failed")}
     lake = Lake.scratch(spark).bootstrap()
     for _ in range(2):
-        InboxLoader(lake, folders[INBOX]).drain(folders[ARCHIVE], folders["failed"])
+        InboxLoader(lake, folders[INBOX], folders[ARCHIVE], folders["failed"]).drain()
 
     files = stack_labelled({name: list_files(spark, location) for name, location in folders.items()}, "folder")
     loaded = lake[RAW].groupBy(F.lit(ARCHIVE).alias("folder"), F.col("_source_file").alias("file_name")).count()
@@ -42,7 +42,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     events = EventStore(spark, scratch_location(spark, "events"))
     events.merge(read_raw(spark, data_dir))
     inbox = working_copy(spark, data_dir, INBOX)
-    merge_arriving_files(events, inbox, scratch_location(spark, "stream"), poll_seconds=None)
+    merge_arriving_files(events, inbox, scratch_location(spark, ARCHIVE), poll_seconds=None)
     return as_facts(events.read(), "_source_file", "_loaded_at")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from doseline.scratch import passing_scratch
 from doseline.session import one_listing_task_per_core
 
 DEFAULT_POLL_SECONDS = 2.0
@@ -21,10 +22,10 @@ def start_stream(
 
     The source is polled in the background until the returned query is stopped. With ``poll_seconds`` None, the query
     takes in what is there, and the call returns when it has ended. Either way, a new start from the same
-    ``checkpoint`` goes on where the last one left off.
+    ``checkpoint`` goes on where the last one left off. A batch's scratch tables are removed when it ends.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(lambda batch, _: handle(batch))
+    writer = writer.foreachBatch(passing_scratch()(lambda batch, _: handle(batch)))
     if poll_seconds is not None:
         return writer.trigger(processingTime=f"{poll_seconds} seconds").start()
     with one_listing_task_per_core(stream.sparkSession):

@@ -1,8 +1,10 @@
 """Building test input and comparing results. All people, numbers and places in the tests are made up."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -115,6 +117,19 @@ def folder_with(folder: Path, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
+def wait_until(condition: Callable[[], bool], seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def plan_text(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def file_names(folder: Path | str) -> list[str]:
     return sorted(path.name for path in Path(folder).iterdir())
 

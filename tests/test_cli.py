@@ -35,6 +35,17 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path, capsys):
     assert "|fct_vaccination_events|2|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_feed_of_chosen_records_is_drained_and_retracted(spark, tmp_path, capsys):
+    inbox, lake = ["--inbox", str(tmp_path / "inbox")], ["--lake", str(tmp_path / "lake"), "--prefix", "drained_"]
+    assert main(["generate", *inbox, "--records", "2", "--dose", "2", "--given-at", "2024-02-29T10:00"]) == 0
+    assert main(["drain", *lake, *inbox, "--archive", str(tmp_path / "done"), "--failed", str(tmp_path / "bad")]) == 0
+    loaded = spark.table("drained_raw.raw_vaccinations").groupBy("_loaded_at", "dose_sequence", "recorded_date").count()
+    ((loaded_at, *chosen),) = loaded.collect()
+    assert chosen == ["2", "20240229", 10] and capsys.readouterr().out.count("archived") == 5
+    assert main(["retract", *lake, "--loaded-at", loaded_at.isoformat()]) == 0
+    assert spark.table("drained_raw.raw_vaccinations").isEmpty()
+
+
 def test_ready_made_queries_can_be_listed_and_run(spark, awkward_data, capsys):
     assert main(["queries"]) == 0
     assert "check_digit_audit: How the patient numbers" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from datetime import datetime
 
 import pytest
@@ -14,7 +15,7 @@ from doseline.sources import feed_reader, feed_writer
 from doseline.sources.bundles import restore_folder
 from doseline.sources.folders import MAX_BLOCK_BYTES_SETTING, list_feed_files, list_files, move_files, with_checksum
 from doseline.sources.storage import Folder
-from tests.support import feed_bytes, file_names, folder_with, raw_table, tuples
+from tests.support import feed_bytes, file_names, folder_with, plan_text, raw_table, tuples
 
 HEADER = feed_bytes()
 
@@ -50,6 +51,9 @@ def test_results_do_not_depend_on_where_a_file_is_split(spark, tmp_path, configu
     assert tuples(feed_reader.read_lines(files), "file_name", "line_no", "header", "line_text") == expected
     outcomes = feed_reader.with_outcome(files)
     assert tuples(outcomes, "status", "record_count") == [("error", 0), ("loaded", len(expected))]
+    fetched = feed_reader.FetchedFiles(files)
+    assert tuples(fetched.records(F.col("received_at")), "_source_file", "_load_seq") == [row[:2] for row in expected]
+    assert tuples(fetched.files, "status", "checksum")[1:] == [("loaded", hashlib.sha256(content).hexdigest())]
     lines = len(content.splitlines())
     assert tuples(feed_reader.with_line_count(files), "line_count") == [(lines,), (lines + 1,)]
 
@@ -115,7 +119,7 @@ def test_a_folder_on_other_storage_takes_its_path_literally():
     folder = Folder("mock:///landing/100%25 in")
     folder.write_text("a+b.csv", "text")
     folder.move("a+b.csv", (folder / "sub").create())
-    assert list(Folder("mock:///landing").files(recursive=True)) == ["100%25 in/sub/a+b.csv"]
+    assert [path for path, *_ in Folder("mock:///landing").files(recursive=True)] == ["100%25 in/sub/a+b.csv"]
     assert (folder / "sub").read_text("a+b.csv") == "text"
     assert folder.is_parent_of("mock://host/landing/100%25 in/sub") and not folder.is_parent_of("s3a://b/landing/x")
 
@@ -135,3 +139,33 @@ def test_a_preview_looks_in_the_inbox_before_the_archive(spark, tmp_path):
         return tuples(inspection.preview(found, max_lines=2), "line_no", "cell_text", "total_rows")
 
     assert (cells(), cells("a.csv"), cells("absent.csv")) == ([(3, "in", 3)], [(2, "old", 1)], [])
+
+
+def test_a_preview_reads_its_file_once_and_the_choice_leaves_smaller_files_unread(spark, tmp_path):
+    sizes = {"spoilt.csv": b"\xff" * 9, "large.csv": b'"H"\n"x"', "medium.csv": b'"H"', "gone.csv": b"?"}
+    files = list_feed_files(spark, folder_with(tmp_path, sizes))
+    (tmp_path / "gone.csv").unlink()
+    cells = inspection.preview(inspection.largest_readable_file(files), max_lines=5)
+    assert tuples(cells, "file_name", "cell_text") == [("large.csv", "x")]
+    assert plan_text(cells).count("MapInArrow") == 1
+
+
+def test_a_large_listing_passes_neither_through_the_application_nor_into_the_plan(spark, tmp_path):
+    for number in range(100_000):
+        (tmp_path / f"{number}.csv").touch()
+    tracemalloc.start()
+    listing = list_feed_files(spark, str(tmp_path))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert listing.count() == 100_000 and peak_bytes < 3_000_000
+    assert "LocalTableScan" not in plan_text(listing)
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    local = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "mock:///")
+    try:
+        assert (Folder("/data/lake").location, Folder("file:/data").location) == ("mock:///data/lake", "file:/data")
+    finally:
+        settings.set("fs.defaultFS", local)

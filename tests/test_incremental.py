@@ -1,17 +1,20 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from doseline.incremental.events import EventStore
+from doseline.incremental.keyed import KeyedTable
 from doseline.incremental.patients import PatientRegister
 from doseline.incremental.summaries import DailySummary
 from doseline.plans.marts import site_day_summary
 from doseline.plans.refine import current_events
+from doseline.scratch import shared_folder
 from doseline.sources.dataset import read_raw
 from doseline.sources.storage import Folder
 from doseline.sources.versioned import VersionedTable
-from tests.support import column, raw_table, tuples
+from tests.support import column, plan_text, raw_table, tuples
 
 
 def dose(event_id: str, day: int, **change: object) -> dict:
@@ -78,11 +81,41 @@ def test_a_small_load_leaves_the_settled_files_alone_until_it_is_folded_in(spark
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Folder, "write_text", stop)
         events.fold()
-    assert days() == [8, 9, 3, 4, 5] and len(set(settled.rglob("*.parquet")) - files) == 2
+    assert days() == [8, 9, 3, 4, 5] and len(set(settled.rglob("*.parquet")) - files) == 1
     events.fold()
     assert days() == [8, 9, 3, 4, 5] and summary.refresh() == set()
 
 
+def test_neither_a_read_nor_a_lookup_shuffles_the_settled_rows(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, str(tmp_path), "id", order="value")
+    table.create(spark.range(30_000).selectExpr("id", "0 AS value"), 30_000, note={})
+    table.upsert(spark.range(29_990, 30_010).selectExpr("id", "1 AS value"), note={})
+    for rows in (table.read(), table.rows_for(spark.range(5))):
+        lines = plan_text(rows).splitlines()
+        (scan,) = [place for place, line in enumerate(lines) if "Bucketed: true" in line]
+        assert "Join" in next(line for line in reversed(lines[:scan]) if "Join" in line or "Exchange" in line)
+    assert tuples(table.read().groupBy("value").count()) == [(0, 29_990), (1, 20)]
+
+
+def test_many_merges_leave_few_folders_behind(spark, tmp_path):
+    events, shared = EventStore(spark, str(tmp_path)), Path(shared_folder(spark).removeprefix("file:"))
+    scratch_tables = set(shared.glob("rows-*"))
+    for day in range(1, 11):
+        events.merge(raw_table(spark, [dose("a", day)]))
+    assert [time.day for time in column(events.read(), "vaccination_datetime")] == [10]
+    assert [len(list(folder.iterdir())) for folder in sorted(tmp_path.glob("*/*"))] == [8, 8, 2, 2]
+    assert set(shared.glob("rows-*")) == scratch_tables
+
+
+def test_only_unneeded_folders_of_the_writer_itself_are_removed(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace_days(spark.range(9), F.lit(date(2024, 2, 2)), days=())
+    table = VersionedTable(spark, str(tmp_path), versions_kept=1)
+    for day in (1, 2, 2, 2):
+        table.replace_days(spark.range(1), F.lit(date(2024, 2, day)), days=[f"2024-02-0{day}"])
+    assert [int(folder.name[:10]) for folder in sorted((tmp_path / "data").iterdir())] == [1, 2, 5]
+    assert table.read().count() == 2
+
+
 def test_a_store_can_start_with_a_load_that_has_no_events(spark, summary):
     summary.apply(raw_table(spark, [dose("a", 1, action_flag="delete")]))
     assert summary.read().isEmpty()

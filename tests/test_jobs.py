@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -6,15 +7,21 @@ from pyspark.errors import AnalysisException
 
 from doseline.deliveries import messages
 from doseline.deliveries.file_log import FileLog
-from doseline.jobs import upkeep
+from doseline.deliveries.queries import message_outcomes
+from doseline.jobs import retraction, upkeep
 from doseline.jobs.flow import FlowFailed, run_flow
 from doseline.jobs.ingest import ingest_folder
 from doseline.jobs.refresh import rebuild_models
+from doseline.lake.catalog import Lake
 from doseline.lake.explorer import row_counts
 from doseline.lake.tables import FILE_AUDIT, RAW
 from doseline.plans import models
 from doseline.plans.refine import current_events
-from tests.support import column, feed_bytes, file_names, folder_with, raw_table, tuples
+from doseline.session import small_table
+from doseline.sources import folders
+from doseline.sources.feed_reader import FetchedFiles
+from tests.awkward_data import log_line
+from tests.support import column, feed_bytes, file_names, folder_with, plan_text, raw_table, tuples
 
 
 def test_the_flow_lands_loads_builds_and_logs(lake, tmp_path):
@@ -55,6 +62,83 @@ def test_ingesting_again_appends_under_a_later_time_and_new_audit_ids(spark, lak
     assert tuples(audit) == [(1, False), (2, True), (3, False), (4, True)]
 
 
+def test_each_file_is_fetched_once_and_one_that_cannot_be_stops_no_other(lake, tmp_path, monkeypatch):
+    read_block, tally = folders._read_block, str(tmp_path / "fetches")
+
+    def counted(block, block_bytes):
+        if block["file_name"] == "forbidden.csv":
+            raise PermissionError("Not for this user")
+        with open(tally, "a") as fetches:
+            fetches.write(block["file_name"] + "\n")
+        return read_block(block, block_bytes)
+
+    monkeypatch.setattr(folders, "_read_block", counted)
+    archive = folder_with(tmp_path / "archive", dict.fromkeys(["a.csv", "b.csv", "forbidden.csv"], feed_bytes("e1")))
+    report = ingest_folder(lake, archive)
+    assert tuples(report, "status", "record_count") == [("error", 0), ("loaded", 1), ("loaded", 1)]
+    assert sorted((tmp_path / "fetches").read_text().split()) == ["a.csv", "b.csv"]
+    assert column(lake[FILE_AUDIT], "error_message")[-1] == "PermissionError: Not for this user"
+
+
+def test_the_audit_counts_what_was_stored(lake, tmp_path, monkeypatch):
+    all_records = FetchedFiles.records
+    monkeypatch.setattr(FetchedFiles, "records", lambda *given: all_records(*given).where("unique_id != 'lost'"))
+    ingest_folder(lake, folder_with(tmp_path / "archive", {"a.csv": feed_bytes("kept", "lost")}))
+    assert column(lake[FILE_AUDIT], "record_count") == [1]
+
+
+def test_reads_by_time_are_pruned_also_in_a_new_catalog(spark, lake, configure):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    later = {"unique_id": "later", "_loaded_at": datetime(2024, 5, 2, 9), "date_and_time": "20240430T10000000"}
+    lake.append(RAW, raw_table(spark, [{}, later]))
+    rebuild_models(lake)
+    reopened, spring = Lake(spark, lake.folder.location, f"{lake.prefix}again_").bootstrap(), datetime(2024, 4, 15)
+    since_spring = [reopened.between(name, spring, datetime.max) for name in (RAW, models.FACTS)]
+    for rows in (reopened.latest_period(RAW), *since_spring):
+        assert re.search(r"\(1 paths\).*PartitionFilters: \[isnotnull", plan_text(rows))
+        assert column(rows, "_loaded_at") == [later["_loaded_at"]]
+    assert reopened[RAW].columns == raw_table(spark, []).columns
+
+
+def test_a_raw_table_stored_without_day_folders_is_still_read_and_extended(spark, tmp_path):
+    raw_table(spark, [{}]).write.parquet(str(tmp_path / "lake" / "raw" / RAW))
+    lake = Lake(spark, str(tmp_path / "lake"), "unfiled_").bootstrap()
+    ingest_folder(lake, folder_with(tmp_path / "archive", {"a.csv": feed_bytes("e2")}))
+    assert column(lake[RAW], "unique_id") == ["e1", "e2"]
+
+
+def test_a_retraction_that_stopped_with_its_day_wiped_is_finished_later(spark, lake, monkeypatch):
+    def wipe_and_stop(own, name, period, rows):
+        replace_period(own, name, period, rows.limit(0))
+        raise InterruptedError
+
+    mistake, replace_period = datetime(2024, 3, 1, 12), Lake.replace_period
+    mistaken = [{"_loaded_at": mistake, "site_code": "wrong", "unique_id": event_id} for event_id in ("e1", "e2")]
+    lake.append(RAW, raw_table(spark, [{}, *mistaken, {"unique_id": "e3", "_loaded_at": datetime(2024, 3, 2)}]))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Lake, "replace_period", wipe_and_stop)
+        retraction.retract_load(lake, mistake)
+    lake.append(RAW, raw_table(spark, [{"unique_id": "e4", "_loaded_at": datetime(2024, 3, 1, 18)}]))
+
+    assert [retraction.retract_load(lake, mistake) for _ in range(2)] == [True, False]
+    assert tuples(lake[models.FACTS], "vaccination_event_id", "site_code") == [("e1", "S1"), ("e3", "S1"), ("e4", "S1")]
+    assert lake[RAW].count() == 3 and column(retraction.retracted_rows(lake).read(), "unique_id") == ["e1", "e2"]
+
+
+def test_text_after_a_log_entry_spoils_it(spark):
+    entry = log_line("m", "archive", "2024-03-01T10:00:00")
+    lines = [(entry + rest,) for rest in (" ", "] junk {}", ", {}", ', {"event": "x"}] {}', " {}")]
+    parsed = messages.parse_log(small_table(spark, lines, "log_line string"))
+    assert [row.is_entry for row in parsed.collect()] == [True] + [False] * 4
+
+
+def test_every_log_line_is_an_entry_or_in_quarantine(spark, awkward_data):
+    location = message_outcomes(spark, str(awkward_data)).schema["message_id"].metadata["quarantine"]
+    lines, unreadable = spark.read.parquet(str(awkward_data / "mailbox_log.parquet")), spark.read.parquet(location)
+    assert 0 < unreadable.count() == lines.count() - messages.log_entries(lines).count()
+    assert unreadable.exceptAll(lines).isEmpty() and messages.log_entries(unreadable).isEmpty()
+
+
 def test_a_missing_archive_loads_nothing(lake, tmp_path):
     assert ingest_folder(lake, str(tmp_path / "absent")).isEmpty() and lake[RAW].isEmpty()
 

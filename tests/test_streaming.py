@@ -2,22 +2,26 @@
 
 import os
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from doseline.deliveries.file_log import FileLog
 from doseline.incremental.events import EventStore
 from doseline.lake.tables import RAW
 from doseline.sources.dataset import stream_table
+from doseline.sources.feed_reader import FetchedFiles
+from doseline.sources.folders import list_feed_files, try_to_move
 from doseline.streaming import inbox as inbox_module
 from doseline.streaming.inbox import InboxLoader
 from doseline.streaming.marts import LiveSiteCounts, merge_arriving_files
 from doseline.streaming.monitors import QualityMonitor, StallMonitor
 from tests.awkward_data import log_line
-from tests.support import column, feed_bytes, file_names, folder_with, raw_rows, tuples
+from tests.support import column, feed_bytes, file_names, folder_with, raw_rows, tuples, wait_until
 
 
 def append_raw(data_dir: Path, records: list[dict]) -> None:
@@ -31,14 +35,14 @@ def test_a_watched_inbox_loads_each_file_once_across_a_restart(lake, tmp_path):
     watching = InboxLoader(lake, str(inbox)).watch(poll_seconds=0.2)
     try:
         folder_with(inbox, {"first[1].csv": feed_bytes("a", "a")})
-        watching.processAllAvailable()
+        wait_until(lambda: not file_names(inbox))
     finally:
         watching.stop()
 
     folder_with(inbox, {"old.csv": feed_bytes("b"), "empty.csv": b""})
     os.utime(inbox / "old.csv", (0, 0))
     loader = InboxLoader(lake, str(inbox))
-    loader.watch(poll_seconds=None, files_per_batch=1)
+    loader.watch(poll_seconds=None)
     assert column(lake[RAW], "unique_id") == ["a", "a", "b"]
     assert column(loader.outcomes(), "status", "file_name") == ["empty", "loaded", "loaded"]
 
@@ -49,9 +53,9 @@ def test_a_load_that_died_halfway_is_finished_without_copies(lake, tmp_path, mon
         raise InterruptedError
 
     loader = InboxLoader(lake, folder_with(tmp_path / "inbox", {"a.csv": feed_bytes("a", "b"), "bad.csv": b"\xff"}))
-    all_records = inbox_module.records_of
+    all_records = FetchedFiles.records
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(inbox_module, "records_of", lambda *args: all_records(*args).where("unique_id = 'a'"))
+        patched.setattr(FetchedFiles, "records", lambda *args: all_records(*args).where("unique_id = 'a'"))
         patched.setattr(inbox_module, "record_audit", die)
         loader.watch(poll_seconds=None)
     if not was_committed:
@@ -59,8 +63,9 @@ def test_a_load_that_died_halfway_is_finished_without_copies(lake, tmp_path, mon
         table = tmp_path / "lake" / "raw" / RAW
         pending = table / "_temporary" / "0" / "task_202401010000_0001_m_000000"
         pending.mkdir(parents=True)
-        for part in list(table.glob("*.parquet")):
-            part.rename(pending / part.name)
+        for part in list(table.glob("*/*.parquet")):
+            os.renames(part, pending / part.relative_to(table))
+            part.parent.mkdir(exist_ok=True)
     assert column(lake[RAW], "unique_id") == (["a"] if was_committed else [])
 
     loader.watch(poll_seconds=None)
@@ -70,6 +75,7 @@ def test_a_load_that_died_halfway_is_finished_without_copies(lake, tmp_path, mon
         ("bad.csv", False),
     ]
     assert tuples(loader.log.entries().selectExpr("filename", "event", "error IS NULL AS is_fine")) == [
+        ("a.csv", "archive", True),
         ("a.csv", "move_to_processing", True),
         ("bad.csv", "error", False),
         ("bad.csv", "move_to_processing", True),
@@ -78,20 +84,98 @@ def test_a_load_that_died_halfway_is_finished_without_copies(lake, tmp_path, mon
 
 def test_a_drain_also_takes_a_new_delivery_under_a_drained_name(lake, tmp_path):
     inbox, archive, failed = (tmp_path / name for name in ("inbox", "archive", "failed"))
-    loader = InboxLoader(lake, folder_with(inbox, {"a.csv": feed_bytes("a"), "bad.csv": b"\xff", "a.ctl": b""}))
-    loader.drain(str(archive), str(failed))
+    folder_with(inbox, {"a.csv": feed_bytes("a"), "bad.csv": b"\xff", "a.ctl": b""})
+    loader = InboxLoader(lake, str(inbox), str(archive), str(failed))
+    loader.drain()
     folder_with(inbox, {"a.csv": feed_bytes("sent again")})
-    loader.drain(str(archive), str(failed))
+    loader.drain()
     assert (file_names(inbox), file_names(archive), file_names(failed)) == (["a.ctl"], ["a.csv"], ["bad.csv"])
     assert column(lake[RAW], "unique_id", "_loaded_at") == ["a", "sent again"]
     assert loader.log.entries().where("event = 'archive'").count() == 2
 
 
+def deliver_one_by_one(start, inbox: Path, is_polling: bool) -> None:
+    """Lone files that Spark's file source hides, the last a repeat down to its time, with a restart in the middle."""
+    deliveries = [("_a.csv", "first"), (".b.csv", "second"), ("_a.csv", "third"), ("_a.csv", "third")]
+    for before_a_stop in (deliveries[:2], deliveries[2:]):
+        polling = start(0.2) if is_polling else None
+        try:
+            for name, event_id in before_a_stop:
+                draft = Path(folder_with(inbox, {"draft": feed_bytes(event_id)})) / "draft"
+                os.utime(draft, (len(event_id), len(event_id)))
+                draft.rename(inbox / name)
+                if not polling:
+                    start(None)
+                wait_until(lambda: not file_names(inbox))
+                batches = polling and len(polling.recentProgress)
+                wait_until(lambda: not polling or len(polling.recentProgress) > batches)
+        finally:
+            if polling:
+                polling.stop()
+
+
+@pytest.mark.parametrize("is_polling", [True, False])
+def test_every_lone_delivery_is_loaded_and_archived(lake, tmp_path, is_polling):
+    inbox = tmp_path / "inbox"
+    deliver_one_by_one(lambda seconds: InboxLoader(lake, str(inbox)).watch(seconds), inbox, is_polling)
+    assert column(lake[RAW], "unique_id", "_loaded_at") == ["first", "second", "third", "third"]
+    deliveries = InboxLoader(lake, str(inbox)).deliveries().withColumn("kept", F.expr("checksum = archive_checksum"))
+    assert tuples(deliveries, "file_name", "delivery_no", "record_count", "kept") == [
+        (".b.csv", 1, 1, True),
+        ("_a.csv", 1, 1, False),
+        ("_a.csv", 2, 1, True),
+        ("_a.csv", 3, 1, True),
+    ]
+
+
+@pytest.mark.parametrize("is_polling", [True, False])
+def test_every_lone_delivery_is_merged(spark, tmp_path, is_polling):
+    events, inbox = EventStore(spark, str(tmp_path / "events")), tmp_path / "inbox"
+    deliver_one_by_one(partial(merge_arriving_files, events, str(inbox), str(tmp_path / "archive")), inbox, is_polling)
+    assert column(events.read(), "unique_id") == ["first", "second", "third"]
+
+
+def test_files_that_vanish_or_cannot_be_moved_are_finished_by_the_next_drain(spark, lake, tmp_path):
+    files = {f"{name}.csv": feed_bytes(name) for name in ("fine", "gone", "stuck")}
+    loader = InboxLoader(lake, folder_with(tmp_path / "inbox", files), str(tmp_path / "archive"))
+    listing = list_feed_files(spark, loader.inbox)
+    (tmp_path / "inbox" / "gone.csv").rename(tmp_path / "gone.csv")
+    (tmp_path / "archive" / "stuck.csv").mkdir()
+    first = loader.take(listing)
+    assert tuples(loader.outcomes(), "file_name", "status")[1] == ("gone.csv", "error")
+
+    (tmp_path / "gone.csv").rename(tmp_path / "inbox" / "gone.csv")
+    (tmp_path / "archive" / "stuck.csv").rmdir()
+    assert tuples(loader.report([first, loader.drain()]), "run_no", "file_name", "outcome", "stored_records") == [
+        (1, "fine.csv", "archived", 1),
+        (1, "gone.csv", "error", 1),
+        (1, "stuck.csv", "error", 1),
+        (2, "gone.csv", "archived", 1),
+        (2, "stuck.csv", "archived", 1),
+    ]
+    assert column(loader.outcomes(), "status") == ["loaded"] * 3
+    ends = loader.log.entries().where("event != 'move_to_processing'")
+    assert column(ends, "event") == ["archive"] * 3 + ["error"] * 2
+
+
+def test_a_move_that_a_stop_kept_out_of_the_log_is_logged_afterwards(lake, tmp_path, monkeypatch):
+    def move_and_die(*given):
+        try_to_move(*given)
+        raise InterruptedError
+
+    loader = InboxLoader(lake, folder_with(tmp_path / "inbox", {"a.csv": feed_bytes("a")}))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(inbox_module, "try_to_move", move_and_die)
+        loader.drain()
+    assert loader.drain().isEmpty()
+    assert column(loader.log.entries(), "event") == ["archive", "move_to_processing"]
+
+
 def test_a_later_file_displaces_an_event_only_if_it_outranks_it(spark, tmp_path):
     events = EventStore(spark, str(tmp_path / "events"))
     for name, content in {"1.csv": feed_bytes("a", action_flag="update"), "2.csv": feed_bytes("a", "b")}.items():
         inbox = folder_with(tmp_path / "inbox", {name: content})
-        merge_arriving_files(events, inbox, str(tmp_path / "checkpoint"), poll_seconds=None)
+        merge_arriving_files(events, inbox, str(tmp_path / "archive"), poll_seconds=None)
     assert tuples(events.read(), "unique_id", "_source_file") == [("a", "1.csv"), ("b", "2.csv")]
 
 
