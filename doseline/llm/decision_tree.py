@@ -1,4 +1,4 @@
-"""A binary decision tree, grown greedily on Gini impurity and applied to many rows at once."""
+"""A binary decision tree, grown greedily, pruned, and applied to many rows at once."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,24 +19,27 @@ class Split:
 Tree = Split | bool
 
 
-def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """A tree for boolean labels, with at least ``min_leaf`` rows behind every decision. No rows give False."""
+def grow(
+    features: np.ndarray,
+    labels: np.ndarray,
+    max_depth: int,
+    split_cost: float,
+    first_splits: Sequence[tuple[int, float]] = (),
+) -> Tree:
+    """A tree for boolean labels, pruned so that its splits each put more than ``split_cost`` rows right on average.
+
+    Its chain of low branches starts with the ``first_splits``, pairs of a feature and a threshold.
+    No rows give False.
+    """
     majority = bool(2 * labels.sum() > len(labels))
-    if max_depth == 0 or len(labels) < 2 * min_leaf or labels.all() or not labels.any():
-        return majority
-    order = np.argsort(features, axis=0, kind="stable")
-    values, low_true = np.take_along_axis(features, order, axis=0), np.cumsum(labels[order], axis=0)[:-1]
-    low = np.arange(1, len(labels))[:, None]
-    high, high_true = len(labels) - low, labels.sum() - low_true
-    impurity = low_true * (low - low_true) / low + high_true * (high - high_true) / high
-    impurity[(values[1:] == values[:-1]) | (np.minimum(low, high) < min_leaf)] = np.inf
-    place, feature = np.unravel_index(impurity.argmin(), impurity.shape)
-    if np.isinf(impurity[place, feature]):
+    if max_depth == 0 or labels.all() or not labels.any() or (features == features[0]).all():
         return majority
-    threshold = values[place : place + 2, feature].mean()
+    (feature, threshold), *later = first_splits or [_best_split(features, labels)]
     is_low = features[:, feature] <= threshold
-    branches = [grow(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low)]
-    return branches[0] if branches[0] == branches[1] else Split(int(feature), float(threshold), *branches)
+    low = grow(features[is_low], labels[is_low], max_depth - 1, split_cost, later)
+    tree = Split(feature, threshold, low, grow(features[~is_low], labels[~is_low], max_depth - 1, split_cost))
+    put_right = np.sum(labels != majority) - np.sum(labels != decide(tree, features))
+    return tree if put_right > split_cost * _splits(tree) else majority
 
 
 def decide(tree: Tree, features: np.ndarray) -> np.ndarray:
@@ -53,3 +56,24 @@ def describe(tree: Tree, names: Sequence[str], indent: str = "") -> str:
         return f"{indent}{tree}"
     low, high = (describe(branch, names, indent + "  ") for branch in (tree.low, tree.high))
     return f"{indent}if {names[tree.feature]} <= {tree.threshold:.3g}\n{low}\n{indent}else\n{high}"
+
+
+def _best_split(features: np.ndarray, labels: np.ndarray) -> tuple[int, float]:
+    """Each feature's threshold is chosen by information gain, and the feature by gain ratio, as in C4.5."""
+    order = np.argsort(features, axis=0, kind="stable")
+    values, low_true = np.take_along_axis(features, order, axis=0), np.cumsum(labels[order], axis=0)[:-1]
+    total, true, low = len(labels), labels.sum(), np.arange(1, len(labels))[:, None]
+    gains = _bits(true, total) - _bits(low_true, low) - _bits(true - low_true, total - low)
+    gains[values[1:] == values[:-1]] = -np.inf
+    places = gains.argmax(axis=0)
+    feature = int(np.argmax(gains.max(axis=0) / _bits(places + 1, total)))
+    return feature, float(values[places[feature] : places[feature] + 2, feature].mean())
+
+
+def _bits(chosen: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """What it takes to say which ``chosen`` of ``total`` rows are meant."""
+    return sum(part * np.log2(total / np.maximum(part, 1)) for part in (chosen, total - chosen))
+
+
+def _splits(tree: Tree) -> int:
+    return 0 if isinstance(tree, bool) else 1 + _splits(tree.low) + _splits(tree.high)

@@ -13,9 +13,13 @@ from doseline.llm.html_examples import labelled_pages
 
 BLOCK_SEPARATOR = "\n\n"
 
+# Blocks inside a named article, outside one, and on pages without one each get a branch of their own. Otherwise the
+# guesswork that the last kind needs would spoil the clear cases.
+_BY_ARTICLE_MARK = [(FEATURES.index("in_article"), threshold) for threshold in (0.5, -0.5)]
+
 
 def train_block_classifier(
-    labelled: Iterable[tuple[str, str]] | None = None, max_depth: int = 8, min_leaf: int = 5
+    labelled: Iterable[tuple[str, str]] | None = None, max_depth: int = 12, split_cost: float = 3
 ) -> Tree:
     """Learn from a small table of pairs (HTML, main text), by default the built-in one.
 
@@ -26,15 +30,15 @@ def train_block_classifier(
         page, wanted = Page(source or ""), set((main_text or "").split(BLOCK_SEPARATOR))
         features.append(page.features())
         labels += [block.text in wanted for block in page.blocks]
-    return grow(np.concatenate(features), np.array(labels, bool), max_depth, min_leaf)
+    return grow(np.concatenate(features), np.array(labels, bool), max_depth, split_cost, _BY_ARTICLE_MARK)
 
 
 def extract_main_text(pages: DataFrame, classifier: Tree) -> DataFrame:
     """Add ``text``: the blocks of the whole ``html`` that the classifier keeps, in order and parted by blank lines.
 
-    Character references are decoded, and each run of white space or line breaks within a block becomes one space. A
-    page that is null, empty or all furniture gives an empty text. A column ``text`` is replaced, other columns and
-    repeated rows are kept, and nothing is shuffled.
+    Character references are decoded, and each run of white space within a block becomes one space, as does a
+    ``br``; two in a row end the block. A page that is null, empty or all furniture gives an empty text. A column
+    ``text`` is replaced, other columns and repeated rows are kept, and nothing is shuffled.
     """
 
     def extract(sources: list[bytes]) -> pa.Array:

@@ -19,7 +19,7 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_headline",
+    "heading_rank",
     "is_prose",
     "in_furniture",
     "in_article",
@@ -28,8 +28,8 @@ FEATURES = (
 )
 
 # HTML elements by what they do to text. Any other element runs on within its block.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+_HEADING_RANKS = {"h1": 6, "h2": 5, "h3": 4, "h4": 3, "h5": 2, "h6": 1}
+_PROSE = frozenset(_HEADING_RANKS) | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _CONTAINERS = frozenset(
     "address article body center details div dl fieldset figure hgroup hr html legend main ol section summary table "
@@ -93,11 +93,12 @@ class Page:
         self.blocks: list[Block] = []
         self._closed: list[_Element] = []
         self._open, self._open_names = [_Element("", frozenset(), 0, "", False, False)], Counter()
-        self._pieces, self._linked = [], []
+        self._pieces, self._linked, after_break = [], [], False
         for text, closing, name, attributes in _tokens(source):
             if text and not self._open[-1].unseen:
                 self._add_text(text)
-            if name in _BLOCKS:
+            is_blank_line, after_break = name == "br" and after_break and not text.strip(), name == "br"
+            if name in _BLOCKS or is_blank_line:
                 self._end_block()
             elif name == "br":
                 self._pieces.append(" ")
@@ -113,6 +114,7 @@ class Page:
         """A row of ``FEATURES`` for each block."""
         own = np.array([(0, 0), *[(block.words, block.link_density) for block in self.blocks], (0, 0)], float)
         is_headline = np.array([block.element == "h1" for block in self.blocks], bool)
+        heading_rank = [_HEADING_RANKS.get(block.element, 0) for block in self.blocks]
         is_prose = [block.element in _PROSE for block in self.blocks]
         plain_words = own[1:-1, 0] * (1 - own[1:-1, 1])
         words = _running_total(plain_words)
@@ -121,7 +123,7 @@ class Page:
         in_article = self._in_article(other_words)
         sections = self._sections(words, other_words[-1], _running_total(is_headline & ~in_furniture))
         with_neighbours = own[1:-1], own[:-2], own[2:]
-        return np.column_stack([*with_neighbours, is_headline, is_prose, in_furniture, in_article, sections])
+        return np.column_stack([*with_neighbours, heading_rank, is_prose, in_furniture, in_article, sections])
 
     def _add_text(self, text: str) -> None:
         if "&" in text:

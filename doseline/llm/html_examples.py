@@ -1,8 +1,8 @@
 """A small labelled table of pages, to train block classification on where no labelled pages are at hand.
 
-All pages are made up. Each puts an article among furniture of random kinds, in one of four styles: with HTML5
-sections, with telling class names, with such names on the furniture only, or as bare ``div`` elements that leave just
-the text itself to go by.
+All pages are made up. Each puts an article among furniture of random kinds, in one of five styles: with HTML5
+sections, with telling class names, with such names on only the furniture or only the article, or as bare ``div``
+elements that leave just the text itself to go by.
 """
 
 import random
@@ -11,10 +11,10 @@ import random
 _ARTICLE_WORDS = "river stone morning harbour valley garden letter window winter bridge".split()
 _FURNITURE_WORDS = "home offer login more terms latest follow account contact popular".split()
 
-_STYLES = ("sections", "classes", "named furniture", "bare")
+_STYLES = ("sections", "classes", "named furniture", "named article", "bare")
 
 
-def labelled_pages(count: int = 320, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 500, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, whose blocks are parted by blank lines."""
     draw = random.Random(seed)
     return [_Example(draw, _STYLES[number % len(_STYLES)]).page() for number in range(count)]
@@ -23,11 +23,13 @@ def labelled_pages(count: int = 320, seed: int = 0) -> list[tuple[str, str]]:
 class _Example:
     def __init__(self, draw: random.Random, style: str):
         self._draw, self._style, self._main_blocks = draw, style, []
-        self._names_article, self._names_furniture = style in ("sections", "classes"), style != "bare"
+        self._names_article = style not in ("named furniture", "bare")
+        self._names_furniture = style not in ("named article", "bare")
 
     def page(self) -> tuple[str, str]:
         above = self._some([self._notice, self._masthead, self._menu, self._advert, self._stray_line], 0.6)
-        below = self._some([self._teasers, self._comments, self._sidebar, self._form, self._stray_line], 0.6)
+        trailing = [self._menu, self._teasers, self._comments, self._sidebar, self._form, self._stray_line]
+        below = self._some(trailing, 0.6)
         headline, body = self._main(self._draw.choice(["h1"] * 5 + ["h2"]), 1, 14), self._article_body()
         arrangements = {
             self._article(headline + body): 3,
@@ -35,7 +37,8 @@ class _Example:
             f"<div>{headline}{self._article(body)}</div>": 1,
         }
         (article,) = self._draw.choices(list(arrangements), arrangements.values())
-        return f"<html><body>{above}{article}{below}{self._footer()}</body></html>", "\n\n".join(self._main_blocks)
+        frame = self._draw.choice(["<body>{}</body>", "<body><div>{}</div></body>"])
+        return frame.format(above + article + below + self._footer()), "\n\n".join(self._main_blocks)
 
     def _some(self, makers: list, chance: float) -> str:
         return "".join(make() for make in makers if self._draw.random() < chance)
@@ -70,8 +73,8 @@ class _Example:
             self._sidebar: 0.4 * self._names_furniture,
         }
         body = [make() for make in self._draw.choices(list(weights), weights.values(), k=self._draw.randint(1, 9))]
-        after = self._some([self._teasers, self._footer, self._form, self._comments], 0.2 * self._names_furniture)
-        return "".join(body) + after
+        after = [self._menu, self._teasers, self._footer, self._form, self._comments]
+        return "".join(body) + self._some(after, 0.2 * self._names_furniture)
 
     def _text(self, fewest: int, most: int) -> str:
         return " ".join(self._draw.choices(_FURNITURE_WORDS, k=self._draw.randint(fewest, most)))
@@ -83,7 +86,8 @@ class _Example:
         return f"<ul><li>{self._links(most_words, '</li><li>')}</li></ul>"
 
     def _stray_line(self) -> str:
-        return f"<div>{self._text(2, 120 if self._names_article else 20)}</div>"
+        element, most_words = (self._draw.choice(["p", "div"]), 120) if self._names_article else ("div", 20)
+        return f"<{element}>{self._text(2, most_words)}</{element}>"
 
     def _notice(self) -> str:
         return self._part("", "cookie-notice", f'<p>{self._text(8, 40)}</p><a href="/c">{self._text(1, 2)}</a>')
@@ -102,8 +106,11 @@ class _Example:
         return self._part("", "related", f"<h3>{self._text(1, 3)}</h3>{self._link_list(9)}")
 
     def _comments(self) -> str:
-        said = [f'<div><a href="/u">{self._text(1, 2)}</a><p>{self._text(3, 120)}</p></div>' for _ in range(3)]
-        return self._part("", "comments", f"<h3>{self._text(1, 2)}</h3>{''.join(said)}")
+        shape = self._draw.choice(['<div><a href="/u">{}</a><p>{}</p></div>', "<div><b>{}</b><p>{}</p></div>"])
+        if self._names_article and self._draw.random() < 0.3:
+            shape = "<p>{}: {}</p>"
+        said = "".join(shape.format(self._text(1, 2), self._text(3, 120)) for _ in range(self._draw.randint(1, 5)))
+        return self._part("", "comments", f"<h3>{self._text(1, 2)}</h3>{said}")
 
     def _sidebar(self) -> str:
         about = f"<h3>{self._text(1, 3)}</h3><p>{self._text(5, 45)}</p>"

@@ -32,6 +32,9 @@ LAYOUTS = {
     "headline apart": "<main>" + BODY.replace("</h1>", "</h1><div class=post-body>") + f"</div></main>{MENU}",
     "inner sections": "<article>" + BODY.replace("</h1>", "</h1><section>").replace("<h2>", "</section><section><h2>"),
     "form": f"<article>{BODY}<form>{OTHER}<label>Mail</label><input><button>Send</button></form></article>",
+    "only the article named": f"<div>{OTHER}{MENU}<article>{BODY}</article><div>{OTHER * 5}</div>{OTHER}</div>",
+    "wrapped and bare": f"<div>{MENU}<div>Buy one now</div><div>{BODY}</div>{MENU}<div>All rights reserved</div></div>",
+    "line breaks": f"{MENU}<div id=content><h1>{ARTICLE[0]}</h1>{'<br> <br/>'.join(ARTICLE[1:])}</div>{MENU}",
     "no container": f"<nav>{MENU}</nav>{BODY}<footer>{OTHER}</footer>",
 }
 
@@ -84,8 +87,8 @@ def test_the_tree_holds_on_pages_that_it_has_not_seen(classifier):
 def test_the_tree_learns_what_the_labelled_table_says():
     features = np.random.default_rng(0).uniform(size=(400, 3))
     labels = (features[:, 0] > 0.3) & (features[:, 2] <= 0.6)
-    assert decide(grow(features, labels, 3, 1), features).tolist() == labels.tolist()
-    only_menus = train_block_classifier([(MENU + BODY, "Home\n\nLatest news\n\nAbout us")], min_leaf=1)
+    assert decide(grow(features, labels, 3, 0), features).tolist() == labels.tolist()
+    only_menus = train_block_classifier([(MENU + BODY, "Home\n\nLatest news\n\nAbout us")], split_cost=0)
     assert kept(MENU + BODY, only_menus) == ["Home", "Latest news", "About us"]
     assert train_block_classifier([]) is False
 
