@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from doseline.functions.evaluation import constant
 from doseline.operators.skew import lookup
 from doseline.scratch import checkpoint
+from doseline.session import shuffle_partitions
 
 MAX_EDITS = 2
 TILE_ROWS = 256
@@ -39,7 +40,6 @@ def similar_text_pairs(rows: DataFrame, key: str, block: Sequence[str], text: st
         return tiles.withColumnsRenamed({name: f"{name}_{side}" for name in ("text", "tile", "members")})
 
     equal = texts.selectExpr(*block, "text AS text_a", "text AS text_b", "0 AS distance")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
         equal.unionByName(_close_texts(texts.drop("tiles"), block))
         .join(texts.withColumnRenamed("text", "text_b"), [*block, "text_b"])
@@ -47,7 +47,7 @@ def similar_text_pairs(rows: DataFrame, key: str, block: Sequence[str], text: st
         .withColumn("tile_b", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .join(tiles_as("b"), [*block, "text_b", "tile_b"])
         # Pairs of tiles are few bytes but much work, so Spark must not merge their partitions.
-        .repartition(tasks, *block, "text_a", "tile_a", "text_b", "tile_b")
+        .repartition(shuffle_partitions(rows.sparkSession), *block, "text_a", "tile_a", "text_b", "tile_b")
         .withColumn("member_a", F.explode("members_a"))
         .withColumn("member_b", F.explode("members_b"))
         .where("distance > 0 OR member_a < member_b")

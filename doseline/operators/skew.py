@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doseline.functions.text import all_of
 from doseline.scratch import checkpoint
+from doseline.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.doseline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
@@ -23,9 +24,8 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[Column | str]) -> Column | No
     are singled out, so any other has under half the rows of an average task. Finding them costs one pre-aggregated
     count over hashes of the keys. Which keys count as hot changes how work is divided, never its result.
     """
-    settings = rows.sparkSession.conf
-    threshold = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    most = max(MIN_HOT_KEYS, 2 * int(settings.get("spark.sql.shuffle.partitions")))
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    most = max(MIN_HOT_KEYS, 2 * shuffle_partitions(rows.sparkSession))
     key_hash = F.xxhash64(*keys)
     frequent = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= threshold)
     hashes = [row.key_hash for row in frequent.orderBy(F.desc("count")).limit(most).collect()]

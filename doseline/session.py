@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -36,13 +37,25 @@ def parallelism(spark: SparkSession) -> int:
     """How many tasks can run at once. An elastic cluster grows only when tasks wait, so its present size is too low."""
     cores = spark.sparkContext.defaultParallelism
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return max(cores, shuffle_partitions(spark))
     return cores
 
 
-def spread(work: DataFrame) -> DataFrame:
-    """Deal out small rows that each stand for much work, such as files. Spark would give them all to one task."""
-    return work.repartition(parallelism(work.sparkSession))
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(work: DataFrame, size: str | None = None) -> DataFrame:
+    """Deal out small rows that each stand for much work, such as files. Spark would give them all to one task.
+
+    With a ``size`` column they are dealt from the largest down, so that every task gets about as much.
+    """
+    tasks = parallelism(work.sparkSession)
+    if size is None:
+        return work.repartition(tasks)
+    turn = (F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()) % tasks
+    in_turn = work.sortWithinPartitions(F.desc(size), *work.columns).withColumn("_turn", turn.cast("int"))
+    return in_turn.repartitionById(tasks, "_turn").drop("_turn")
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -77,7 +77,8 @@ def list_feed_files(spark: SparkSession, location: str) -> DataFrame:
 
 def with_checksum(files: DataFrame, tolerant: bool = False) -> DataFrame:
     """Add ``checksum``, the SHA-256 of each file in hex. Files are streamed, so they may have any size."""
-    return map_files(spread(files), _digest, "checksum", tolerant).withColumn("checksum", F.lower(F.hex("checksum")))
+    digested = map_files(spread(files, "file_size"), _digest, "checksum", tolerant)
+    return digested.withColumn("checksum", F.lower(F.hex("checksum")))
 
 
 def move_files(files: DataFrame, target: str, new_name: str = "file_name") -> None:

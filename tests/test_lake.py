@@ -39,7 +39,7 @@ def test_a_lake_may_lie_in_an_oddly_named_folder(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "the team's 100% lake"), "oddly_placed_").bootstrap()
     lake.append(RAW, raw_table(spark, [{}]))
     assert lake[RAW].count() == 1 and len(lake.objects()) == len(TABLES)
-    assert list((tmp_path / "the team's 100% lake" / "raw" / RAW).glob("*.parquet"))
+    assert list((tmp_path / "the team's 100% lake" / "raw" / RAW).glob("_load_date=2024-03-01/*.parquet"))
 
 
 def test_the_inventory_finds_undeclared_objects_and_survives_a_broken_one(spark, lake, tmp_path):

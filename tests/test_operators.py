@@ -12,7 +12,7 @@ from doseline.operators.numbering import number_rows
 from doseline.operators.rollups import rollup_with_total
 from doseline.operators.sequences import with_neighbours
 from doseline.operators.similar_text import similar_text_pairs
-from doseline.session import small_table
+from doseline.session import small_table, spread
 from tests.support import tuples
 
 SKEWED = [(n, "hot" if n % 3 == 0 else None if n % 7 == 0 else f"k{n % 100}") for n in range(300)]
@@ -137,3 +137,9 @@ def test_the_pairs_of_one_large_group_are_made_by_many_tasks(spark):
     per_task = similar_text_pairs(rows, "id", ["block"], "name").groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == 1_800 * 1_799 // 2
     assert max(row["count"] for row in per_task) < 1_800 * 1_799 // 6
+
+
+def test_work_is_dealt_out_by_size(spark):
+    cores = spark.sparkContext.defaultParallelism
+    work = spark.range(0, 20 * cores, 1, 1).selectExpr("id", "if(id % 20 = 0, 1000, 1) AS size")
+    assert tuples(spread(work, "size").groupBy(F.spark_partition_id()).sum("size"), "sum(size)") == [(1019,)] * cores
