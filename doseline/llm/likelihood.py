@@ -22,6 +22,7 @@ from doseline.llm.frames import byte_batches, map_texts
 from doseline.llm.subwords import Vocabulary
 from doseline.llm.word_counts import MAX_WORDS_IN_TASKS, count_words
 from doseline.scratch import materialize
+from doseline.session import shuffle_partitions
 
 _CONTEXT_BUCKETS = 127
 _CLUSTERING_STEPS = 12
@@ -102,10 +103,11 @@ def train_model(encoded: DataFrame, vocabulary: Vocabulary, sizes: Architecture,
     contexts = _count_contexts(encoded, vocabulary)
     model = AttentionModel.untrained(sizes, _token_table(contexts, sizes), training.seed)
     lanes = max(training.min_lanes, math.ceil(contexts.sum() / training.periods / training.lane_tokens))
+    tasks = min(lanes, shuffle_partitions(encoded.sparkSession))
     dealt = encoded.select("ids", F.pmod(F.xxhash64("doc_id", "ids"), lanes * training.periods).alias("lot"))
     for period in range(training.periods):
         share = dealt.select("ids", (F.col("lot") - period * lanes).cast("int").alias("lane"))
-        share = share.where(F.col("lane").between(0, lanes - 1)).repartitionById(lanes, "lane")
+        share = share.where(F.col("lane").between(0, lanes - 1)).repartitionById(tasks, "lane")
         model = _train_period(share, model, vocabulary, training, period)
     return model
 

@@ -24,7 +24,7 @@ from doseline.llm.arrays import binary_array, bounds_of, owners, ranges, unpack_
 from doseline.llm.feistel import FeistelPermutation
 from doseline.llm.subwords import Vocabulary
 from doseline.scratch import materialize
-from doseline.session import session_setting
+from doseline.session import session_setting, shuffle_partitions
 from doseline.sources.storage import Folder
 
 MANIFEST = "manifest.json"
@@ -83,7 +83,7 @@ def write_shards(
     key: int = 0,
     waves: int = 3,
 ) -> DataFrame:
-    """Write the whole ``text`` of every row to shards in ``location``, and return the index stored beside them.
+    """Write the whole ``text`` of every row to shards in a new ``location``, and return their stored index.
 
     The index has a row per sequence: its ``slot``, its number before the shuffle, its ``shard`` and ``byte_offset``,
     its ``n_tokens`` without padding, the ``doc_ids`` in it in order, and the ``sha256`` of its bytes. Only the last
@@ -108,7 +108,7 @@ def write_shards(
         step, parts = math.ceil(manifest.shards / waves) or 1, []
         for first in range(0, manifest.shards, step):
             shards = range(first, min(first + step, manifest.shards))
-            pieces = _cut_into_slots(stream, manifest, shards).repartitionById(len(shards), "range")
+            pieces = _cut_into_slots(stream, manifest, shards)
             parts.append(f"{folder.location}/{INDEX}/from-{first:08d}")
             _write_ranges(pieces, manifest, folder, drafts).write.parquet(parts[-1])
     folder.write_text(MANIFEST, json.dumps(asdict(manifest), indent=2))
@@ -146,7 +146,11 @@ def _lay_end_to_end(documents: DataFrame, vocabulary: Vocabulary, key: int) -> t
 
 
 def _cut_into_slots(stream: DataFrame, manifest: Manifest, shards: range) -> DataFrame:
-    """The pieces into which sequence bounds cut the texts, as far as their slots lie in ``shards``."""
+    """The pieces into which sequence bounds cut the texts, as far as their slots lie in ``shards``.
+
+    Each partition gets a range of whole shards. Slots are dense, so equal ranges need no sample to be balanced.
+    """
+    partitions = min(len(shards), shuffle_partitions(stream.sparkSession))
     permutation, length = FeistelPermutation(manifest.sequences, manifest.key), manifest.sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +163,7 @@ def _cut_into_slots(stream: DataFrame, manifest: Manifest, shards: range) -> Dat
             slots = permutation.forward(sequences)
             shard = slots // manifest.shard_sequences
             pieces = {
-                "range": (shard - shards.start).astype(np.int32),
+                "range": ((shard - shards.start) * partitions // len(shards)).astype(np.int32),
                 "slot": slots,
                 "start": piece_starts,
                 "doc_id": batch["doc_id"].take(text),
@@ -167,11 +171,12 @@ def _cut_into_slots(stream: DataFrame, manifest: Manifest, shards: range) -> Dat
             }
             yield pa.record_batch(pieces).filter((shard >= shards.start) & (shard < shards.stop))
 
-    return stream.mapInArrow(cut, "range int, slot long, start long, doc_id long, ids binary")
+    pieces = stream.mapInArrow(cut, "range int, slot long, start long, doc_id long, ids binary")
+    return pieces.repartitionById(partitions, "range").drop("range")
 
 
 def _write_ranges(pieces: DataFrame, manifest: Manifest, folder: Folder, drafts: Folder) -> DataFrame:
-    """Stream each partition's pieces into its shard, which appears only when complete, and index the sequences."""
+    """Stream each partition's pieces into its shards, which appear only when complete, and index the sequences."""
     schema = to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
     padding = np.full(manifest.sequence_length, manifest.end_id, manifest.dtype).tobytes()
 
@@ -191,4 +196,4 @@ def _write_ranges(pieces: DataFrame, manifest: Manifest, folder: Folder, drafts:
                 entries = [write_sequence(file, sequence) for _, sequence in groupby(own, itemgetter(0))]
             yield pa.RecordBatch.from_pylist(entries, schema)
 
-    return pieces.sortWithinPartitions("slot", "start").drop("range").mapInArrow(write, INDEX_SCHEMA)
+    return pieces.sortWithinPartitions("slot", "start").mapInArrow(write, INDEX_SCHEMA)
