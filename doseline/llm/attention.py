@@ -6,6 +6,7 @@ class of the next token, and the token's share of its class comes from corpus co
 one over the whole vocabulary, at a cost that does not depend on its size.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ import numpy as np
 from doseline.llm.arrays import bounds_of, owners, ranges, row_sums
 
 _WINDOWS_PER_BATCH = 96
+_LOG2_E = math.log2(math.e)
 
 # Exponentials up to this power can be summed in single precision.
 _LARGEST_EXPONENT = 72.0
@@ -117,83 +119,99 @@ class AttentionModel:
         network, sums = Network(self), []
         for first in range(0, len(windows), _WINDOWS_PER_BATCH):
             inputs, targets, real = windows.batch(slice(first, first + _WINDOWS_PER_BATCH))
-            logits = network.forward(inputs)
-            logs = logits.take(network.cells(targets)) + self.tokens.log_share[targets]
-            logs -= np.log(np.exp(logits, out=logits).sum(axis=0))
+            odds, totals = network.forward(inputs)
+            logs = np.log(odds.take(network.cells(targets)) / totals) + self.tokens.log_share.take(targets)
             sums.append((logs * real).reshape(len(inputs), -1).sum(axis=1))
         return row_sums(np.concatenate(sums), windows.bounds)
 
 
 class Network:
-    """The forward and backward pass over one batch of windows."""
+    """The forward and backward pass over one batch of windows.
+
+    Arrays keep an axis for the windows, because products of small matrices need no repacking. Powers of two, of
+    exponents scaled to match, stand in for the slower powers of e.
+    """
 
     def __init__(self, model: AttentionModel):
         self._sizes, self._tokens, self._weights = model.sizes, model.tokens, model.sizes.matrices(model.weights)
-        self._causal_mask = np.where(_lags(model.sizes) >= 0, 0, -np.inf).astype(model.weights.dtype)
+        self._causal_mask = (_lags(model.sizes) >= 0).astype(model.weights.dtype)
         self._embedding_cells = np.arange(self._weights["embedding"].size).reshape(-1, model.sizes.width)
         self._gradient = np.zeros_like(model.weights)
         self._gradients = model.sizes.matrices(self._gradient)
 
     def cells(self, targets: np.ndarray) -> np.ndarray:
-        """Where the logit of each target's class lies among the flattened logits."""
-        return self._tokens.token_class[targets] * len(targets) + np.arange(len(targets))
+        """Where the odds of each target's class lie among all odds."""
+        classes = self._sizes.classes
+        return self._tokens.token_class.take(targets) + np.arange(0, len(targets) * classes, classes)
 
-    def forward(self, inputs: np.ndarray) -> np.ndarray:
-        """A column of class logits for the token after each of the windows' last ``stride`` places."""
+    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of each class for the token after each of the windows' last ``stride`` places, and their totals."""
         weights, sizes = self._weights, self._sizes
-        rows = self._tokens.row[inputs]
+        rows = self._tokens.row.take(inputs)
         context = weights["embedding"].take(rows, axis=0)
-        keys = np.ascontiguousarray(context.transpose(0, 2, 1))
-        own = context[:, -sizes.stride :].reshape(-1, sizes.width)
-        queries = np.tanh(own @ weights["query_key"])
-        attention = queries.reshape(len(inputs), sizes.stride, sizes.width) @ keys
-        attention += weights["position_bias"] + self._causal_mask
-        np.exp(attention, out=attention)
-        totals = _row_totals(attention.reshape(-1, sizes.window), sizes.width)
-        attended = (attention @ context).reshape(own.shape)
+        keys, own = np.ascontiguousarray(context.mT), np.ascontiguousarray(context[:, -sizes.stride :])
+        queries = own @ weights["query_key"]
+        np.tanh(queries, out=queries)
+        attention = (queries * _LOG2_E) @ keys
+        np.exp2(attention, out=attention)
+        attention *= np.exp(weights["position_bias"]) * self._causal_mask
+        totals = _row_totals(attention, sizes.width)
+        attended = attention @ context
         attended /= totals
-        state = np.tanh(own + attended @ weights["value"])
+        state = attended @ weights["value"]
+        state += own
+        np.tanh(state, out=state)
         self._kept = rows, context, keys, own, queries, attention, totals, attended, state
-        return weights["output"] @ state.T
+        odds = state @ np.multiply(weights["output"].T, _LOG2_E, order="C")
+        np.exp2(odds, out=odds)
+        return odds, odds.reshape(-1, sizes.classes) @ np.ones(sizes.classes, odds.dtype)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the ``real`` targets; valid until the next call."""
         weights, gradients, sizes = self._weights, self._gradients, self._sizes
-        by_window = len(inputs), sizes.stride, -1
-        d_logits = self.forward(inputs)
+        errors, odds_totals = self.forward(inputs)
         rows, context, keys, own, queries, attention, totals, attended, state = self._kept
 
-        share = (real / real.sum()).astype(d_logits.dtype)
-        np.exp(d_logits, out=d_logits)
-        d_logits *= share / d_logits.sum(axis=0)
-        d_logits.ravel()[self.cells(targets)] -= share
-        gradients["output"][:] = d_logits @ state
-        d_state = d_logits.T @ weights["output"]
-        d_state *= 1 - state * state
-        gradients["value"][:] = attended.T @ d_state
+        errors.ravel()[self.cells(targets)] -= odds_totals
+        scale = np.repeat(real / (odds_totals * int(real.sum())), sizes.width).reshape(state.shape)
+        scaled_state = state * scale
+        gradients["output"][:] = _summed_products(errors, scaled_state)
+        scaled_state *= state
+        scale -= scaled_state
+        d_state = errors @ weights["output"]
+        d_state *= scale
+        gradients["value"][:] = _summed_products(attended, d_state)
 
         d_attended = d_state @ weights["value"].T.copy()
         d_attended /= totals
-        d_scores = d_attended.reshape(by_window) @ keys
-        d_scores -= _row_totals(d_attended * attended, sizes.window).reshape(by_window)
+        attended *= d_attended
+        d_scores = d_attended @ keys
+        d_scores -= _row_totals(attended, sizes.window)
         d_scores *= attention
         gradients["position_bias"][:] = d_scores.sum(axis=0)
-        d_queries = (d_scores @ context).reshape(own.shape)
-        d_queries *= 1 - queries * queries
-        gradients["query_key"][:] = own.T @ d_queries
-
-        d_context = attention.transpose(0, 2, 1) @ d_attended.reshape(by_window)
-        d_context += d_scores.transpose(0, 2, 1) @ queries.reshape(by_window)
+        d_context = attention.mT @ d_attended
+        d_context += d_scores.mT @ queries
+
+        d_queries = d_scores @ context
+        queries *= queries
+        queries *= d_queries
+        d_queries -= queries
+        gradients["query_key"][:] = _summed_products(own, d_queries)
         d_state += d_queries @ weights["query_key"].T.copy()
-        d_context[:, -sizes.stride :] += d_state.reshape(by_window)
+        d_context[:, -sizes.stride :] += d_state
         gradients["embedding"][:] = 0
         np.add.at(gradients["embedding"].ravel(), self._embedding_cells.take(rows, axis=0).ravel(), d_context.ravel())
         return self._gradient
 
 
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of each token's two vectors, summed over all tokens."""
+    return (left.mT @ right).sum(axis=0)
+
+
 def _row_totals(values: np.ndarray, columns: int) -> np.ndarray:
     """The sum of each row, repeated in ``columns``. On short rows a product is far quicker than sum and broadcast."""
-    return values @ np.ones((values.shape[1], columns), values.dtype)
+    return values @ np.ones((values.shape[-1], columns), values.dtype)
 
 
 def _lags(sizes: Architecture) -> np.ndarray:

@@ -6,7 +6,7 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
 
 
 class Adam:
-    """Updates ``weights`` in place."""
+    """Updates ``weights`` in place. Its two moments are kept as decayed sums, and scaled only when used."""
 
     def __init__(self, weights: np.ndarray):
         self._weights, self._mean, self._square = weights, np.zeros_like(weights), np.zeros_like(weights)
@@ -14,7 +14,14 @@ class Adam:
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self._steps += 1
-        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square)
-        rate *= (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
-        self._weights -= rate * self._mean / (np.sqrt(self._square) + _EPSILON)
+        self._mean *= _MEAN_DECAY
+        self._mean += gradient
+        change = np.square(gradient)
+        self._square *= _SQUARE_DECAY
+        self._square += change
+        mean_weight, square_weight = ((1 - decay**self._steps) / (1 - decay) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
+        np.sqrt(self._square, out=change)
+        change += _EPSILON * square_weight**0.5
+        np.divide(self._mean, change, out=change)
+        change *= rate * square_weight**0.5 / mean_weight
+        self._weights -= change
