@@ -1,20 +1,23 @@
 """Taking delivery of feed files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doseline.deliveries.file_log import FileLog, end_entries, start_entries
 from doseline.functions.times import utc_now
 from doseline.scratch import checkpoint
-from doseline.sources.folders import list_feed_files, move_files, with_checksum
+from doseline.sources.folders import list_feed_files, try_to_move, with_checksum
+from doseline.sources.storage import FAULT, Folder
 
 
 def land_files(spark: SparkSession, inbox: str, archive: str, log: FileLog) -> DataFrame:
     """Move the inbox's feed files into the archive, where they replace files of the same name, and log each move.
 
-    Unreadable files move too; ingestion reports them. Returns their listing as it was, with checksums.
+    Files with unreadable text move too; ingestion reports them. One that is gone, or cannot be opened or moved, is
+    logged as an error and left for the next run. Returns the listing of the moved files as it was, with checksums.
     """
-    files = checkpoint(with_checksum(list_feed_files(spark, inbox)))
+    files = checkpoint(with_checksum(list_feed_files(spark, inbox), tolerant=True))
     log.append(start_entries(files, utc_now()))
-    move_files(files, archive)
-    log.append(end_entries(files, utc_now()))
-    return files
+    tried = try_to_move(files, F.lit(Folder(archive).create().location))
+    log.append(end_entries(tried.withColumnRenamed(FAULT, "error_message"), utc_now()))
+    return tried.where(F.isnull(FAULT)).drop(FAULT)

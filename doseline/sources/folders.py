@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from doseline.functions.file_names import is_feed_file
 from doseline.scratch import materialize
 from doseline.session import parallelism, spread
-from doseline.sources.storage import FileRow, Folder, for_each_file, map_files
+from doseline.sources.storage import FAULT, FileRow, Folder, for_each_file, map_files
 
 INBOX, ARCHIVE = "inbox", "archive"
 LISTING_COLUMNS = ("location", "file_name", "file_size", "received_at")
@@ -88,18 +88,19 @@ def move_files(files: DataFrame, target: str, new_name: str = "file_name") -> No
 
 
 def try_to_move(files: DataFrame, target: Column) -> DataFrame:
-    """Move each listed file into the existing folder ``target``, and add the ``fault`` that stopped it, if any.
+    """Move each listed file into the existing folder ``target``, and give it the ``fault`` that stopped it, if any.
 
-    A file that has been replaced since it was listed stays, as nobody has read it yet.
+    A file that already has a fault stays. So does one that was replaced since it was listed, as nobody has read it.
     """
 
     def move(file: FileRow) -> None:
-        folder = Folder(file["location"])
-        if not folder.holds_another(file["file_name"], file["file_size"], file["received_at"]):
-            folder.move(file["file_name"], Folder(file["target"]))
+        folder, name = Folder(file["location"]), file["file_name"]
+        if not file["earlier_fault"] and not folder.holds_another(name, file["file_size"], file["received_at"]):
+            folder.move(name, Folder(file["target"]))
 
-    moved = map_files(spread(files.withColumn("target", target)), move, "nothing", tolerant=True)
-    return materialize(moved.drop("target", "nothing"))
+    aimed = files.withColumn("target", target).withColumnRenamed(FAULT, "earlier_fault")
+    tried = map_files(spread(aimed), move, "nothing", tolerant=True)
+    return materialize(tried.withColumn(FAULT, F.coalesce("earlier_fault", FAULT)).select(*files.columns))
 
 
 @dataclass(frozen=True)

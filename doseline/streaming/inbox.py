@@ -85,26 +85,25 @@ class InboxLoader:
 
         Returns each ``file_name`` with its ``outcome``, archived or error, and any ``error_message``.
         """
-        progress, to_move, results = self._progress(), [], []
+        progress, to_move = self._progress(), []
         if "open_load" in progress:
             for table in (RAW, FILE_AUDIT):
                 self.lake.recover(table)
         if "unmoved_since" in progress:
             audited = self._catch_up_on_log(listing, progress["unmoved_since"])
-            to_move.append(listing.join(audited, _DELIVERY))
+            to_move.append(listing.join(audited, _DELIVERY).withColumn(FAULT, F.lit(None).cast("string")))
             listing = materialize(listing.join(audited, _DELIVERY, "left_anti"))
         if not listing.isEmpty():
-            fetched = self._load(listing, progress)
-            to_move.append(fetched.where(F.isnull(FAULT)).drop(FAULT))
-            results.append(fetched.where(F.isnotnull(FAULT)))
+            to_move.append(self._load(listing, progress))
         if not to_move:
             return small_table(self.lake.spark, [], "file_name string, outcome string, error_message string")
 
         self._note(open_load=None)
-        moved = try_to_move(stack(to_move), F.when(F.col("status") == ERROR, self.failed).otherwise(self.archive))
-        ended = stack([moved, *results]).withColumn("error_message", F.coalesce("error_message", FAULT))
+        files = stack(to_move).withColumn("is_audited", F.isnull(FAULT))
+        tried = try_to_move(files, F.when(F.col("status") == ERROR, self.failed).otherwise(self.archive))
+        ended = tried.withColumn("error_message", F.coalesce("error_message", FAULT))
         self.log.append(end_entries(ended, time_after(self._progress()["last_load"])))
-        if moved.where(F.isnotnull(FAULT)).isEmpty():
+        if tried.where(F.col("is_audited") & F.isnotnull(FAULT)).isEmpty():
             self._note(unmoved_since=None)
         outcome = F.when(F.isnull("error_message"), ARCHIVED).otherwise(ERROR).alias("outcome")
         return checkpoint(ended.select("file_name", outcome, "error_message"))

@@ -14,7 +14,7 @@ from doseline.plans.marts import dose_measures
 from doseline.plans.refine import with_date
 from doseline.sources.feed_reader import FetchedFiles
 from doseline.sources.folders import try_to_move
-from doseline.sources.storage import FAULT, Folder
+from doseline.sources.storage import Folder
 from doseline.streaming.inbox import watch_folder
 from doseline.streaming.running import DEFAULT_POLL_SECONDS, start_stream
 
@@ -33,7 +33,7 @@ def merge_arriving_files(
         if not listing.isEmpty():
             fetched = FetchedFiles(listing)
             events.merge(fetched.records(loaded_at=F.col("received_at")))
-            try_to_move(fetched.files.where(F.isnull(FAULT)).drop(FAULT), target)
+            try_to_move(fetched.files, target)
 
     return watch_folder(events.spark, inbox, merge, poll_seconds)
 

@@ -11,6 +11,7 @@ from doseline.deliveries.queries import message_outcomes
 from doseline.jobs import retraction, upkeep
 from doseline.jobs.flow import FlowFailed, run_flow
 from doseline.jobs.ingest import ingest_folder
+from doseline.jobs.landing import land_files
 from doseline.jobs.refresh import rebuild_models
 from doseline.lake.catalog import Lake
 from doseline.lake.explorer import row_counts
@@ -43,6 +44,13 @@ def test_the_flow_lands_loads_builds_and_logs(lake, tmp_path):
     assert tuples(logged, "filename", "outcome") == [("a.csv", "archived"), ("bad.csv", "archived")]
 
 
+def test_a_file_that_cannot_be_landed_waits_while_the_others_move(spark, tmp_path):
+    inbox, log = folder_with(tmp_path / "inbox", {"a.csv": b"", "stuck.csv": b""}), FileLog(spark, tmp_path / "log")
+    (tmp_path / "archive" / "stuck.csv").mkdir(parents=True)
+    assert column(land_files(spark, inbox, str(tmp_path / "archive"), log), "file_name") == ["a.csv"]
+    assert file_names(inbox) == column(log.entries().where("event = 'error'"), "filename") == ["stuck.csv"]
+
+
 def test_a_strict_flow_stops_at_a_bad_date_and_says_where(lake, tmp_path):
     inbox = folder_with(tmp_path / "inbox", {"a.csv": feed_bytes("e1", expiry_date="")})
     with pytest.raises(FlowFailed, match="expiry_date is '' on line 2 of a.csv") as failure:

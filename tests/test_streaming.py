@@ -211,3 +211,4 @@ def test_open_messages_are_remembered_across_restarts(spark, tmp_path):
     assert stalls_after(("a", start, "10:00"), ("b", start, "10:00")) == []
     assert stalls_after(("c", "archive", "10:30")) == [("a", "unfinished"), ("b", "unfinished")]
     assert stalls_after(("a", "archive", "10:05"), ("c", start, "10:01")) == [("b", "unfinished"), ("c", "slow")]
+    assert "state" not in file_names(tmp_path / "monitor" / "checkpoint")
