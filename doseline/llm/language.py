@@ -142,7 +142,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 
 def drop_rejected(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows, unchanged, that ``identify_languages`` does not reject."""
-    return unpack(pack(documents, verdict=identifier.identify("text")).where(~F.col("verdict.rejected")))
+    return unpack(pack(documents, found=identifier.identify("text")).where(~F.col("found.rejected")))
 
 
 def _count_grams(sample: DataFrame, order: int) -> pa.Table:
