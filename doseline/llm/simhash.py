@@ -82,9 +82,9 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     """
     points = _points(_fingerprints(documents, settings))
     absorbed = connected_components(_links(points, settings)).select("node.fingerprint")
-    staying = points.join(absorbed, "fingerprint", "left_anti").select(F.struct("id", "text_hash").alias("key"))
-    rows = pack(documents, key=F.struct(_id().alias("id"), F.xxhash64("text").alias("text_hash")))
-    return unpack(first_per_key(rows, ["key"], [F.xxhash64(packed_contents())]).join(staying, "key", "left_semi"))
+    staying, key = points.join(absorbed, "fingerprint", "left_anti"), ["id", "text_hash"]
+    rows = pack(documents, id=_id(), text_hash=F.xxhash64("text"))
+    return unpack(first_per_key(rows, key, [F.xxhash64(packed_contents())]).join(staying, key, "left_semi"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -10,6 +10,7 @@ from doseline.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_g
 from doseline.llm.vantage_trees import close_groups, deal_bits, grow_tree
 from doseline.session import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.support import plan_text
 
 
 def plain_fingerprint(text):
@@ -89,5 +90,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert sorted((row.text, row.doc_id) for row in kept.collect()) == sorted(expected)
 
 
+def test_dropping_shuffles_the_texts_only_once(spark, as_if_large):
+    plan = plan_text(drop_near_duplicates(documents(spark, ["One text", "Another"])))
+    assert plan[: plan.index("Partial")].count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
