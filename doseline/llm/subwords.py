@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doseline.llm.arrays import binary_array, bounds_of, ranges, unpack_rows
+from doseline.llm.arrays import binary_array, list_array, unpack_rows
 from doseline.llm.frames import map_texts
 
 VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -65,24 +66,35 @@ class Vocabulary:
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some UTF-8 texts, and the bounds of each text's ids."""
-        data, text_bounds = unpack_rows(texts, "u1")
-        cuts = _word_cuts(data, text_bounds)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        spelled = _BETWEEN_WORDS.encode().join([b"", *distinct, b""]).decode(errors="replace")
-        pieces = self._encoding.encode_to_numpy(spelled, allowed_special="all").astype(self.dtype)
-        gaps = np.flatnonzero(pieces == self.end_id)
-        word = words.indices.to_numpy()
-        lengths = (np.diff(gaps) - 1)[word]
-        bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-        ids = np.insert(pieces[ranges(gaps[word] + 1, lengths)], bounds[1:], self.end_id)
-        return ids, bounds + np.arange(len(bounds))
+        words, word_bounds = _split_words(texts)
+        spellings = self._spell(words.dictionary)
+        ended = np.insert(words.indices.to_numpy(), word_bounds[1:], len(words.dictionary))
+        _, offsets, ids = spellings.take(ended).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[word_bounds + np.arange(len(word_bounds))]
+        bounds //= np.dtype(self.dtype).itemsize
+        return np.frombuffer(ids, self.dtype, bounds[-1]), bounds
+
+    def _spell(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, and lastly ``end_id`` alone."""
+        joined = pc.binary_join(list_array(words, np.array([0, len(words)])), _BETWEEN_WORDS.encode())[0].as_py()
+        spelled = joined.decode(errors="replace") + (_BETWEEN_WORDS if len(words) else "")
+        pieces = self._encoding.encode_to_numpy(spelled, allowed_special="all")
+        ends = np.flatnonzero(pieces == self.end_id) - np.arange(len(words))
+        ids = np.append(pieces[pieces != self.end_id], self.end_id).astype(self.dtype)
+        return binary_array(ids, np.concatenate([[0], ends, [len(ids)]])).cast(pa.large_binary())
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of some ids, without its end."""
         return self._encoding.decode([int(piece) for piece in ids if piece != self.end_id])
 
 
+def _split_words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of some texts, each with the white space before it, and the bounds of each text's words."""
+    data, text_bounds = unpack_rows(texts, "u1")
+    cuts = _word_cuts(data, text_bounds)
+    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
+
+
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places that no subword spans: the bounds of texts, and spaces and line ends that follow no white space."""
     is_cut = np.zeros(len(data) + 1, bool)
