@@ -12,8 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 
 from doseline.llm.arrays import bounds_of, owners, ranges, row_sums
+from doseline.llm.workspace import Workspace, row_adder
 
-_WINDOWS_PER_BATCH = 96
+_WINDOWS_PER_BATCH = 128
 _LOG2_E = math.log2(math.e)
 
 # Exponentials up to this power can be summed in single precision.
@@ -126,18 +127,32 @@ class AttentionModel:
 
 
 class Network:
-    """The forward and backward pass over one batch of windows.
+    """The forward and backward pass over batches of windows. What a call returns is valid until the next call.
 
-    Arrays keep an axis for the windows, because products of small matrices need no repacking. Powers of two, of
-    exponents scaled to match, stand in for the slower powers of e.
+    Arrays keep an axis for the windows, because products of small matrices need no repacking. They are aligned and
+    used again for every batch, so they stay in the processor's cache. Powers of two, of exponents scaled to match,
+    stand in for the slower powers of e.
     """
 
     def __init__(self, model: AttentionModel):
-        self._sizes, self._tokens, self._weights = model.sizes, model.tokens, model.sizes.matrices(model.weights)
-        self._causal_mask = (_lags(model.sizes) >= 0).astype(model.weights.dtype)
-        self._embedding_cells = np.arange(self._weights["embedding"].size).reshape(-1, model.sizes.width)
-        self._gradient = np.zeros_like(model.weights)
-        self._gradients = model.sizes.matrices(self._gradient)
+        sizes, dtype = model.sizes, model.weights.dtype
+        self._sizes, self._tokens, self._model_weights = sizes, model.tokens, model.weights
+        self._causal_mask = (_lags(sizes) >= 0).astype(dtype)
+        self._space = Workspace(dtype)
+        self._weights = sizes.matrices(self._space.array("weights", model.weights.shape))
+        self._gradient = self._space.array("gradient", model.weights.shape)
+        self._gradients = sizes.matrices(self._gradient)
+        self._add_to_embeddings = row_adder(self._gradients["embedding"])
+        self._read_weights()
+
+    def _read_weights(self) -> None:
+        """Copy the model's weights, which training changes in place, in the forms that the passes use."""
+        space, weights = self._space, self._weights
+        space.copy("weights", self._model_weights)
+        self._query_key_back = space.copy("query_key_back", weights["query_key"].T)
+        self._value_back = space.copy("value_back", weights["value"].T)
+        self._to_exponents = space.copy("to_exponents", weights["output"].T * _LOG2_E)
+        self._position_odds = space.copy("position_odds", np.exp(weights["position_bias"]) * self._causal_mask)
 
     def cells(self, targets: np.ndarray) -> np.ndarray:
         """Where the odds of each target's class lie among all odds."""
@@ -146,72 +161,78 @@ class Network:
 
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The odds of each class for the token after each of the windows' last ``stride`` places, and their totals."""
-        weights, sizes = self._weights, self._sizes
+        space, sizes = self._space, self._sizes
         rows = self._tokens.row.take(inputs)
-        context = weights["embedding"].take(rows, axis=0)
-        keys, own = np.ascontiguousarray(context.mT), np.ascontiguousarray(context[:, -sizes.stride :])
-        queries = own @ weights["query_key"]
+        context = space.rows("context", self._weights["embedding"], rows)
+        keys, own = space.copy("keys", context.mT), space.copy("own", context[:, -sizes.stride :])
+        queries = space.product("queries", own, self._weights["query_key"])
         np.tanh(queries, out=queries)
-        attention = (queries * _LOG2_E) @ keys
+        attention = space.product("attention", np.multiply(queries, _LOG2_E, out=space.array("spare", own.shape)), keys)
         np.exp2(attention, out=attention)
-        attention *= np.exp(weights["position_bias"]) * self._causal_mask
-        totals = _row_totals(attention, sizes.width)
-        attended = attention @ context
+        attention *= self._position_odds
+        totals = space.array("totals", own.shape)
+        totals[:] = _row_totals(attention)
+        attended = space.product("attended", attention, context)
         attended /= totals
-        state = attended @ weights["value"]
+        state = space.product("state", attended, self._weights["value"])
         state += own
         np.tanh(state, out=state)
         self._kept = rows, context, keys, own, queries, attention, totals, attended, state
-        odds = state @ np.multiply(weights["output"].T, _LOG2_E, order="C")
+        odds = space.product("odds", state, self._to_exponents)
         np.exp2(odds, out=odds)
-        return odds, odds.reshape(-1, sizes.classes) @ np.ones(sizes.classes, odds.dtype)
+        return odds, _row_totals(odds).ravel()
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log probability of the ``real`` targets; valid until the next call."""
-        weights, gradients, sizes = self._weights, self._gradients, self._sizes
+        """The gradient of the mean negative log probability of the ``real`` targets, at the present weights.
+
+        Derivatives take over the arrays of the forward pass as soon as those are no longer needed.
+        """
+        self._read_weights()
+        space, gradients, sizes = self._space, self._gradients, self._sizes
         errors, odds_totals = self.forward(inputs)
         rows, context, keys, own, queries, attention, totals, attended, state = self._kept
 
-        errors.ravel()[self.cells(targets)] -= odds_totals
-        scale = np.repeat(real / (odds_totals * int(real.sum())), sizes.width).reshape(state.shape)
-        scaled_state = state * scale
-        gradients["output"][:] = _summed_products(errors, scaled_state)
+        np.subtract.at(errors.ravel(), self.cells(targets), odds_totals)
+        scale = space.array("scale", state.shape)
+        scale.reshape(-1, sizes.width)[:] = (real / (odds_totals * int(np.count_nonzero(real))))[:, None]
+        scaled_state = np.multiply(state, scale, out=space.array("spare", state.shape))
+        gradients["output"][:] = _sum_windows(space.product("outer", errors.mT, scaled_state))
         scaled_state *= state
         scale -= scaled_state
-        d_state = errors @ weights["output"]
+        d_state = space.product("state", errors, self._weights["output"])
         d_state *= scale
-        gradients["value"][:] = _summed_products(attended, d_state)
+        gradients["value"][:] = _sum_windows(space.product("outer", attended.mT, d_state))
 
-        d_attended = d_state @ weights["value"].T.copy()
+        d_attended = space.product("spare", d_state, self._value_back)
         d_attended /= totals
         attended *= d_attended
-        d_scores = d_attended @ keys
-        d_scores -= _row_totals(attended, sizes.window)
+        d_scores = space.product("odds", d_attended, keys)
+        d_context = space.product("keys", attention.mT, d_attended)
+        d_scores -= _row_totals(attended)
         d_scores *= attention
-        gradients["position_bias"][:] = d_scores.sum(axis=0)
-        d_context = attention.mT @ d_attended
-        d_context += d_scores.mT @ queries
+        gradients["position_bias"][:] = _sum_windows(d_scores)
+        d_context += space.product("spare", d_scores.mT, queries)
 
-        d_queries = d_scores @ context
+        d_queries = space.product("attended", d_scores, context)
         queries *= queries
         queries *= d_queries
         d_queries -= queries
-        gradients["query_key"][:] = _summed_products(own, d_queries)
-        d_state += d_queries @ weights["query_key"].T.copy()
+        gradients["query_key"][:] = _sum_windows(space.product("outer", own.mT, d_queries))
+        d_state += space.product("spare", d_queries, self._query_key_back)
         d_context[:, -sizes.stride :] += d_state
         gradients["embedding"][:] = 0
-        np.add.at(gradients["embedding"].ravel(), self._embedding_cells.take(rows, axis=0).ravel(), d_context.ravel())
+        self._add_to_embeddings(rows, d_context)
         return self._gradient
 
 
-def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The outer products of each token's two vectors, summed over all tokens."""
-    return (left.mT @ right).sum(axis=0)
+def _sum_windows(parts: np.ndarray) -> np.ndarray:
+    return (np.ones(len(parts), parts.dtype) @ parts.reshape(len(parts), -1)).reshape(parts.shape[1:])
 
 
-def _row_totals(values: np.ndarray, columns: int) -> np.ndarray:
-    """The sum of each row, repeated in ``columns``. On short rows a product is far quicker than sum and broadcast."""
-    return values @ np.ones((values.shape[-1], columns), values.dtype)
+def _row_totals(values: np.ndarray) -> np.ndarray:
+    """The sum of each row, as a column. On short rows a product with ones is far quicker than ``sum``."""
+    windows, rows, columns = values.shape
+    return (values.reshape(-1, columns) @ np.ones(columns, values.dtype)).reshape(windows, rows, 1)
 
 
 def _lags(sizes: Architecture) -> np.ndarray:

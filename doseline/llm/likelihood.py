@@ -178,4 +178,6 @@ def _token_table(contexts: np.ndarray, sizes: Architecture) -> TokenTable:
     row, embedded = token_class.copy(), seen[: sizes.embedded_tokens]
     row[embedded] = sizes.classes + np.arange(len(embedded))
     smoothed = counts + _PSEUDO_COUNT
-    return TokenTable(row, token_class, np.log(smoothed / np.bincount(token_class, smoothed)[token_class]))
+    log_share = np.log(smoothed / np.bincount(token_class, smoothed)[token_class])
+    narrow = np.min_scalar_type(row.max())
+    return TokenTable(row.astype(narrow), token_class.astype(narrow), log_share)

@@ -1,0 +1,56 @@
+"""Scratch arrays for numeric code that repeats the same small steps very many times."""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+
+_CACHE_LINE_BYTES = 64
+
+
+class Workspace:
+    """Named arrays that start on a cache line. Asking for a name again overwrites what it held, whatever the shape."""
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype = np.dtype(dtype)
+        self._memory: dict[str, np.ndarray] = {}
+        self._views: dict[str, dict[tuple[int, ...], np.ndarray]] = {}
+
+    def array(self, name: str, shape: tuple[int, ...]) -> np.ndarray:
+        """An array with any contents."""
+        try:
+            return self._views[name][shape]
+        except KeyError:
+            size = math.prod(shape) * self._dtype.itemsize
+        if name not in self._memory or len(self._memory[name]) < size:
+            memory = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+            self._memory[name], self._views[name] = memory[-memory.ctypes.data % _CACHE_LINE_BYTES :], {}
+        return self._views[name].setdefault(shape, self._memory[name][:size].view(self._dtype).reshape(shape))
+
+    def copy(self, name: str, values: np.ndarray) -> np.ndarray:
+        out = self.array(name, values.shape)
+        out[:] = values
+        return out
+
+    def rows(self, name: str, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """``table[rows]``. Only an unchecked ``take`` writes straight to its output."""
+        return table.take(rows, axis=0, mode="clip", out=self.array(name, (*rows.shape, table.shape[1])))
+
+    def product(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """A stack of matrices times another stack, or times one matrix."""
+        return np.matmul(left, right, out=self.array(name, (*left.shape[:2], right.shape[-1])))
+
+
+def row_adder(table: np.ndarray) -> Callable[[np.ndarray, np.ndarray], None]:
+    """A function that adds values to rows of ``table``, which may repeat.
+
+    Scattered additions cost the same whatever their type, so two neighbouring numbers go as one complex number.
+    """
+    unit = table.dtype if table.shape[1] % 2 else np.result_type(table.dtype, np.complex64)
+    flat = table.view(unit).ravel()
+    cells = np.arange(len(flat)).reshape(len(table), -1)
+
+    def add(rows: np.ndarray, values: np.ndarray) -> None:
+        np.add.at(flat, cells.take(rows, axis=0).ravel(), values.view(unit).ravel())
+
+    return add

@@ -1,0 +1,21 @@
+import numpy as np
+import pytest
+
+from doseline.llm.workspace import Workspace, row_adder
+
+
+def test_arrays_are_aligned_and_share_memory_only_by_name():
+    space = Workspace(np.float32)
+    space.array("one", (1,))
+    large, small, other = space.array("one", (7, 5)), space.array("one", (3,)), space.array("other", (3,))
+    assert np.shares_memory(large, small) and not np.shares_memory(large, other)
+    assert [array.ctypes.data % 64 for array in (large, small, other)] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+@pytest.mark.parametrize("width", [1, 4, 5])
+def test_values_for_a_repeated_row_add_up(dtype, width):
+    rows, table = np.array([[2, 0, 2], [2, 3, 0]]), np.ones((4, width), dtype)
+    values = np.arange(rows.size * width, dtype=dtype).reshape(*rows.shape, width)
+    row_adder(table)(rows, values)
+    np.testing.assert_array_equal(table, [1 + values[rows == row].sum(axis=0) for row in range(4)])
