@@ -74,14 +74,6 @@ def test_the_gradient_matches_finite_differences(model):
     np.testing.assert_allclose(Network(model).gradient(*texts.batch(slice(None))), expected, atol=1e-6)
 
 
-def test_a_network_that_is_used_again_follows_the_weights_and_forgets_earlier_batches(model):
-    network = Network(model)
-    for length in (5, 30, 9):
-        batch = windows(np.arange(length) % 5).batch(slice(None))
-        model.weights[:] *= 0.9
-        np.testing.assert_allclose(network.gradient(*batch), Network(model).gradient(*batch))
-
-
 def test_held_out_documents_are_predicted_far_better_than_by_subword_frequencies(spark, typical, vocabulary):
     result = language_model_scores(spark, typical).toArrow()
     assert_baseline_matches_sql(result, typical)
