@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doseline.functions.times import time_literal
 from doseline.jobs import retraction, upkeep
 from doseline.jobs.flow import run_flow
 from doseline.jobs.ingest import ingest_folder
@@ -11,6 +12,7 @@ from doseline.lake.catalog import Lake
 from doseline.lake.explorer import row_counts
 from doseline.lake.tables import FILE_AUDIT, RAW
 from doseline.layout import LINEAGE
+from doseline.operators.sifting import sift
 from doseline.operators.stacking import stack
 from doseline.plans.models import DEDUPLICATED, MODEL_NAMES, SUMMARY
 from doseline.scratch import materialize, scratch_location
@@ -61,12 +63,17 @@ def retract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark).bootstrap()
     lake.append(RAW, read_raw(spark, data_dir))
     rebuild_models(lake)
-    before = materialize(lake[DEDUPLICATED].select("unique_id", F.col("_loaded_at").alias("was_loaded_at")))
-    if largest := lake[RAW].groupBy("_loaded_at").count().orderBy(F.desc("count"), "_loaded_at").first():
+    largest = lake[RAW].groupBy("_loaded_at").count().orderBy(F.desc("count"), "_loaded_at").first()
+    is_of_load = F.col("_loaded_at") == time_literal(largest["_loaded_at"]) if largest else F.lit(False)
+    affected = materialize(lake[DEDUPLICATED].where(is_of_load).selectExpr("unique_id", "_loaded_at AS was_loaded_at"))
+    if largest:
         retraction.retract_load(lake, largest["_loaded_at"])
 
+    # A retraction adds no event, and can change only those whose record came with the load.
+    candidates, others = sift(lake[DEDUPLICATED], ["unique_id"], affected)
+    events = candidates.join(affected, "unique_id", "full").unionByName(others, allowMissingColumns=True)
     change = F.when(F.isnull("_loaded_at"), "removed").when(F.col("_loaded_at") != F.col("was_loaded_at"), "reverted")
-    return before.join(lake[DEDUPLICATED], "unique_id", "left").select(
+    return events.select(
         F.col("unique_id").alias("vaccination_event_id"),
         change.otherwise("unchanged").alias("change_type"),
         *(*LINEAGE, "nhs_number", "action_flag", "vaccination_datetime", "site_code"),

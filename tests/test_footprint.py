@@ -1,12 +1,17 @@
 """How much the jobs shuffle, store and give to one task. All records are made up for the tests."""
 
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 
+from doseline.jobs.queries import retract_load
 from doseline.jobs.refresh import rebuild_models
 from doseline.lake.tables import RAW
 from doseline.operators import sifting
 from doseline.plans import models, refine
-from tests.support import column, raw_table, tuples
+from doseline.sources.dataset import raw_location
+from tests.support import column, plan_text, raw_rows, raw_table, tuples
 
 
 def test_a_rebuild_ranks_only_contested_records_and_stores_compactly(spark, lake, tmp_path, monkeypatch):
@@ -31,3 +36,12 @@ def test_a_full_filter_sets_no_wanted_or_repeated_key_aside(spark, monkeypatch,
     for candidates, others in (sifting.sift_repeated(rows, ["key"]), sifting.sift(rows, ["key"], twice)):
         assert all(key >= 100 for key in column(others, "key"))
         assert tuples(candidates.union(others)) == tuples(rows)
+
+
+def test_the_report_of_a_retraction_joins_only_the_events_of_the_load(spark, tmp_path):
+    mistaken = [{"unique_id": event_id, "_loaded_at": datetime(2024, 3, 2)} for event_id in ("a", "c", "c")]
+    pq.write_table(raw_rows([{"unique_id": "a"}, {"unique_id": "b"}, *mistaken]), raw_location(str(tmp_path)))
+    report = retract_load(spark, str(tmp_path))
+    above_union, union, _ = plan_text(report).partition("Union")
+    assert union and "Join" not in above_union and "Exchange" not in above_union
+    assert column(report, "change_type", order="vaccination_event_id") == ["reverted", "unchanged", "removed"]
