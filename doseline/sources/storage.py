@@ -21,6 +21,8 @@ from pyspark import SparkContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from doseline.session import session_setting
+
 # Tasks take the code of this package along, so it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
@@ -217,12 +219,16 @@ def map_files(
 
 
 def for_each_file(files: DataFrame, act: Callable[[FileRow], None]) -> None:
-    """Run ``act`` for each row on the executors. It must be safe to repeat, because a task may be retried."""
+    """Run ``act`` for each row on the executors. It must be safe to repeat, because a task may be retried.
+
+    Rows may hold whole files, so they reach Python a few megabytes at a time and are unpacked one by one.
+    """
 
     def act_on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                act(row)
+            for place in range(batch.num_rows):
+                act(*batch.slice(place, 1).to_pylist())
         yield from ()
 
-    files.mapInArrow(act_on_batches, "done boolean").write.format("noop").mode("append").save()
+    with session_setting(files.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+        files.mapInArrow(act_on_batches, "done boolean").write.format("noop").mode("append").save()

@@ -11,6 +11,7 @@ from doseline.lake.tables import RAW
 from doseline.operators import sifting
 from doseline.plans import models, refine
 from doseline.sources.dataset import raw_location
+from doseline.sources.storage import for_each_file
 from tests.support import column, plan_text, raw_rows, raw_table, tuples
 
 
@@ -45,3 +46,20 @@ def test_the_report_of_a_retraction_joins_only_the_events_of_the_load(spark, tmp
     above_union, union, _ = plan_text(report).partition("Union")
     assert union and "Join" not in above_union and "Exchange" not in above_union
     assert column(report, "change_type", order="vaccination_event_id") == ["reverted", "unchanged", "removed"]
+
+
+def test_whole_files_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    files = spark.range(40, numPartitions=1).selectExpr("id", "binary(repeat(string(id % 10), 1000000)) AS file_bytes")
+    map_in_arrow = type(files).mapInArrow
+
+    def noted(batch):
+        (tmp_path / f"batch-{batch.nbytes}").touch()
+        return batch
+
+    def map_noting_sizes(rows, act, schema):
+        return map_in_arrow(rows, lambda batches: act(map(noted, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", map_noting_sizes)
+    for_each_file(files, lambda file: (tmp_path / f"file-{file['id']}-{len(file['file_bytes'])}").touch())
+    assert len(list(tmp_path.glob("file-*-1000000"))) == 40
+    assert max(int(path.name.removeprefix("batch-")) for path in tmp_path.glob("batch-*")) < 6 * 2**20
