@@ -14,6 +14,7 @@ from doseline.functions.text import sql_literal
 from doseline.functions.times import time_literal
 from doseline.lake.tables import RAW, SCHEMAS, TABLES, Filing
 from doseline.scratch import scratch_location
+from doseline.session import read_in_small_splits
 from doseline.sources.storage import Folder
 
 
@@ -149,9 +150,14 @@ class Lake(Mapping[str, DataFrame]):
     def _stored(self, name: str) -> DataFrame:
         if name not in self:
             raise UnknownTable(name)
-        # Streams and other applications write through sessions of their own, which this one does not hear of.
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.spark.table(self.qualified(name))
+
+        def read_afresh(reader: SparkSession) -> DataFrame:
+            # Streams and other applications write through sessions of their own, which these do not hear of.
+            for session in (self.spark, reader):
+                session.catalog.refreshTable(self.qualified(name))
+            return reader.table(self.qualified(name))
+
+        return read_in_small_splits(self.spark, read_afresh) if name in TABLES else read_afresh(self.spark)
 
     def _as_stored(self, name: str, rows: DataFrame) -> DataFrame:
         rows, filing = rows.selectExpr(*TABLES[name].columns), self.filing(name)

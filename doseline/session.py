@@ -1,8 +1,10 @@
 """Starting a Spark session, and small helpers for working with one."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from functools import lru_cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +18,11 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+MAX_SPLIT_BYTES_SETTING = "spark.doseline.maxSplitBytes"
+DEFAULT_MAX_SPLIT_BYTES = 16 * 2**20
+
+_MOST_FILES_PER_SPLIT = 32
+
 # No result depends on these; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -88,6 +95,39 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.unset(key)
 
 
+def read_in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The table that ``read`` opens, with at most ``spark.doseline.maxSplitBytes`` of its files to a task.
+
+    Records take some twenty times as much room in memory as in Parquet, so a task that sorts or groups a split of
+    Spark's usual 128 MB needs gigabytes. A scan is split by the settings of the session that opened it, so a second
+    session opens this one. The result belongs to ``spark``, whose settings stay as they are.
+    """
+    limit = spark.conf.get(MAX_SPLIT_BYTES_SETTING, str(DEFAULT_MAX_SPLIT_BYTES))
+    split_bytes = min(_bytes(limit), _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    settings = spark.conf.getAll | {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.files.openCostInBytes": str(split_bytes // _MOST_FILES_PER_SPLIT),
+    }
+    rows = read(_session_with(spark, frozenset(settings.items())))
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
+@lru_cache(maxsize=8)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.difference(session.conf.getAll.items()):
+        session.conf.set(key, value)
+    # PySpark binds ``RDD.toDF`` to the session object made last, so this hands it back to the default session.
+    SparkSession(spark.sparkContext)
+    return session
+
+
+def _bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as ``128m``."""
+    number, unit = re.fullmatch("([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep the scans in this block from launching one listing task for each of their many paths."""
     return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(parallelism(spark)))

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from doseline.jobs.queries import retract_load
 from doseline.jobs.refresh import rebuild_models
@@ -63,3 +64,16 @@ def test_whole_files_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, mon
     for_each_file(files, lambda file: (tmp_path / f"file-{file['id']}-{len(file['file_bytes'])}").touch())
     assert len(list(tmp_path.glob("file-*-1000000"))) == 40
     assert max(int(path.name.removeprefix("batch-")) for path in tmp_path.glob("batch-*")) < 6 * 2**20
+
+
+def rows_per_task(rows) -> list[int]:
+    return column(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def test_lake_tables_are_read_in_small_splits(spark, lake, configure):
+    configure("spark.sql.files.minPartitionNum", 1)
+    lake.append(RAW, raw_table(spark, [{}] * 40).repartitionById(4, F.col("_load_seq").cast("int") % 4))
+    assert rows_per_task(lake[RAW]) == [40]
+    configure("spark.doseline.maxSplitBytes", "8k")
+    assert rows_per_task(lake[RAW]) == [10] * 4
+    assert lake[RAW].sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
