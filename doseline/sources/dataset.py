@@ -10,7 +10,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doseline.scratch import scratch_location
-from doseline.session import side_by_side
+from doseline.session import read_in_small_splits, side_by_side
 from doseline.sources.bundles import restore_folder
 from doseline.sources.folders import ARCHIVE, INBOX, list_feed_files
 
@@ -24,7 +24,7 @@ def raw_location(data_dir: str) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(raw_location(data_dir))
+    return read_in_small_splits(spark, lambda reader: reader.read.parquet(raw_location(data_dir)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from doseline.jobs.refresh import rebuild_models
 from doseline.lake.tables import RAW
 from doseline.operators import sifting
 from doseline.plans import models, refine
-from doseline.sources.dataset import raw_location
+from doseline.sources.dataset import raw_location, read_raw
 from doseline.sources.storage import for_each_file
 from tests.support import column, plan_text, raw_rows, raw_table, tuples
 
@@ -77,3 +77,15 @@ def test_lake_tables_are_read_in_small_splits(spark, lake, configure):
     configure("spark.doseline.maxSplitBytes", "8k")
     assert rows_per_task(lake[RAW]) == [10] * 4
     assert lake[RAW].sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+@pytest.fixture
+def four_row_groups(tmp_path) -> str:
+    pq.write_table(raw_rows([{}] * 40), raw_location(str(tmp_path)), row_group_size=10)
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("setting", ["spark.doseline.maxSplitBytes", "spark.sql.files.maxPartitionBytes"])
+def test_the_lower_limit_splits_the_raw_table_of_a_data_set(spark, four_row_groups, configure, setting):
+    configure(setting, "1k")
+    assert rows_per_task(read_raw(spark, four_row_groups)) == [10] * 4
