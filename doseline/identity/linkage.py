@@ -18,12 +18,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseline.functions.evaluation import constant
+from doseline.functions.evaluation import constant, with_columns_once
 from doseline.functions.patients import POSTCODE_DISTRICT, POSTCODE_UNIT, comparable_demographics, is_usable_number
 from doseline.functions.text import all_of, matches
 from doseline.identity.match_model import LEVELS, PATTERN_SHAPE, PATTERNS, MatchModel, Pattern, exact_pattern_counts
 from doseline.layout import LINEAGE
 from doseline.operators.components import star_edges, with_clusters
+from doseline.operators.sifting import sift, sift_repeated
 from doseline.operators.skew import lookup
 from doseline.scratch import checkpoint
 from doseline.session import small_table
@@ -50,9 +51,10 @@ def link_records(parsed: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     rules = _convincing(_fit(descriptions), descriptions.count(), threshold)
 
     keyed = checkpoint(_match_keys(descriptions, rules, weights={}).drop("weight"))
-    edges = star_edges(keyed, ["pattern_no", *LEVELS], "description_id")
+    match_key = ["pattern_no", *LEVELS]
+    edges = star_edges(checkpoint(sift_repeated(keyed, match_key).candidates), match_key, "description_id")
     people = with_clusters(keyed.select("description_id").distinct(), "description_id", edges)
-    linked = lookup(records.withColumn("description_id", _description_id()), people, ["description_id"])
+    linked = _with_people(records, descriptions.select("description_id").join(people, "description_id", "left"))
     return linked.selectExpr(
         *LINEAGE, "unique_id", "nhs_number", "cluster_id AS person_id", "cluster_size AS descriptions"
     )
@@ -95,6 +97,19 @@ def count_agreeing_pairs(descriptions: DataFrame, weights: dict[str, Column] | N
     return exact_pattern_counts(at_least).astype(float).clip(min=0)
 
 
+def _with_people(records: DataFrame, people: DataFrame) -> DataFrame:
+    """Give each record the cluster that ``people`` has for its description, which may be null.
+
+    A description that is a person on its own needs no looking up, so its records are not shuffled.
+    """
+    key = ["description_id"]
+    listed = checkpoint(people.where("cluster_size IS DISTINCT FROM 1").withColumn("is_listed", F.lit(True)))
+    candidates, others = sift(with_columns_once(records, {"description_id": _description_id()}), key, listed)
+    found = lookup(checkpoint(candidates), listed, key).unionByName(others, allowMissingColumns=True)
+    alone = {"cluster_id": F.col("description_id"), "cluster_size": F.lit(1)}
+    return found.withColumns({name: F.when(F.col("is_listed"), F.col(name)).otherwise(alone[name]) for name in alone})
+
+
 def _needs_company(pattern: Pattern) -> list[bool]:
     agrees = dict(zip(LEVELS, map(bool, pattern)))
     return [*[agrees[name] for name in _WEIGHED_BY_USE], agrees["birth_date"] and agrees["postcode"]]

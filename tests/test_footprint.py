@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from doseline.identity import linkage
 from doseline.jobs.queries import retract_load
 from doseline.jobs.refresh import rebuild_models
 from doseline.lake.tables import RAW
@@ -14,6 +15,7 @@ from doseline.plans import models, refine
 from doseline.sources.dataset import raw_location, read_raw
 from doseline.sources.storage import for_each_file
 from tests.support import column, plan_text, raw_rows, raw_table, tuples
+from tests.test_linkage import population
 
 
 def test_a_rebuild_ranks_only_contested_records_and_stores_compactly(spark, lake, tmp_path, monkeypatch):
@@ -89,3 +91,16 @@ def four_row_groups(tmp_path) -> str:
 def test_the_lower_limit_splits_the_raw_table_of_a_data_set(spark, four_row_groups, configure, setting):
     configure(setting, "1k")
     assert rows_per_task(read_raw(spark, four_row_groups)) == [10] * 4
+
+
+def test_linkage_connects_only_the_match_keys_that_are_shared(spark, monkeypatch):
+    uses, star_edges = [], linkage.star_edges
+
+    def counting_uses(rows, keys, node):
+        uses.extend(column(rows.groupBy(*keys).count(), "count"))
+        return star_edges(rows, keys, node)
+
+    monkeypatch.setattr(linkage, "star_edges", counting_uses)
+    records = population()
+    assert linkage.link_records(refine.parse(refine.stage(raw_table(spark, records)))).count() == len(records)
+    assert min(uses) == 2
