@@ -104,3 +104,9 @@ def test_linkage_connects_only_the_match_keys_that_are_shared(spark, monkeypatch
     records = population()
     assert linkage.link_records(refine.parse(refine.stage(raw_table(spark, records)))).count() == len(records)
     assert min(uses) == 2
+
+
+def test_filling_a_lake_sorts_each_split_in_a_task_of_its_own(spark, lake, four_row_groups, tmp_path, configure):
+    configure("spark.doseline.maxSplitBytes", "1k")
+    lake.append(RAW, read_raw(spark, four_row_groups))
+    assert [pq.read_metadata(path).num_rows for path in (tmp_path / "lake").rglob("*.parquet")] == [10] * 4
