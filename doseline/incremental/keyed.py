@@ -8,7 +8,8 @@ from doseline.operators.stacking import stack
 from doseline.session import parallelism
 from doseline.sources.versioned import VersionedTable
 
-_FEWEST_BUCKET_ROWS, _MOST_BUCKET_ROWS = 10_000, 2_000_000
+# One task receives and sorts a whole bucket, and an event takes about a kilobyte of its memory.
+_FEWEST_BUCKET_ROWS, _MOST_BUCKET_ROWS = 10_000, 250_000
 
 
 class KeyedTable:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doseline.identity import linkage
+from doseline.incremental.keyed import KeyedTable
 from doseline.jobs.queries import retract_load
 from doseline.jobs.refresh import rebuild_models
 from doseline.lake.tables import RAW
@@ -110,3 +111,9 @@ def test_filling_a_lake_sorts_each_split_in_a_task_of_its_own(spark, lake, four_
     configure("spark.doseline.maxSplitBytes", "1k")
     lake.append(RAW, read_raw(spark, four_row_groups))
     assert [pq.read_metadata(path).num_rows for path in (tmp_path / "lake").rglob("*.parquet")] == [10] * 4
+
+
+def test_a_bucket_is_meant_for_a_quarter_of_a_million_rows_at_most(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", order="value")
+    table.create(spark.range(2_000).selectExpr("id", "0 AS value"), about_rows=10_000_000, note={})
+    assert len(list(tmp_path.rglob("*.parquet"))) >= 40 and table.read().count() == 2_000
