@@ -3,16 +3,22 @@
 Null is written as an empty value, quotes and backslashes are escaped, and a line end inside a value becomes a space.
 """
 
-import shutil
+import uuid
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doseline.functions.evaluation import once
 from doseline.functions.file_names import FEED_SUFFIX, feed_file_name, vaccine_type_of, without_suffix
 from doseline.functions.times import time_literal
 from doseline.layout import FIELD_NAMES, HEADER_NAMES
 from doseline.operators.skew import lookup_small
+from doseline.scratch import store
 from doseline.session import spread
 from doseline.sources.folders import list_files, move_files
 from doseline.sources.storage import FileRow, Folder, for_each_file
@@ -31,6 +37,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 _ON_ONE_LINE = [rf"replace(replace({name}, '\r', ' '), '\n', ' ') AS {name.upper()}" for name in FIELD_NAMES]
+_PART_SCHEMA = pa.schema({"file_name": "utf8", "task_no": "int32", "spool": "utf8", "start": "int64", "end": "int64"})
+_COPY_BYTES = 2**20
 
 
 def write_feed(records: DataFrame, location: str) -> None:
@@ -67,7 +75,7 @@ def write_split_feeds(records: DataFrame, feeds: DataFrame, location: str) -> No
     and a number before ``.csv``. A feed without records gets no file.
     """
     with Folder(location).staging() as staging:
-        parts = _write_parts(records, feeds, staging, header=True).where(F.isnotnull("part"))
+        parts = _write_parts(records, feeds, staging).where(F.isnotnull("part"))
         of_feed = Window.partitionBy("file_name")
         part_no = F.row_number().over(of_feed.orderBy("part"))
         numbered = F.format_string(f"%s-%05d{FEED_SUFFIX}", without_suffix(), part_no)
@@ -88,20 +96,58 @@ def write_whole_feeds(records: DataFrame, feeds: DataFrame, location: str) -> No
         def join_parts(feed: FileRow) -> None:
             with folder.publishing(feed["file_name"], via=staging) as whole:
                 whole.write((HEADER_LINE + LINE_END).encode())
-                for name in feed["parts"]:
-                    with Folder(feed["location"]).open(name) as part:
-                        shutil.copyfileobj(part, whole)
+                for part in feed["parts"] or ():
+                    with staging.open(part["spool"]) as spool:
+                        for start in range(part["start"], part["end"], _COPY_BYTES):
+                            whole.write(spool.read_at(min(_COPY_BYTES, part["end"] - start), start))
 
-        parts = _write_parts(records, feeds, staging, header=False)
-        # A feed has at most one part for each task that wrote.
-        part_lists = parts.groupBy("file_name", "location").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-        for_each_file(spread(part_lists), join_parts)
+        parts = store(_spool_parts(records, staging), (staging / "parts").location)
+        # A feed has at most one part for each batch of lines that a task wrote.
+        in_order = F.sort_array(F.collect_list(F.struct("task_no", "spool", "start", "end")))
+        part_lists = parts.groupBy("file_name").agg(in_order.alias("parts"))
+        for_each_file(spread(feeds.select("file_name").join(part_lists, "file_name", "left")), join_parts)
 
 
-def _write_parts(records: DataFrame, feeds: DataFrame, staging: Folder, header: bool) -> DataFrame:
+def _spool_parts(records: DataFrame, staging: Folder) -> DataFrame:
+    """Let every task write its lines into one ``spool`` file, feed after feed, and tell where each part lies in it.
+
+    Spark's own writer would make a folder and a file for every part, and then commit them one after another.
+    """
+
+    def write_spool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = uuid.uuid4().hex
+        with staging.publishing(name, via=staging) as spool:
+            for batch in batches:
+                parts = []
+                for (file_name, task_no), lines in groupby(batch.to_pylist(), itemgetter("file_name", "task_no")):
+                    part = {"file_name": file_name, "task_no": task_no, "spool": name, "start": spool.tell()}
+                    spool.write(b"".join(map(itemgetter("line"), lines)))
+                    parts.append(part | {"end": spool.tell()})
+                yield pa.RecordBatch.from_pylist(parts, _PART_SCHEMA)
+
+    task_no = F.spark_partition_id().alias("task_no")
+    lines = _as_lines(records).sortWithinPartitions("file_name").select("file_name", task_no, "line")
+    return lines.mapInArrow(write_spool, "file_name string, task_no int, spool string, start bigint, end bigint")
+
+
+def _as_lines(records: DataFrame) -> DataFrame:
+    """Each record's ``file_name``, and its ``line`` as the bytes that ``write_feed`` would write."""
+
+    def escaped(value: Column) -> Column:
+        return F.regexp_replace(F.translate(value, "\r\n", "  "), r'["\\]', r"\\$0")
+
+    texts = ", ".join(f"coalesce(string({name}), '')" for name in FIELD_NAMES)
+    needs_escapes = F.concat_ws("", "texts").rlike(r'["\\\r\n]')
+    values = F.when(needs_escapes, F.transform("texts", escaped)).otherwise(F.col("texts"))
+    line = F.concat(F.lit('"'), F.concat_ws(f'"{DELIMITER}"', values), F.lit(f'"{LINE_END}'))
+    listed = records.select("file_name", once(F.expr(f"array({texts})")).alias("texts"))
+    return listed.select("file_name", line.cast("binary").alias("line"))
+
+
+def _write_parts(records: DataFrame, feeds: DataFrame, staging: Folder) -> DataFrame:
     """Write one subfolder per feed. Returns ``file_name``, ``location`` and ``part``; null where a feed has none."""
     keyed = records.selectExpr("md5(file_name) AS feed", *_ON_ONE_LINE)
-    keyed.write.partitionBy("feed").csv(staging.location, mode="append", header=header, **_CSV_OPTIONS)
+    keyed.write.partitionBy("feed").csv(staging.location, mode="append", header=True, **_CSV_OPTIONS)
     written = list_files(records.sparkSession, staging.location, recursive=True)
     parts = written.where(F.startswith("file_name", F.lit("part-"))).select(
         F.substring_index("location", "feed=", -1).alias("feed"), "location", F.col("file_name").alias("part")

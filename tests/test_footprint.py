@@ -13,9 +13,11 @@ from doseline.jobs.refresh import rebuild_models
 from doseline.lake.tables import RAW
 from doseline.operators import sifting
 from doseline.plans import models, refine
+from doseline.session import small_table
+from doseline.sources import feed_writer
 from doseline.sources.dataset import raw_location, read_raw
 from doseline.sources.storage import for_each_file
-from tests.support import column, plan_text, raw_rows, raw_table, tuples
+from tests.support import column, file_names, plan_text, raw_rows, raw_table, tuples
 from tests.test_linkage import population
 
 
@@ -117,3 +119,27 @@ def test_a_bucket_is_meant_for_a_quarter_of_a_million_rows_at_most(spark, tmp_pa
     table = KeyedTable(spark, str(tmp_path), "id", order="value")
     table.create(spark.range(2_000).selectExpr("id", "0 AS value"), about_rows=10_000_000, note={})
     assert len(list(tmp_path.rglob("*.parquet"))) >= 40 and table.read().count() == 2_000
+
+
+def test_many_whole_feeds_pass_through_few_files_and_keep_their_bytes(spark, tmp_path, monkeypatch, configure):
+    staged = []
+
+    def counting_staged(feeds, act):
+        staged.extend(path for path in (tmp_path / "whole").rglob("[!._]*") if path.is_file())
+        for_each_file(feeds, act)
+
+    def lines(paths) -> list[bytes]:
+        return sorted(line for path in paths for line in path.read_bytes().splitlines(keepends=True)[1:])
+
+    # Made-up names, with all the characters that the format treats specially.
+    names = [None, "", " padded ", 'a"b', "a\\b", '\\"', "end\\", "a|b", "two\r\nlines", "Zoë 😀"]
+    records = raw_table(spark, [{"person_surname": name} for name in names * 9]).repartition(2)
+    named = records.withColumn("file_name", F.format_string("%d.csv", F.col("_load_seq") % 30))
+    feeds = small_table(spark, [(f"{number}.csv",) for number in range(31)], "file_name string")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(feed_writer, "for_each_file", counting_staged)
+    feed_writer.write_whole_feeds(named, feeds, str(tmp_path / "whole"))
+    feed_writer.write_feed(records, str(tmp_path / "plain"))
+    assert len(staged) <= 4 and len(file_names(tmp_path / "whole")) == 31
+    assert lines((tmp_path / "whole").glob("*.csv")) == lines((tmp_path / "plain").glob("*.csv"))
+    assert [len(lines([tmp_path / "whole" / f"{number}.csv"])) for number in range(31)] == [3] * 30 + [0]
