@@ -3,11 +3,16 @@
 Millions of small files are cheaper to keep and to hand on in this form. The jobs work on the restored folder.
 """
 
+from collections.abc import Iterator
+from itertools import chain, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseline.sources.folders import RECEIPTS
-from doseline.sources.storage import FileRow, Folder, for_each_file
+from doseline.sources.storage import FileRow, Folder, for_each_task
+
+_PIECE_BYTES = 2**21
 
 
 def list_with_checksums(bundle: DataFrame) -> DataFrame:
@@ -21,10 +26,21 @@ def restore_folder(bundle: DataFrame, location: str) -> None:
     folder = Folder(location)
     with folder.staging() as staging:
 
-        def restore(file: FileRow) -> None:
-            with folder.publishing(file["file_name"], via=staging, modified=file["received_at"]) as stream:
-                stream.write(file["file_bytes"])
+        def restore(pieces: Iterator[FileRow]) -> None:
+            for first in pieces:
+                with folder.publishing(first["file_name"], via=staging, modified=first["received_at"]) as stream:
+                    for piece in chain([first], islice(pieces, first["last_piece_no"])):
+                        stream.write(piece["content"])
 
-        for_each_file(bundle, restore)
+        for_each_task(_in_pieces(bundle), restore)
     if not folder.can_set_times():
         list_with_checksums(bundle).drop("checksum").write.parquet((folder / RECEIPTS).location, mode="append")
+
+
+def _in_pieces(bundle: DataFrame) -> DataFrame:
+    """Every file as one or more consecutive rows of the same task, so that Python never holds a large file whole."""
+    last_piece_no = F.greatest(F.ceil(F.length("file_bytes") / _PIECE_BYTES) - 1, F.lit(0)).cast("int")
+    numbers = F.explode(F.sequence(F.lit(0), last_piece_no))
+    pieces = bundle.withColumn("last_piece_no", last_piece_no).withColumn("piece_no", numbers)
+    content = F.substring("file_bytes", F.col("piece_no") * _PIECE_BYTES + 1, _PIECE_BYTES)
+    return pieces.select("file_name", "received_at", "last_piece_no", content.alias("content"))

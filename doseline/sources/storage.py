@@ -219,15 +219,23 @@ def map_files(
 
 
 def for_each_file(files: DataFrame, act: Callable[[FileRow], None]) -> None:
-    """Run ``act`` for each row on the executors. It must be safe to repeat, because a task may be retried.
+    """Run ``act`` for each row on the executors. It must be safe to repeat, because a task may be retried."""
 
-    Rows may hold whole files, so they reach Python a few megabytes at a time and are unpacked one by one.
+    def act_on_rows(rows: Iterator[FileRow]) -> None:
+        for row in rows:
+            act(row)
+
+    for_each_task(files, act_on_rows)
+
+
+def for_each_task(files: DataFrame, act: Callable[[Iterator[FileRow]], None]) -> None:
+    """As ``for_each_file``, but ``act`` runs once per task and goes through that task's rows in their order.
+
+    Rows may hold file contents, so they reach Python a few megabytes at a time and are unpacked one by one.
     """
 
     def act_on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in range(batch.num_rows):
-                act(*batch.slice(place, 1).to_pylist())
+        act(batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(batch.num_rows))
         yield from ()
 
     with session_setting(files.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
