@@ -8,7 +8,7 @@ from doseline.functions.times import utc_now
 from doseline.layout import LOAD_ORDER, PERSON_COLUMNS
 from doseline.plans import changes, marts, models, refine
 from doseline.plans.star import STAR_COLUMNS, attach_dimension_keys
-from doseline.scratch import checkpoint, materialize, scratch_location, store
+from doseline.scratch import checkpoint, materialize_in_small_splits, scratch_location, store
 from doseline.sources.dataset import read_raw
 
 
@@ -80,7 +80,8 @@ def vaccination_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_with_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the keys of its patient, site and vaccine."""
-    events = materialize(dedup_events(spark, data_dir).select("unique_id", *STAR_COLUMNS, *PERSON_COLUMNS, *LOAD_ORDER))
+    columns = ("unique_id", *STAR_COLUMNS, *PERSON_COLUMNS, *LOAD_ORDER)
+    events = materialize_in_small_splits(dedup_events(spark, data_dir).select(*columns))
     dimensions = models.build_marts(events, [models.PATIENTS, models.SITES, models.VACCINES], utc_now())
     return attach_dimension_keys(events.withColumnRenamed("unique_id", marts.EVENT_ID), *dimensions.values())
 

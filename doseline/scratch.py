@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doseline.session import read_in_small_splits
 from doseline.sources.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -59,3 +60,10 @@ def store(rows: DataFrame, location: str, compression: str | None = None) -> Dat
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet. Later steps can then skip columns, and Spark knows the true size."""
     return store(rows, scratch_location(rows.sparkSession, "rows"), compression)
+
+
+def materialize_in_small_splits(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, for records that tasks go on to sort or group. See ``read_in_small_splits``."""
+    location = scratch_location(rows.sparkSession, "rows")
+    schema = store(rows, location).schema
+    return read_in_small_splits(rows.sparkSession, lambda reader: reader.read.schema(schema).parquet(location))

@@ -84,6 +84,16 @@ def test_lake_tables_are_read_in_small_splits(spark, lake, configure):
     assert lake[RAW].sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
 
 
+def test_models_built_without_a_lake_read_their_events_in_small_splits(spark, configure):
+    configure("spark.sql.files.minPartitionNum", 1)
+    configure("spark.sql.files.maxRecordsPerFile", 10)
+    configure("spark.doseline.maxSplitBytes", "8k")
+    raw = raw_table(spark, [{"unique_id": f"e{n}"} for n in range(40)])
+    for table in models.build_models(raw, datetime(2024, 3, 2), [models.DEDUPLICATED, models.FACTS]).values():
+        sizes = rows_per_task(table)
+        assert sum(sizes) == 40 and max(sizes) <= 10
+
+
 @pytest.fixture
 def four_row_groups(tmp_path) -> str:
     pq.write_table(raw_rows([{}] * 40), raw_location(str(tmp_path)), row_group_size=10)
