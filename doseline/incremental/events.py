@@ -12,6 +12,7 @@ from doseline.incremental.keyed import KeyedTable
 from doseline.layout import LINEAGE, TYPED_NAMES
 from doseline.plans.refine import PRECEDENCE_COLUMNS, current_events, precedence
 from doseline.scratch import materialize, passing_scratch
+from doseline.session import shuffles_sized_for
 
 _DAY = "_day"
 
@@ -48,7 +49,8 @@ class EventStore:
         """
         incoming = current_events(raw).selectExpr(*self._columns).withColumn(_DAY, day_of("vaccination_datetime"))
         if not self._table.exists():
-            self._table.create(incoming, raw.count(), note={})
+            with shuffles_sized_for(raw) as record_count:
+                self._table.create(incoming, record_count, note={})
             return
         incoming = materialize(incoming)
         promoted = materialize(_outranking(incoming, self._table.rows_for(incoming)))

@@ -1,9 +1,10 @@
 """Starting a Spark session, and small helpers for working with one."""
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import lru_cache
 from typing import TypeVar
 
@@ -21,7 +22,11 @@ MAX_CONCURRENT_JOBS = 8
 MAX_SPLIT_BYTES_SETTING = "spark.doseline.maxSplitBytes"
 DEFAULT_MAX_SPLIT_BYTES = 16 * 2**20
 
+PARTITION_RECORDS_SETTING = "spark.doseline.partitionRecords"
+DEFAULT_PARTITION_RECORDS = 250_000
+
 _MOST_FILES_PER_SPLIT = 32
+_INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # No result depends on these; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
@@ -95,6 +100,22 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.unset(key)
 
 
+@contextmanager
+def shuffles_sized_for(records: DataFrame) -> Iterator[int]:
+    """Give the shuffles that run in this block one partition per ``spark.doseline.partitionRecords`` of ``records``.
+
+    With a fixed number of partitions, what one task receives and sorts grows with the table. Adaptive execution, which
+    this needs, merges those that turn out small. There are never fewer than the session asks for.
+
+    ``records`` is counted, which is cheap for a stored table, and the block is given that count.
+    """
+    spark, count = records.sparkSession, records.count()
+    needed = math.ceil(count / int(spark.conf.get(PARTITION_RECORDS_SETTING, str(DEFAULT_PARTITION_RECORDS))))
+    has_enough = needed <= shuffle_partitions(spark)
+    with nullcontext() if has_enough else session_setting(spark, _INITIAL_PARTITIONS_SETTING, str(needed)):
+        yield count
+
+
 def read_in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """The table that ``read`` opens, with at most ``spark.doseline.maxSplitBytes`` of its files to a task.
 
