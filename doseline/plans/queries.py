@@ -9,6 +9,7 @@ from doseline.layout import LOAD_ORDER, PERSON_COLUMNS
 from doseline.plans import changes, marts, models, refine
 from doseline.plans.star import STAR_COLUMNS, attach_dimension_keys
 from doseline.scratch import checkpoint, materialize_in_small_splits, scratch_location, store
+from doseline.session import shuffles_sized_for
 from doseline.sources.dataset import read_raw
 
 
@@ -88,7 +89,9 @@ def fact_with_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event table that results when the last record wins and deletes withdraw events."""
-    return store(changes.apply_change_log(validate_status(spark, data_dir)), scratch_location(spark, "events"))
+    raw = read_raw(spark, data_dir)
+    with shuffles_sized_for(raw):
+        return store(changes.apply_change_log(refine.validated_records(raw)), scratch_location(spark, "events"))
 
 
 def fact_changes_since(spark: SparkSession, data_dir: str, earlier_build: datetime = datetime(2024, 5, 1)) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 
 from doseline.incremental.events import EventStore
 from doseline.plans.refine import current_events
+from doseline.query_index import named_queries
 from doseline.sources.dataset import raw_location, read_raw
-from tests.support import patient_number, raw_rows, tuples, wait_until
+from doseline.sql_definitions import sql_definition
+from tests.support import assert_matches_sql, patient_number, raw_rows, tuples, wait_until
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 PARTITIONS = 23
@@ -51,3 +53,15 @@ def test_the_first_load_of_an_event_store_is_ranked_in_as_many_tasks_as_it_needs
     with expecting_a_task_per_partition(spark):
         store.merge(raw)
     assert tuples(store.read()) == tuples(current_events(raw), *store.read().columns)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fact_apply_deletes",
+    ],
+)
+def test_a_query_shuffles_into_as_many_tasks_as_it_needs(spark, raw, tmp_path, name):
+    with expecting_a_task_per_partition(spark):
+        result = named_queries()[name](spark, str(tmp_path)).toArrow()
+    assert_matches_sql(result, sql_definition(name), tmp_path)
