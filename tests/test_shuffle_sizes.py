@@ -58,6 +58,7 @@ def test_the_first_load_of_an_event_store_is_ranked_in_as_many_tasks_as_it_needs
 @pytest.mark.parametrize(
     "name",
     [
+        "adhoc_sql",
         "fact_apply_deletes",
     ],
 )
