@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from doseline.plans import marts, refine
 from doseline.scratch import materialize_in_small_splits
-from doseline.session import side_by_side
+from doseline.session import shuffles_sized_for, side_by_side
 
 STAGED = "stg_vaccinations"
 PARSED = "int_vaccinations_parsed"
@@ -46,7 +46,8 @@ def build_marts(events: DataFrame, names: list[str], built_at: datetime) -> dict
 
 def build_models(raw: DataFrame, built_at: datetime, names: Collection[str] = MODEL_NAMES) -> dict[str, DataFrame]:
     """The named models without a lake to store them in, for looking at a raw table before it is published."""
-    layers = refinement_layers(raw)
-    events = materialize_in_small_splits(layers[DEDUPLICATED])
-    layers |= {DEDUPLICATED: events} | build_marts(events, [name for name in MART_BUILDERS if name in names], built_at)
+    layers, mart_names = refinement_layers(raw), [name for name in MART_BUILDERS if name in names]
+    with shuffles_sized_for(raw):
+        events = materialize_in_small_splits(layers[DEDUPLICATED])
+        layers |= {DEDUPLICATED: events} | build_marts(events, mart_names, built_at)
     return {name: layers[name] for name in names}

@@ -2,11 +2,13 @@
 
 import uuid
 from contextlib import contextmanager
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from doseline.incremental.events import EventStore
+from doseline.plans import models
 from doseline.plans.refine import current_events
 from doseline.query_index import named_queries
 from doseline.sources.dataset import raw_location, read_raw
@@ -55,10 +57,17 @@ def test_the_first_load_of_an_event_store_is_ranked_in_as_many_tasks_as_it_needs
     assert tuples(store.read()) == tuples(current_events(raw), *store.read().columns)
 
 
+def test_models_without_a_lake_are_built_in_as_many_tasks_as_they_need(spark, raw):
+    with expecting_a_task_per_partition(spark):
+        built = models.build_models(raw, datetime(2024, 3, 2), [models.DEDUPLICATED])
+    assert tuples(built[models.DEDUPLICATED]) == tuples(current_events(raw))
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "adhoc_sql",
+        "dq_accepted_values",
         "fact_apply_deletes",
     ],
 )
