@@ -1,17 +1,29 @@
 """The checks and quality reports, run on the raw table of a data set."""
 
+from collections.abc import Callable, Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doseline.functions.times import utc_now
 from doseline.jobs.refresh import rebuild_models
 from doseline.lake.catalog import Lake
-from doseline.plans.models import build_models
+from doseline.plans.models import MODEL_NAMES, build_models
 from doseline.plans.queries import dedup_events, parse_types, stage_rename, validate_status
 from doseline.quality import constraints, field_rules, formats, gate, reports, scorecards
 from doseline.quality.suite import run_suite
+from doseline.scratch import materialize
+from doseline.session import shuffles_sized_for
 from doseline.sources.dataset import raw_location, read_raw, read_table
 
 
+def _report_on_models(
+    raw: DataFrame, report: Callable[[Mapping[str, DataFrame]], DataFrame], names: Collection[str] = MODEL_NAMES
+) -> DataFrame:
+    """A report groups the events once more, so it is stored while the shuffles are still sized for them."""
+    with shuffles_sized_for(raw):
+        return materialize(report(build_models(raw, utc_now(), names)))
+
+
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a lake and run all 71 declared checks on it; returns each one's failures and whether it passed."""
     lake = Lake.scratch(spark, raw_location(data_dir)).bootstrap()
@@ -21,18 +33,18 @@ def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in the model columns that are declared not null."""
-    return constraints.not_null_report(build_models(read_raw(spark, data_dir), utc_now()))
+    return _report_on_models(read_raw(spark, data_dir), constraints.not_null_report)
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated values in the model columns that are declared unique."""
-    return constraints.unique_report(build_models(read_raw(spark, data_dir), utc_now()))
+    return _report_on_models(read_raw(spark, data_dir), constraints.unique_report)
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values outside the declared lists of the model columns."""
     checked = {table for table, _ in constraints.ACCEPTED_VALUES}
-    return constraints.accepted_values_report(build_models(read_raw(spark, data_dir), utc_now(), checked))
+    return _report_on_models(read_raw(spark, data_dir), constraints.accepted_values_report, checked)
 
 
 def dq_patient_fields(spark: SparkSession, data_dir: str) -> DataFrame:

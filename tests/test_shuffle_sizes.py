@@ -68,6 +68,8 @@ def test_models_without_a_lake_are_built_in_as_many_tasks_as_they_need(spark, ra
     [
         "adhoc_sql",
         "dq_accepted_values",
+        "dq_not_null",
+        "dq_unique",
         "fact_apply_deletes",
     ],
 )
