@@ -71,6 +71,7 @@ def test_models_without_a_lake_are_built_in_as_many_tasks_as_they_need(spark, ra
         "dq_not_null",
         "dq_unique",
         "fact_apply_deletes",
+        "refresh_models",
     ],
 )
 def test_a_query_shuffles_into_as_many_tasks_as_it_needs(spark, raw, tmp_path, name):
