@@ -14,7 +14,7 @@ from doseline.functions.text import sql_literal
 from doseline.functions.times import time_literal
 from doseline.lake.tables import RAW, SCHEMAS, TABLES, Filing
 from doseline.scratch import scratch_location
-from doseline.session import read_in_small_splits
+from doseline.session import max_split_bytes, read_in_small_splits
 from doseline.sources.storage import Folder
 
 
@@ -168,9 +168,11 @@ class Lake(Mapping[str, DataFrame]):
         folder = Folder(self.raw_location) if is_adopted else (self.folder / table.schema / name).create()
         is_filed = table.filing and not is_adopted and not any(path.endswith(".parquet") for path, *_ in folder.files())
         layout = f"PARTITIONED BY ({table.filing.name} date)" if is_filed else ""
+        # A split cannot end inside a row group, so larger groups would be read, and sorted, whole by one task.
+        row_groups = f"'parquet.block.size' '{max_split_bytes(self.spark)}'"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({table.column_definitions()}) "
-            f"USING parquet {layout} OPTIONS (partitionOverwriteMode 'static', compression 'zstd') "
+            f"USING parquet {layout} OPTIONS (partitionOverwriteMode 'static', compression 'zstd', {row_groups}) "
             f"LOCATION {sql_literal(folder.location)}"
         )
         if is_filed:

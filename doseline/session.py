@@ -27,6 +27,8 @@ DEFAULT_PARTITION_RECORDS = 250_000
 
 _MOST_FILES_PER_SPLIT = 32
 _INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGED_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_MOST_MERGED_BYTES = 8 * 2**20
 
 # No result depends on these; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
@@ -104,18 +106,26 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 def shuffles_sized_for(records: DataFrame) -> Iterator[int]:
     """Give the shuffles that run in this block one partition per ``spark.doseline.partitionRecords`` of ``records``.
 
-    With a fixed number of partitions, what one task receives and sorts grows with the table. Adaptive execution, which
-    this needs, merges those that turn out small. There are never fewer than the session asks for.
+    With a fixed number of partitions, what one task receives and sorts grows with the table. There are never fewer than
+    the session asks for. Adaptive execution, which this needs, merges those that turn out small, but only up to 8 MB
+    unless the session has chosen a size: it counts compressed bytes, and grouping its usual 64 MB can take a gigabyte.
 
     ``records`` is counted, which is cheap for a stored table, and the block is given that count.
     """
     spark, count = records.sparkSession, records.count()
     needed = math.ceil(count / int(spark.conf.get(PARTITION_RECORDS_SETTING, str(DEFAULT_PARTITION_RECORDS))))
     has_enough = needed <= shuffle_partitions(spark)
-    with nullcontext() if has_enough else session_setting(spark, _INITIAL_PARTITIONS_SETTING, str(needed)):
+    with (
+        nullcontext() if has_enough else session_setting(spark, _INITIAL_PARTITIONS_SETTING, str(needed)),
+        session_setting(spark, _MERGED_BYTES_SETTING, str(_MOST_MERGED_BYTES)),
+    ):
         yield count
 
 
+def max_split_bytes(spark: SparkSession) -> int:
+    return _bytes(spark.conf.get(MAX_SPLIT_BYTES_SETTING, str(DEFAULT_MAX_SPLIT_BYTES)))
+
+
 def read_in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """The table that ``read`` opens, with at most ``spark.doseline.maxSplitBytes`` of its files to a task.
 
@@ -123,8 +133,7 @@ def read_in_small_splits(spark: SparkSession, read: Callable[[SparkSession], Dat
     Spark's usual 128 MB needs gigabytes. A scan is split by the settings of the session that opened it, so a second
     session opens this one. The result belongs to ``spark``, whose settings stay as they are.
     """
-    limit = spark.conf.get(MAX_SPLIT_BYTES_SETTING, str(DEFAULT_MAX_SPLIT_BYTES))
-    split_bytes = min(_bytes(limit), _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    split_bytes = min(max_split_bytes(spark), _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")))
     settings = spark.conf.getAll | {
         "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.files.openCostInBytes": str(split_bytes // _MOST_FILES_PER_SPLIT),

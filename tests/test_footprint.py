@@ -10,6 +10,7 @@ from doseline.identity import linkage
 from doseline.incremental.keyed import KeyedTable
 from doseline.jobs.queries import retract_load
 from doseline.jobs.refresh import rebuild_models
+from doseline.lake.catalog import Lake
 from doseline.lake.tables import RAW
 from doseline.operators import sifting
 from doseline.plans import models, refine
@@ -84,6 +85,18 @@ def test_lake_tables_are_read_in_small_splits(spark, lake, configure):
     assert lake[RAW].sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
 
 
+def test_a_large_row_group_of_the_raw_table_is_not_passed_on_to_the_models(spark, tmp_path, configure):
+    configure("spark.doseline.maxSplitBytes", "32k")
+    records = raw_rows([{"unique_id": f"e{n}"} for n in range(2000)])
+    pq.write_table(records, raw_location(str(tmp_path)), row_group_size=2000)
+    lake = Lake.scratch(spark, raw_location(str(tmp_path))).bootstrap()
+    rebuild_models(lake)
+    assert rows_per_task(lake[RAW]) == [2000]
+    for name in (models.VALIDATED, models.DEDUPLICATED):
+        sizes = rows_per_task(lake[name])
+        assert sum(sizes) == 2000 and max(sizes) <= 1000
+
+
 def test_models_built_without_a_lake_read_their_events_in_small_splits(spark, configure):
     configure("spark.sql.files.minPartitionNum", 1)
     configure("spark.sql.files.maxRecordsPerFile", 10)

@@ -6,16 +6,19 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from doseline.incremental.events import EventStore
 from doseline.plans import models
 from doseline.plans.refine import current_events
 from doseline.query_index import named_queries
+from doseline.session import shuffles_sized_for
 from doseline.sources.dataset import raw_location, read_raw
 from doseline.sql_definitions import sql_definition
-from tests.support import assert_matches_sql, patient_number, raw_rows, tuples, wait_until
+from tests.support import assert_matches_sql, column, patient_number, raw_rows, tuples, wait_until
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARTITIONS = 23
 
 
@@ -78,3 +81,23 @@ def test_a_query_shuffles_into_as_many_tasks_as_it_needs(spark, raw, tmp_path, n
     with expecting_a_task_per_partition(spark):
         result = named_queries()[name](spark, str(tmp_path)).toArrow()
     assert_matches_sql(result, sql_definition(name), tmp_path)
+
+
+@pytest.mark.parametrize("session_partitions", [1, 40])
+def test_sized_partitions_are_not_merged_into_large_ones_again(spark, session_partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", session_partitions)
+    # Merge as on a table so large that every core has work anyway.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    records = session.range(600_000).selectExpr("sha2(string(id), 256) AS key")
+    with shuffles_sized_for(records):
+        sizes = column(records.distinct().groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 600_000 and max(sizes) <= 250_000
+    assert session.conf.get(MERGED_BYTES, None) is None
+
+
+def test_a_size_for_merged_partitions_that_the_session_has_chosen_is_kept(spark, configure):
+    configure(MERGED_BYTES, "32m")
+    with shuffles_sized_for(spark.range(10)):
+        assert spark.conf.get(MERGED_BYTES) == "32m"
+    assert spark.conf.get(MERGED_BYTES) == "32m"
